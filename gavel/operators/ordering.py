@@ -59,3 +59,28 @@ def with_previous(df: DataFrame, keys: Sequence[str], rank_col: str,
         for c in columns:
             out = out.withColumn(f"prev{k}_{c}", F.lag(c, k).over(w))
     return out.filter(~F.col(carry)).drop(blk, carry)
+
+
+def running_sum(df: DataFrame, order: str, values: Sequence[str], block_width: float,
+                keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``cum_<v>``: the sum of ``v`` over rows with ``order`` at or before this row's.
+
+    Rows with equal ``order`` values get the same total.  Blocks are ranges
+    of ``order``; a block's offset is the sum of the lower blocks' totals,
+    taken from a per-block table, so no task ever holds all rows.
+    """
+    keys = list(keys)
+    blk = "__sum_block"
+    blocked = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_width)).cast("long"))
+    totals = blocked.groupBy(*keys, blk).agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, blk, *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0))
+                                           .alias(f"__o_{v}") for v in values])
+    upto = Window.partitionBy(*keys, blk).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    out = blocked
+    for v in values:
+        out = out.withColumn(f"__in_{v}", F.sum(v).over(upto))
+    out = out.join(offsets, on=[*keys, blk], how="inner")
+    for v in values:
+        out = out.withColumn(f"cum_{v}", F.col(f"__o_{v}") + F.col(f"__in_{v}")).drop(f"__o_{v}", f"__in_{v}")
+    return out.drop(blk)
