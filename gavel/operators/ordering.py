@@ -69,18 +69,35 @@ def running_sum(df: DataFrame, order: str, values: Sequence[str], block_width: f
     of ``order``; a block's offset is the sum of the lower blocks' totals,
     taken from a per-block table, so no task ever holds all rows.
     """
+    return _running(df, order, values, block_width, keys, "sum")
+
+
+def running_max(df: DataFrame, order: str, values: Sequence[str], block_width: float,
+                keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``cum_<v>``: the maximum of ``v`` over rows with ``order`` at or before this row's
+    (NULL values skipped), computed blockwise like ``running_sum``."""
+    return _running(df, order, values, block_width, keys, "max")
+
+
+def _running(df: DataFrame, order: str, values: Sequence[str], block_width: float,
+             keys: Sequence[str], how: str) -> DataFrame:
     keys = list(keys)
-    blk = "__sum_block"
+    agg = F.sum if how == "sum" else F.max
+    blk = "__run_block"
     blocked = df.withColumn(blk, F.floor(F.col(order) / F.lit(block_width)).cast("long"))
-    totals = blocked.groupBy(*keys, blk).agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
+    totals = blocked.groupBy(*keys, blk).agg(*[agg(v).alias(f"__t_{v}") for v in values])
     before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, blk, *[F.coalesce(F.sum(f"__t_{v}").over(before), F.lit(0))
-                                           .alias(f"__o_{v}") for v in values])
+    offsets = totals.select(*keys, blk, *[agg(f"__t_{v}").over(before).alias(f"__o_{v}") for v in values])
     upto = Window.partitionBy(*keys, blk).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
     out = blocked
     for v in values:
-        out = out.withColumn(f"__in_{v}", F.sum(v).over(upto))
+        out = out.withColumn(f"__in_{v}", agg(v).over(upto))
     out = out.join(offsets, on=[*keys, blk], how="inner")
     for v in values:
-        out = out.withColumn(f"cum_{v}", F.col(f"__o_{v}") + F.col(f"__in_{v}")).drop(f"__o_{v}", f"__in_{v}")
+        o, i = F.col(f"__o_{v}"), F.col(f"__in_{v}")
+        if how == "sum":
+            total = F.coalesce(o, F.lit(0)) + F.coalesce(i, F.lit(0))
+        else:
+            total = F.greatest(o, i)
+        out = out.withColumn(f"cum_{v}", total).drop(f"__o_{v}", f"__in_{v}")
     return out.drop(blk)
