@@ -53,6 +53,17 @@ PHASES = ("live", "closing", "closed", "bad")
 def page_facts(snapshots: DataFrame) -> DataFrame:
     """One row per distinct poll with everything later steps read from its page.
 
+    Copies of a poll are identical rows, so their facts are identical too:
+    they are de-duplicated after parsing, shuffling the small facts and never
+    the page.  One hash partitioning by watch serves the de-duplication and
+    every per-watch step after it.
+    """
+    return parse_pages(snapshots).repartition(*[F.col(c) for c in WATCH]).dropDuplicates(POLL)
+
+
+def parse_pages(snapshots: DataFrame) -> DataFrame:
+    """One row per snapshot row with everything later steps read from its page.
+
     Columns: the poll key, retrieval_time, ``bad_reason`` ('truncated',
     'foreign' or NULL), ``phase``, ``timer_seconds`` and ``lock_state`` (live
     pages only), ``rows`` (the first 8 bid-table rows as cell-text arrays,
@@ -96,11 +107,7 @@ def page_facts(snapshots: DataFrame) -> DataFrame:
         F.when(closed, H.element_text(page, VOUCHER)).alias("voucher"),
         F.when(closed, H.has_element(page, AUTO_BID)).alias("bidomatic_on"),
     )
-    # Copies of a poll are identical rows, so their facts are identical too:
-    # de-duplicate after parsing, shuffling the small facts and never the page.
-    # One hash partitioning by watch serves the de-duplication and every
-    # per-watch step after it.
-    return out.repartition(*[F.col(c) for c in WATCH]).dropDuplicates(POLL)
+    return out
 
 
 def page_states(facts: DataFrame) -> DataFrame:

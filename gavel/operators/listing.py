@@ -33,7 +33,13 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     h2 whose class contains 'time bold'.  The page text is dropped right after
     the cards are cut out of it.
     """
-    cards = pages.select("poll_seq", "base_url", F.posexplode(_cards(F.col("html"))).alias("card_pos", "card"))
+    return card_rows(pages).drop("retrieval_time")
+
+
+def card_rows(pages: DataFrame) -> DataFrame:
+    """``listing_cards`` plus the scan's retrieval_time."""
+    cards = pages.select("poll_seq", "retrieval_time", "base_url",
+                         F.posexplode(_cards(F.col("html"))).alias("card_pos", "card"))
     href = F.get(F.regexp_extract_all(
         F.col("card"), F.lit(r"""(?s)<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'[^']*')"""), F.lit(1)), 0)
     href_any = F.coalesce(href, F.get(F.regexp_extract_all(
@@ -41,7 +47,7 @@ def listing_cards(pages: DataFrame) -> DataFrame:
     price_text = H.element_text(F.col("card"), tag="h3")
     timer_text = H.element_text(F.col("card"), H.class_contains(TIMER_CLASS), tag="h2")
     return cards.select(
-        "poll_seq", F.col("card_pos").cast("int"),
+        "poll_seq", "retrieval_time", F.col("card_pos").cast("int"),
         F.concat(F.col("base_url"), decode_entities(href_any)).alias("auction_link"),
         money(price_text).alias("current_price"),
         clock_seconds(timer_text).alias("seconds_remaining"),
@@ -64,8 +70,11 @@ def with_link_parts(df: DataFrame, link: str = "auction_link") -> DataFrame:
 
 def discovered_links(pages: DataFrame) -> DataFrame:
     """Each link passing the watchlist: first scan where it passed, its time, and how often it passed."""
-    passing = watchlist(listing_cards(pages)).join(
-        pages.select("poll_seq", "retrieval_time"), "poll_seq")
+    return links_from_cards(watchlist(card_rows(pages)))
+
+
+def links_from_cards(passing: DataFrame) -> DataFrame:
+    """Per link of the passing cards (with their scan's retrieval_time): first sighting and count."""
     per_link = passing.groupBy("auction_link").agg(
         F.min(F.struct("poll_seq", "retrieval_time")).alias("first"),
         F.count(F.lit(1)).alias("times_listed"))

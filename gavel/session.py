@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -79,3 +80,29 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (like ``--py-files``).
+
+    Jobs that run Python inside tasks (listing, streaming state) call this;
+    the package is zipped once per session into the shared checkpoint folder.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_gavel_shipped", False):
+        return
+    import gavel
+
+    package_dir = os.path.dirname(os.path.abspath(gavel.__file__))
+    target = local_path(new_run_dir(spark, "package"))
+    if target is None:
+        target = tempfile.mkdtemp(prefix="gavel-pkg-")
+    archive = os.path.join(target, "gavel.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._gavel_shipped = True

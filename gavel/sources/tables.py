@@ -16,10 +16,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str,
+def read_stream(spark: SparkSession, data_dir: str, name: str, file_glob: str | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table read as a stream of new files, with its declared schema."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+    """A stored table read as a stream of new Parquet files, with its declared schema.
+
+    Files of ``data_dir`` whose name matches ``file_glob`` (default
+    ``<name>.parquet``) are read as they appear.
+    """
+    reader = (spark.readStream.schema(schemas.TABLES[name])
+              .option("pathGlobFilter", file_glob or f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name))
+    return reader.parquet(data_dir)

@@ -1,0 +1,235 @@
+"""Incremental capture: bids and finished auctions from a stream of auction pages.
+
+Per watch, state remembers the next poll_seq to process, the previous live
+countdown, whether the close was seen, the next bid number, the prices seen
+and the polls that arrived ahead of their turn.  poll_seq counts a watch's
+polls from 1, and a poll's bids depend only on the polls before it (first
+sighting, numbering, previous countdown, the first closed page), so each
+poll is processed once the polls before it have arrived: the emitted bids
+are final and never repeated, whatever the arrival order or batch split.
+Repeated rows and polls already processed are ignored.
+
+At the close a watch's bulky state (prices, buffered polls, bids) is freed;
+a small marker (next poll, closed) stays so that late copies of its pages
+emit nothing.  No watermark is used, since it would drop late pages.
+Optionally (``idle_timeout_ms``, processing time), a watch that receives
+nothing for that long has its buffered polls processed as they are, skipping
+polls that never came, and its state removed; this trades exactness under
+unbounded lateness for bounded state, so it is off by default.
+
+Pages are parsed on the JVM before the state function: it receives each
+poll's phase, countdown, lock flag, visible bids (typed) and, for closed
+pages, the result.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from gavel.functions.parse import link_parts, money
+from gavel.operators import capture as K
+from gavel.schemas import BID_STRUCT, MONEY
+
+STATE = T.StructType([
+    T.StructField("next_seq", T.LongType()),
+    T.StructField("prev_timer", T.IntegerType()),
+    T.StructField("closed", T.BooleanType()),
+    T.StructField("next_bid", T.IntegerType()),
+    T.StructField("prices", T.ArrayType(T.StringType())),
+    T.StructField("pending", T.StringType()),
+    T.StructField("bids", T.StringType()),
+])
+
+BID_OUT = T.StructType([
+    T.StructField("collector_id", T.StringType()),
+    T.StructField("auction_link", T.StringType()),
+    T.StructField("bid_number", T.IntegerType()),
+    T.StructField("bidder", T.StringType()),
+    T.StructField("price", T.StringType()),
+    T.StructField("bid_method", T.StringType()),
+    T.StructField("seconds_remaining", T.IntegerType()),
+    T.StructField("retrieval_time", T.TimestampType()),
+    T.StructField("lock_state", T.BooleanType()),
+])
+
+RECORD_OUT = T.StructType([
+    T.StructField("collector_id", T.StringType()),
+    T.StructField("auction_link", T.StringType()),
+    T.StructField("closed_poll_seq", T.LongType()),
+    T.StructField("winner", T.StringType()),
+    T.StructField("win_price", T.StringType()),
+    T.StructField("actual_price", T.StringType()),
+    T.StructField("voucher", T.StringType()),
+    T.StructField("bidomatic_on", T.BooleanType()),
+    T.StructField("bids_json", T.StringType()),
+])
+
+
+
+def poll_stream(snapshots: DataFrame) -> DataFrame:
+    """Per poll row: the parsed page (phase, countdown, lock, visible bids, result)."""
+    facts = K.parse_pages(snapshots)
+    visible = F.transform(
+        F.filter(F.arrays_zip(F.sequence(F.lit(0), F.greatest(F.size("rows") - 1, F.lit(0))).alias("pos"),
+                              F.col("rows").alias("cells")),
+                 lambda r: F.coalesce(F.get(r["cells"], 2).rlike("[0-9]"), F.lit(False))),
+        lambda r: F.struct(r["pos"].cast("int").alias("row_pos"), F.get(r["cells"], 1).alias("bidder"),
+                           money(F.get(r["cells"], 2)).cast("string").alias("price"),
+                           F.get(r["cells"], 3).alias("bid_method")))
+    return facts.select(*K.POLL, "retrieval_time", "phase", "timer_seconds", "lock_state",
+                        F.when(F.col("phase") == "live", F.to_json(visible)).alias("visible"),
+                        "winner", F.col("win_price").cast("string").alias("win_price"),
+                        F.col("actual_price").cast("string").alias("actual_price"), "voucher", "bidomatic_on")
+
+
+def _ts(value) -> str | None:
+    if value is None or pd.isna(value):
+        return None
+    return pd.Timestamp(value).isoformat()
+
+
+def _poll_record(row) -> dict:
+    visible = row["visible"]
+    bids = json.loads(visible) if isinstance(visible, str) else []
+    timer = row["timer_seconds"]
+    lock = row["lock_state"]
+    return {"seq": int(row["poll_seq"]), "t": _ts(row["retrieval_time"]), "phase": row["phase"],
+            "timer": None if timer is None or pd.isna(timer) else int(timer),
+            "lock": None if lock is None or pd.isna(lock) else bool(lock), "visible": bids,
+            "winner": row["winner"], "win_price": row["win_price"], "actual_price": row["actual_price"],
+            "voucher": row["voucher"],
+            "bidomatic_on": None if row["bidomatic_on"] is None or pd.isna(row["bidomatic_on"])
+            else bool(row["bidomatic_on"])}
+
+
+def _step(st: dict, poll: dict, emit_bid, emit_record) -> None:
+    """Process one poll in order (the collector's loop body)."""
+    st["next_seq"] = poll["seq"] + 1
+    if st["closed"]:
+        return
+    if poll["phase"] == "closed":
+        st["closed"] = True
+        emit_record(poll)
+        return
+    if poll["phase"] != "live":
+        return
+    for v in sorted(poll["visible"], key=lambda b: -b["row_pos"]):
+        price = v["price"]
+        if price is None or price in st["prices"]:
+            continue
+        st["prices"].add(price)
+        bid = {"bid_number": st["next_bid"], "bidder": v["bidder"], "price": price,
+               "bid_method": v["bid_method"], "seconds_remaining": st["prev_timer"],
+               "retrieval_time": poll["t"], "lock_state": poll["lock"]}
+        st["next_bid"] += 1
+        emit_bid(bid)
+    st["prev_timer"] = poll["timer"]
+
+
+def _state_fn(mode: str, idle_timeout_ms: int | None = None):
+    """The per-watch state function: ``mode`` 'bids' emits bids, 'auctions' emits records at close."""
+    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        collector_id, auction_link = key
+        if state.exists:
+            s = state.get
+            st = {"next_seq": s[0], "prev_timer": s[1], "closed": s[2], "next_bid": s[3],
+                  "prices": set(s[4] or []), "pending": json.loads(s[5] or "{}"),
+                  "bids": json.loads(s[6] or "[]")}
+        else:
+            st = {"next_seq": 1, "prev_timer": None, "closed": False, "next_bid": 0, "prices": set(),
+                  "pending": {}, "bids": []}
+        timed_out = state.hasTimedOut
+        if not timed_out:
+            for pdf in batches:
+                if st["closed"]:
+                    continue
+                for _, row in pdf.iterrows():
+                    seq = int(row["poll_seq"])
+                    if seq >= st["next_seq"] and str(seq) not in st["pending"]:
+                        st["pending"][str(seq)] = _poll_record(row)
+        bids_out, records_out = [], []
+
+        def emit_bid(b):
+            if mode == "bids":
+                bids_out.append(b)
+            else:
+                st["bids"].append(b)
+
+        def emit_record(poll):
+            if mode == "auctions":
+                records_out.append({"closed_poll_seq": poll["seq"], "winner": poll["winner"],
+                                    "win_price": poll["win_price"], "actual_price": poll["actual_price"],
+                                    "voucher": poll["voucher"], "bidomatic_on": poll["bidomatic_on"],
+                                    "bids_json": json.dumps(st["bids"])})
+                st["bids"] = []
+
+        while not st["closed"] and str(st["next_seq"]) in st["pending"]:
+            _step(st, st["pending"].pop(str(st["next_seq"])), emit_bid, emit_record)
+        if timed_out:
+            # Idle watch: process what is buffered, skipping polls that never came.
+            for seq in sorted(st["pending"], key=int):
+                _step(st, st["pending"][seq], emit_bid, emit_record)
+            state.remove()
+        elif st["closed"]:
+            # Keep only the marker that makes late copies of this watch's pages do nothing.
+            state.update((st["next_seq"], None, True, st["next_bid"], [], "{}", "[]"))
+        else:
+            state.update((st["next_seq"], st["prev_timer"], st["closed"], st["next_bid"],
+                          sorted(st["prices"]), json.dumps(st["pending"]), json.dumps(st["bids"])))
+            if idle_timeout_ms:
+                state.setTimeoutDuration(idle_timeout_ms)
+        if mode == "bids" and bids_out:
+            out = pd.DataFrame(bids_out)
+            out.insert(0, "auction_link", auction_link)
+            out.insert(0, "collector_id", collector_id)
+            out["retrieval_time"] = pd.to_datetime(out["retrieval_time"], utc=True)
+            yield out[[f.name for f in BID_OUT.fields]]
+        if mode == "auctions" and records_out:
+            out = pd.DataFrame(records_out)
+            out.insert(0, "auction_link", auction_link)
+            out.insert(0, "collector_id", collector_id)
+            yield out[[f.name for f in RECORD_OUT.fields]]
+    return fn
+
+
+def _timeout(idle_timeout_ms: int | None) -> str:
+    return GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms else GroupStateTimeout.NoTimeout
+
+
+def stream_bids(snapshots: DataFrame, idle_timeout_ms: int | None = None) -> DataFrame:
+    """The captured bid stream (same rows as the batch capture once all pages arrived)."""
+    raw = poll_stream(snapshots).groupBy(*K.WATCH).applyInPandasWithState(
+        _state_fn("bids", idle_timeout_ms), BID_OUT, STATE, "append", _timeout(idle_timeout_ms))
+    parts = link_parts(F.col("auction_link"))
+    return raw.select(*K.WATCH, parts["auction_id"].alias("auction_id"), "bid_number", "bidder",
+                      F.col("price").cast(MONEY).alias("price"), "bid_method", "seconds_remaining",
+                      "retrieval_time", "lock_state")
+
+
+def stream_records(snapshots: DataFrame, idle_timeout_ms: int | None = None) -> DataFrame:
+    """Finished watches, each emitted once at its close, with its ordered bids."""
+    raw = poll_stream(snapshots).groupBy(*K.WATCH).applyInPandasWithState(
+        _state_fn("auctions", idle_timeout_ms), RECORD_OUT, STATE, "append", _timeout(idle_timeout_ms))
+    bid_json = T.ArrayType(T.StructType([
+        T.StructField("bid_number", T.IntegerType()), T.StructField("bidder", T.StringType()),
+        T.StructField("price", T.StringType()), T.StructField("bid_method", T.StringType()),
+        T.StructField("seconds_remaining", T.IntegerType()), T.StructField("retrieval_time", T.StringType()),
+        T.StructField("lock_state", T.BooleanType())]))
+    bids = F.transform(F.from_json("bids_json", bid_json), lambda b: F.struct(
+        b["bid_number"].alias("bid_number"), b["bidder"].alias("bidder"),
+        b["price"].cast(MONEY).alias("price"), b["bid_method"].alias("bid_method"),
+        b["seconds_remaining"].alias("seconds_remaining"),
+        F.to_timestamp(b["retrieval_time"]).alias("retrieval_time"), b["lock_state"].alias("lock_state")))
+    parts = link_parts(F.col("auction_link"))
+    return raw.select(
+        *K.WATCH, parts["auction_id"].alias("auction_id"), parts["item_id"].alias("item_id"),
+        parts["item_name"].alias("item_name"), "winner", F.col("win_price").cast(MONEY).alias("win_price"),
+        F.col("actual_price").cast(MONEY).alias("actual_price"), "voucher", "bidomatic_on",
+        bids.cast(T.ArrayType(BID_STRUCT)).alias("bids"), "closed_poll_seq")

@@ -1,0 +1,88 @@
+"""Keeping tables up to date from a stream, one micro-batch at a time.
+
+``BucketedMerge`` is a ``foreachBatch`` handler.  It keeps two tables, both
+partitioned by a hash bucket of a key:
+
+* the *input* table: every row received so far, reduced by ``combine``
+  (for example de-duplicated by its natural key);
+* the *result* table: ``derive`` applied to the input rows, bucket by bucket.
+
+For each micro-batch only the buckets the batch touches are read, merged and
+rewritten (dynamic partition overwrite), so the work per batch follows the
+batch, not the table.  ``derive`` must compute a bucket's result from that
+bucket's input rows alone (keys never span buckets).  Replaying a batch after
+a failure yields the same tables, so together with the query checkpoint a
+restart neither loses nor repeats rows, and the result does not depend on
+arrival order or batch boundaries.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+
+
+def bucket_of(keys: Sequence[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this handler created earlier in the same batch."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
+class BucketedMerge:
+    def __init__(self, root: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame],
+                 derive: Callable[[DataFrame], DataFrame], buckets: int = 64):
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.combine = combine
+        self.derive = derive
+        self.buckets = buckets
+
+    @property
+    def input_path(self) -> str:
+        return f"{self.root}/input"
+
+    @property
+    def result_path(self) -> str:
+        return f"{self.root}/result"
+
+    def _overwrite(self, df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        keyed = batch.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+        # The touched bucket numbers: at most ``buckets`` small integers.
+        touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
+        if not touched:
+            return
+        merged = keyed
+        if path_exists(spark, self.input_path):
+            old = spark.read.parquet(self.input_path).filter(F.col(BUCKET).isin(touched))
+            merged = old.unionByName(keyed)
+        # Stage first: the input table cannot be overwritten while it is read.
+        staging = f"{self.root}/_staging/epoch={epoch_id}"
+        combined = self.combine(merged).withColumn(BUCKET, bucket_of(self.keys, self.buckets))
+        self._overwrite(combined, f"{staging}/input")
+        state = spark.read.parquet(f"{staging}/input")
+        self._overwrite(self.derive(state).withColumn(BUCKET, bucket_of(self.keys, self.buckets)),
+                        f"{staging}/result")
+        self._overwrite(state, self.input_path)
+        self._overwrite(spark.read.parquet(f"{staging}/result"), self.result_path)
+        remove_own_folder(spark, staging)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.result_path).drop(BUCKET)
