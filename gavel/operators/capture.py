@@ -61,6 +61,21 @@ def page_facts(snapshots: DataFrame) -> DataFrame:
     return parse_pages(snapshots).repartition(*[F.col(c) for c in WATCH]).dropDuplicates(POLL)
 
 
+def spread_for_parsing(pages: DataFrame) -> DataFrame:
+    """Spread pages over all cores when the input has too few splits to parse in parallel.
+
+    A large input already arrives in many splits and is parsed where it is
+    read, without moving page text; only a batch input with fewer splits than
+    the cluster's parallelism (a single big file, say) is spread round-robin.
+    """
+    if pages.isStreaming:
+        return pages
+    target = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= target:
+        return pages
+    return pages.repartition(target)
+
+
 def parse_pages(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot row with everything later steps read from its page.
 
@@ -69,7 +84,7 @@ def parse_pages(snapshots: DataFrame) -> DataFrame:
     pages only), ``rows`` (the first 8 bid-table rows as cell-text arrays,
     live pages only) and the result fields of closed pages.
     """
-    pages = snapshots.select(*POLL, "retrieval_time",
+    pages = spread_for_parsing(snapshots).select(*POLL, "retrieval_time",
                              H.has_closing_html(F.col("html")).alias("__closed_tag"),
                              H.without_scripts(F.col("html")).alias("__page"))
     page = F.col("__page")

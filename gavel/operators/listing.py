@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.functions import html as H
+from gavel.operators.capture import spread_for_parsing
 from gavel.functions.parse import clock_seconds, link_parts, money
 from gavel.functions.text import decode_entities
 
@@ -38,7 +39,7 @@ def listing_cards(pages: DataFrame) -> DataFrame:
 
 def card_rows(pages: DataFrame) -> DataFrame:
     """``listing_cards`` plus the scan's retrieval_time."""
-    cards = pages.select("poll_seq", "retrieval_time", "base_url",
+    cards = spread_for_parsing(pages).select("poll_seq", "retrieval_time", "base_url",
                          F.posexplode(_cards(F.col("html"))).alias("card_pos", "card"))
     href = F.get(F.regexp_extract_all(
         F.col("card"), F.lit(r"""(?s)<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'[^']*')"""), F.lit(1)), 0)

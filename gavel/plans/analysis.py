@@ -9,7 +9,7 @@ from gavel.operators import bidders as B
 from gavel.operators import cleaning as C
 from gavel.operators import items as I
 from gavel.operators import calendar
-from gavel.plans.common import (output_dir, stored_auctions, stored_bids, table_exists,
+from gavel.plans.common import (materialize, output_dir, stored_auctions, stored_bids, table_exists,
                                 unique_auctions, unique_bids, write_table)
 from gavel.sources.tables import read_table
 
@@ -132,8 +132,9 @@ def item_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None
 # ---- bidders ----------------------------------------------------------------------
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = B.bid_features_full(stored_bids(spark, data_dir))
-    return B.user_summary(unique_auctions(spark, data_dir), features)
+    """The bidder summary, computed once per job (several branches read it and the bid features)."""
+    features = materialize(B.bid_features_full(stored_bids(spark, data_dir)))
+    return materialize(B.user_summary(unique_auctions(spark, data_dir), features))
 
 
 def bid_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +182,8 @@ def bidder_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | No
     auctions = read_table(spark, data_dir, "auction")
     clean_b = write_table(C.clean_bids(bids), f"{out}/bid_history")
     clean_a = write_table(C.merge_auctions(auctions), f"{out}/auction")
-    users = write_table(B.user_summary(clean_a, B.bid_features_full(clean_b)), f"{out}/user_summary")
+    features = materialize(B.bid_features_full(clean_b))
+    users = write_table(B.user_summary(clean_a, features), f"{out}/user_summary")
     moments = B.feature_moments(users)
     z = write_table(B.user_z_scores(users, moments), f"{out}/user_summary_z_scores")
     est = B.established_bidders(users, B.history_span(bids))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import capture as K
-from gavel.plans.common import output_dir, write_table
+from gavel.plans.common import materialize, output_dir, write_table
 from gavel.sources.tables import read_table
 
 
@@ -15,7 +15,8 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.page_facts(snapshots(spark, data_dir))
+    """Parsed poll facts, computed once per job (the page text is read and parsed once)."""
+    return materialize(K.page_facts(snapshots(spark, data_dir)))
 
 
 def page_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +27,7 @@ def quarantine_bad_snapshots(spark: SparkSession, data_dir: str, out_dir: str |
     """Set aside unreadable pages with the reason; the readable polls go on to capture."""
     out = output_dir(spark, "quarantine_bad_snapshots", out_dir)
     snaps = snapshots(spark, data_dir)
-    f = write_table(K.page_facts(snaps), f"{out}/_page_facts")
-    bad = write_table(K.bad_pages(f), f"{out}/quarantine")
+    bad = write_table(K.bad_pages(K.page_facts(snaps)), f"{out}/quarantine")
     # Readable pages keep flowing: the good rows of the snapshot table.
     good = snaps.join(bad.select(*K.POLL), K.POLL, "left_anti")
     good.write.mode("overwrite").parquet(f"{out}/auction_snapshots")
@@ -63,7 +63,7 @@ def capture_bid_history(spark: SparkSession, data_dir: str, out_dir: str | None
     are written as a table and returned.
     """
     out = output_dir(spark, "capture_bid_history", out_dir)
-    f = write_table(facts(spark, data_dir), f"{out}/_page_facts")
+    f = facts(spark, data_dir)
     K.bad_pages(f).write.mode("overwrite").parquet(f"{out}/bad_pages")
     return write_table(K.captured_bids(f), f"{out}/captured_bids")
 
