@@ -24,14 +24,14 @@ def page_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Set aside unreadable pages with the reason; the readable polls go on to capture."""
+    """Set aside unreadable pages: write their poll keys with the reason.
+
+    Readable pages keep flowing without being copied: capture reads the
+    snapshot table as it is and skips the polls whose phase is 'bad' (the
+    same test that fills this table).
+    """
     out = output_dir(spark, "quarantine_bad_snapshots", out_dir)
-    snaps = snapshots(spark, data_dir)
-    bad = write_table(K.bad_pages(K.page_facts(snaps)), f"{out}/quarantine")
-    # Readable pages keep flowing: the good rows of the snapshot table.
-    good = snaps.join(bad.select(*K.POLL), K.POLL, "left_anti")
-    good.write.mode("overwrite").parquet(f"{out}/auction_snapshots")
-    return bad
+    return write_table(K.bad_pages(K.page_facts(snapshots(spark, data_dir))), f"{out}/quarantine")
 
 
 def visible_bids(spark: SparkSession, data_dir: str) -> DataFrame:

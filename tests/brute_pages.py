@@ -151,3 +151,31 @@ def replay_watch(polls: list[tuple]) -> tuple[list[dict], dict | None]:
                              "seconds_remaining": prev_timer, "retrieval_time": t, "lock_state": st["lock"]})
         prev_timer = st["timer"]
     return bids, outcome
+
+
+def listing_cards(base_url: str, html: str) -> list[tuple]:
+    """(card_pos, link, price, seconds) for each card of a listing page."""
+    root = parse(html)
+    cards = find_contains(root, "div", "class", "auction-item-wrapper normal")
+    out = []
+    for pos, card in enumerate(cards):
+        anchors = [n for n in card.iter() if n.tag == "a"]
+        h3 = [n for n in card.iter() if n.tag == "h3"]
+        h2 = find_contains(card, "h2", "class", "time bold")
+        out.append((pos, base_url + anchors[0].attrs.get("href", ""), money(h3[0].text()) if h3 else None,
+                    clock(h2[0].text()) if h2 else None))
+    return out
+
+
+def passes_watchlist(price, seconds) -> bool:
+    if seconds is None:
+        return False
+    cheap = price is not None and Decimal("0") < price < Decimal("0.05")
+    return cheap or 20 <= seconds <= 600
+
+
+def split_link(link: str):
+    parts = link.split("-", 3)
+    token = parts[1][:-2] if len(parts) > 1 else ""
+    auction_id = int(token) if token.isdigit() and token.isascii() else None
+    return auction_id, parts[2] if len(parts) > 2 else None, parts[3] if len(parts) > 3 else None
