@@ -16,7 +16,9 @@ in three steps:
 Phases: ``bad`` (no closing ``</html>``, or neither a result element nor both
 the countdown and the bid table), ``closed`` (the result's price holds a
 digit), ``closing`` (result element without a digit), ``live`` otherwise.
-Only live pages give bids.
+Only live pages give bids.  With ``detect_cancelled`` a live-looking page
+whose h3 reads exactly 'Auction Cancelled' gets the phase ``cancelled``
+instead (off by default; such a page then gives no bids).
 """
 
 from __future__ import annotations
@@ -47,10 +49,11 @@ LOCK = H.class_contains("tooltip-bottom locked big")
 LOCK_SHOWN = H.style_contains("display: block;")
 BID_TABLE = H.id_is("bid-history")
 
-PHASES = ("live", "closing", "closed", "bad")
+PHASES = ("live", "closing", "closed", "bad", "cancelled")
+CANCELLED = "Auction Cancelled"
 
 
-def page_facts(snapshots: DataFrame) -> DataFrame:
+def page_facts(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFrame:
     """One row per distinct poll with everything later steps read from its page.
 
     Copies of a poll are identical rows, so their facts are identical too:
@@ -58,7 +61,8 @@ def page_facts(snapshots: DataFrame) -> DataFrame:
     the page.  One hash partitioning by watch serves the de-duplication and
     every per-watch step after it.
     """
-    return parse_pages(snapshots).repartition(*[F.col(c) for c in WATCH]).dropDuplicates(POLL)
+    return (parse_pages(snapshots, detect_cancelled)
+            .repartition(*[F.col(c) for c in WATCH]).dropDuplicates(POLL))
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def spread_for_parsing(pages: DataFrame) -> DataFrame:
     return pages.repartition(target)
 
 
-def parse_pages(snapshots: DataFrame) -> DataFrame:
+def parse_pages(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFrame:
     """One row per snapshot row with everything later steps read from its page.
 
     Columns: the poll key, retrieval_time, ``bad_reason`` ('truncated',
@@ -100,8 +104,11 @@ def parse_pages(snapshots: DataFrame) -> DataFrame:
     )
     phase = (F.when(F.col("bad_reason").isNotNull(), F.lit("bad"))
              .when(F.col("__has_result") & has_digit(F.col("__result_price")), F.lit("closed"))
-             .when(F.col("__has_result"), F.lit("closing"))
-             .otherwise(F.lit("live")))
+             .when(F.col("__has_result"), F.lit("closing")))
+    if detect_cancelled:
+        cancelled = F.exists(H.all_inner(F.col("__page"), "h3"), lambda t: strip_tags(t) == F.lit(CANCELLED))
+        phase = phase.when(cancelled, F.lit("cancelled"))
+    phase = phase.otherwise(F.lit("live"))
     facts = facts.withColumn("phase", phase)
     live = F.col("phase") == "live"
     closed = F.col("phase") == "closed"

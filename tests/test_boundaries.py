@@ -256,3 +256,24 @@ def test_clean_bids_is_idempotent_and_order_free(spark, sf001):
     shuffled = C.clean_bids(bids.orderBy(F.rand(3)).repartition(5))
     a = sorted(tuple(r) for r in once.collect())
     assert a == sorted(tuple(r) for r in twice.collect()) == sorted(tuple(r) for r in shuffled.collect())
+
+
+def test_cancelled_phase_is_opt_in(spark):
+    # A made-up cancelled page that still shows the countdown and the bid table.
+    page = live_page("00:00:05", False, [("a", "$0.01")]).replace("<body>", "<body><h3>Auction Cancelled</h3>")
+    snaps = snapshots(spark, [page])
+    assert K.page_facts(snaps).collect()[0].phase == "live"
+    assert K.page_facts(snaps, detect_cancelled=True).collect()[0].phase == "cancelled"
+
+
+def test_learned_thresholds_and_clock_offset(spark):
+    as_of = dt.datetime(2026, 3, 2, 15, 30, 0)
+    objects = spark.createDataFrame([("a", as_of - dt.timedelta(seconds=100), 1)], schemas.LAKE_OBJECTS)
+    fleet = spark.createDataFrame([(as_of, "i-1")], schemas.FLEET_STATUS)
+    learned = spark.createDataFrame([(15, 150)], "hour int, threshold_seconds long")
+    row = M.lake_freshness(objects, fleet, thresholds=learned).collect()[0]
+    assert (row.threshold_seconds, row.is_stale) == (150, False)
+    shifted = M.lake_freshness(objects, fleet, thresholds=learned, tz_offset_s=60).collect()[0]
+    assert (shifted.age_seconds, shifted.is_stale) == (160, True)
+    other_hour = spark.createDataFrame([(3, 150)], "hour int, threshold_seconds long")
+    assert M.lake_freshness(objects, fleet, thresholds=other_hour).collect()[0].threshold_seconds == 86400
