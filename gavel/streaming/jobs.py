@@ -166,30 +166,48 @@ def _summaries(df: DataFrame) -> DataFrame:
     return I.auction_summary(auctions, bids)
 
 
+def _latest_summary(df: DataFrame) -> DataFrame:
+    """One summary per auction: the one re-derived in the latest batch."""
+    cols = [c for c in df.columns if c not in ("auction_id", "bucket")]
+    best = df.groupBy("auction_id").agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("r"))
+    return best.select("auction_id", "r.*")
+
+
 def stream_item_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         trigger: dict | None = None, file_glob_auctions: str | None = None,
                         file_glob_bids: str | None = None, max_files: int | None = None) -> DataFrame:
     """Item statistics kept current while auctions and bids arrive as streams.
 
-    Both streams feed one table keyed by auction_id (cleaned copies of each);
-    touched auctions are re-summarised, and the item statistics are rebuilt
-    from the auction summary table after each batch.
+    Two levels of bucketed merges.  The first keys cleaned auctions and bids
+    by auction_id and re-summarises the touched auction buckets; the second
+    keys those summaries by item and re-derives the statistics of the touched
+    item buckets only.  Each batch's work follows the batch, not the tables.
     """
     root = output_dir(spark, "stream_item_summary", out_dir)
     stream = _tagged(read_stream(spark, data_dir, "auction", file_glob_auctions, max_files),
                      read_stream(spark, data_dir, "bid_history", file_glob_bids, max_files))
-    merge = BucketedMerge(root, ["auction_id"], combine=_combine_tagged, derive=_summaries)
+    auctions = BucketedMerge(f"{root}/auctions", ["auction_id"], combine=_combine_tagged, derive=_summaries)
+    items = BucketedMerge(f"{root}/items", ["item_id", "item_name"], combine=_latest_summary,
+                          derive=lambda df: I.item_summary(df.drop("epoch")))
 
     def handler(batch: DataFrame, epoch_id: int) -> None:
-        merge(batch, epoch_id)
-        summary = merge.result(spark)
-        I.item_summary(summary).write.mode("overwrite").parquet(f"{root}/item_summary")
+        auctions(batch, epoch_id)
+        changed = auctions.touched_result(spark)
+        if changed is not None:
+            items(changed.withColumn("epoch", F.lit(epoch_id).cast("long")), epoch_id)
 
     _run(stream, root, handler, trigger=trigger)
-    return spark.read.parquet(f"{root}/item_summary").orderBy(
+    if not path_exists(spark, items.result_path):
+        return spark.createDataFrame([], I.item_summary(spark.createDataFrame([], _summary_schema(spark))).schema)
+    return items.result(spark).select(*I.ITEM_SUMMARY_COLUMNS).orderBy(
         F.col("item_id").asc(), F.col("voucher").desc_nulls_first(), F.col("item_name").asc())
 
 
+def _summary_schema(spark: SparkSession):
+    from gavel.schemas import AUCTION, BID_HISTORY
+    return I.auction_summary(spark.createDataFrame([], AUCTION), spark.createDataFrame([], BID_HISTORY)).schema
+
+
 # ---- lake listing and fleet -------------------------------------------------------------
 
 def stream_lake_freshness(spark: SparkSession, data_dir: str, out_dir: str | None = None,

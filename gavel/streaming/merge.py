@@ -49,6 +49,7 @@ class BucketedMerge:
         self.combine = combine
         self.derive = derive
         self.buckets = buckets
+        self.last_touched: list[int] = []
 
     @property
     def input_path(self) -> str:
@@ -67,6 +68,7 @@ class BucketedMerge:
         keyed = batch.withColumn(BUCKET, bucket_of(self.keys, self.buckets))
         # The touched bucket numbers: at most ``buckets`` small integers.
         touched = sorted(r[0] for r in keyed.select(BUCKET).distinct().collect())
+        self.last_touched = touched
         if not touched:
             return
         merged = keyed
@@ -86,3 +88,10 @@ class BucketedMerge:
 
     def result(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.result_path).drop(BUCKET)
+
+    def touched_result(self, spark: SparkSession) -> DataFrame:
+        """Result rows of the buckets the last batch rewrote."""
+        if not self.last_touched or not path_exists(spark, self.result_path):
+            return None
+        return (spark.read.parquet(self.result_path)
+                .filter(F.col(BUCKET).isin(self.last_touched)).drop(BUCKET))
