@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavel.operators import bidders as B
 from gavel.operators import cleaning as C
 from gavel.operators import items as I
-from gavel.operators import calendar
+from gavel.operators import activity, calendar
 from gavel.plans.common import (materialize, output_dir, stored_auctions, stored_bids, table_exists,
                                 unique_auctions, unique_bids, write_table)
 from gavel.sources.tables import read_table
@@ -189,3 +189,8 @@ def bidder_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | No
     est = B.established_bidders(users, B.history_span(bids))
     B.cohort_features(est).write.mode("overwrite").parquet(f"{out}/cohort_features")
     return write_table(B.cohort_z_scores(z, est), f"{out}/cohort_z_scores")
+
+
+def bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bidder's bidding sessions (runs of bids without a 30-minute silence)."""
+    return activity.bidder_sessions(unique_bids(spark, data_dir))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.operators import activity
 from gavel.operators import capture as K
 from gavel.plans.common import materialize, output_dir, write_table
 from gavel.sources.tables import read_table
@@ -84,3 +85,9 @@ def collector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def watch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     f = facts(spark, data_dir)
     return K.watch_coverage(f, K.captured_bids(f))
+
+
+def collector_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector and hour: polls, bad pages and bids captured."""
+    f = facts(spark, data_dir)
+    return activity.collector_capture_rate(f, K.captured_bids(f))

@@ -70,3 +70,23 @@ def test_page_phases_match_parser(spark, request, folder):
     bad = {(r.collector_id, r.auction_link, r.poll_seq): r.reason
            for r in capture.quarantine_bad_snapshots(spark, data_dir).collect()}
     assert bad == {k: v[3] for k, v in expected.items() if v[0] == "bad"}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_collector_capture_rate_matches_replay(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    polls, bad, bids = collections.Counter(), collections.Counter(), collections.Counter()
+    for (c, link), rows in _watches(data_dir).items():
+        distinct = {}
+        for seq, t, html in rows:
+            distinct.setdefault(seq, (t, html))
+        for seq, (t, html) in distinct.items():
+            hour = t.replace(minute=0, second=0, microsecond=0)
+            polls[(c, hour)] += 1
+            bad[(c, hour)] += page_state(html)["phase"] == "bad"
+        for b in replay_watch(rows)[0]:
+            bids[(c, b["retrieval_time"].replace(minute=0, second=0, microsecond=0))] += 1
+    expected = {(c, h, n, bad[(c, h)], bids.get((c, h), 0)) for (c, h), n in polls.items()}
+    got = {(r.collector_id, r.hour_start, r.polls, r.bad_polls, r.bids_captured)
+           for r in capture.collector_capture_rate(spark, data_dir).collect()}
+    assert got == expected
