@@ -131,10 +131,15 @@ def item_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # ---- bidders ----------------------------------------------------------------------
 
-def _users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bidder summary, computed once per job (several branches read it and the bid features)."""
+def _user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    # The bid features feed three aggregations: compute them once.
     features = materialize(B.bid_features_full(stored_bids(spark, data_dir)))
-    return materialize(B.user_summary(unique_auctions(spark, data_dir), features))
+    return B.user_summary(unique_auctions(spark, data_dir), features)
+
+
+def _users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bidder summary for jobs that read it in several branches: computed once."""
+    return materialize(_user_rows(spark, data_dir))
 
 
 def bid_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,11 +147,11 @@ def bid_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _users(spark, data_dir)
+    return _user_rows(spark, data_dir)
 
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.feature_moments(_users(spark, data_dir))
+    return B.feature_moments(_user_rows(spark, data_dir))
 
 
 def user_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,12 +164,12 @@ def _established(spark: SparkSession, data_dir: str, users: DataFrame) -> DataFr
 
 
 def established_bidders(spark: SparkSession, data_dir: str) -> DataFrame:
-    est = _established(spark, data_dir, _users(spark, data_dir))
+    est = _established(spark, data_dir, _user_rows(spark, data_dir))
     return est.select("bidder", "duration_active", "count_auctions")
 
 
 def cohort_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.cohort_features(_established(spark, data_dir, _users(spark, data_dir)))
+    return B.cohort_features(_established(spark, data_dir, _user_rows(spark, data_dir)))
 
 
 def cohort_z_scores(spark: SparkSession, data_dir: str) -> DataFrame:

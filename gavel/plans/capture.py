@@ -15,12 +15,18 @@ def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed poll facts, computed once per job (the page text is read and parsed once)."""
+    """Parsed poll facts for a job that reads them in several branches: computed once
+    (the page text is read and parsed once), kept in the checkpoint folder."""
     return materialize(K.page_facts(snapshots(spark, data_dir)))
 
 
+def lazy_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed poll facts for a single-branch job: Catalyst prunes the unused fields."""
+    return K.page_facts(snapshots(spark, data_dir))
+
+
 def page_states(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.page_states(facts(spark, data_dir))
+    return K.page_states(lazy_facts(spark, data_dir))
 
 
 def quarantine_bad_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +41,7 @@ def quarantine_bad_snapshots(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def visible_bids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.visible_bids(facts(spark, data_dir))
+    return K.visible_bids(lazy_facts(spark, data_dir))
 
 
 def polls_until_close(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +75,7 @@ def capture_bid_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def capture_auction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.auction_outcomes(facts(spark, data_dir))
+    return K.auction_outcomes(lazy_facts(spark, data_dir))
 
 
 def auction_records(spark: SparkSession, data_dir: str) -> DataFrame:
