@@ -9,6 +9,7 @@ loss of an executor.
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -85,8 +86,9 @@ def local_path(path: str) -> str | None:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (like ``--py-files``).
 
-    Jobs that run Python inside tasks (listing, streaming state) call this;
-    the package is zipped once per session into the shared checkpoint folder.
+    Jobs that run Python inside tasks (listing, streaming state) call this.
+    The package is zipped in memory once per session and written into the
+    shared checkpoint folder, from where Spark distributes it.
     """
     sc = spark.sparkContext
     if getattr(sc, "_gavel_shipped", False):
@@ -94,15 +96,24 @@ def ship_package(spark: SparkSession) -> None:
     import gavel
 
     package_dir = os.path.dirname(os.path.abspath(gavel.__file__))
-    target = local_path(new_run_dir(spark, "package"))
-    if target is None:
-        target = tempfile.mkdtemp(prefix="gavel-pkg-")
-    archive = os.path.join(target, "gavel.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{new_run_dir(spark, 'package')}/gavel.zip"
+    local = local_path(archive)
+    if local is not None:
+        with open(local, "wb") as f:
+            f.write(buffer.getvalue())
+    else:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(archive)
+        stream = jpath.getFileSystem(spark._jsc.hadoopConfiguration()).create(jpath, False)
+        try:
+            stream.write(bytearray(buffer.getvalue()))
+        finally:
+            stream.close()
     sc.addPyFile(archive)
     sc._gavel_shipped = True
