@@ -199,3 +199,8 @@ def bidder_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | No
 def bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bidder's bidding sessions (runs of bids without a 30-minute silence)."""
     return activity.bidder_sessions(unique_bids(spark, data_dir))
+
+
+def item_auction_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item, how often its auctions end and the gaps between them."""
+    return activity.item_auction_cadence(unique_auctions(spark, data_dir), unique_bids(spark, data_dir))
