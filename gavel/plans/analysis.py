@@ -204,3 +204,8 @@ def bidder_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_auction_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, how often its auctions end and the gaps between them."""
     return activity.item_auction_cadence(unique_auctions(spark, data_dir), unique_bids(spark, data_dir))
+
+
+def bidder_item_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per bidder, how concentrated the bidding is on one item."""
+    return activity.bidder_item_loyalty(unique_auctions(spark, data_dir), unique_bids(spark, data_dir))
