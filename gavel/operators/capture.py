@@ -37,7 +37,7 @@ MAX_ROWS = 8
 # Polls handled per block when ordering the polls of one watch.
 POLL_BLOCK = 4096
 
-# Page elements, as (selector kind, value) pairs read by page_facts.
+# Page elements read by page_facts, as attribute patterns (see gavel.functions.html).
 RESULT_PRICE = H.class_tokens("won_price")
 RESULT_WINNER = H.class_tokens("won_username")
 BREAKDOWN = H.class_tokens("price-breakdown")

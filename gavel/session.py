@@ -17,7 +17,7 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock, ANSI arithmetic, adaptive
+# Settings for sessions built here: UTC wall clock, adaptive
 # execution (partition coalescing and skew-join splitting at run time).
 JOB_CONF = {
     "spark.sql.session.timeZone": "UTC",
