@@ -37,6 +37,22 @@ def admissions(events: DataFrame) -> DataFrame:
     return prev.filter(admit).select("event_id", "poll_seq", "auction_link")
 
 
+def update_in_flight(in_flight: DataFrame, admitted: DataFrame, completed: DataFrame) -> DataFrame:
+    """One scanner step on the set of links in flight: add the admitted links, then
+    remove the completed ones (a completed link can be admitted again later).
+
+    All three hold an ``auction_link`` column; links compare as whole strings.
+    """
+    current = in_flight.select("auction_link").unionByName(admitted.select("auction_link")).distinct()
+    return current.join(completed.select("auction_link"), "auction_link", "left_anti")
+
+
+def new_links(watchlist_links: DataFrame, in_flight: DataFrame) -> DataFrame:
+    """Distinct watchlist links not already in flight (the links a scan admits)."""
+    return (watchlist_links.select("auction_link").distinct()
+            .join(in_flight.select("auction_link"), "auction_link", "left_anti"))
+
+
 def in_flight_links(events: DataFrame) -> DataFrame:
     """Links still in flight after the last event, with their latest admission.
 

@@ -28,3 +28,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, file_glob: str |
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(data_dir)
+
+
+def read_snapshots(spark: SparkSession, data_dir: str, streaming: bool = False,
+                   name: str = "auction_snapshots") -> DataFrame:
+    """Archived pages (auction or listing snapshots), as a table or as a stream of new files."""
+    return read_stream(spark, data_dir, name) if streaming else read_table(spark, data_dir, name)

@@ -277,3 +277,15 @@ def test_learned_thresholds_and_clock_offset(spark):
     assert (shifted.age_seconds, shifted.is_stale) == (160, True)
     other_hour = spark.createDataFrame([(3, 150)], "hour int, threshold_seconds long")
     assert M.lake_freshness(objects, fleet, thresholds=other_hour).collect()[0].threshold_seconds == 86400
+
+
+def test_scanner_step_on_links_in_flight(spark):
+    def links_df(*names):
+        return spark.createDataFrame([(n,) for n in names], "auction_link string")
+    flight = links_df("a", "b")
+    admitted = L.new_links(links_df("b", "c", "c", "B"), flight)
+    assert sorted(r[0] for r in admitted.collect()) == ["B", "c"]
+    after = L.update_in_flight(flight, admitted, links_df("a", "c"))
+    assert sorted(r[0] for r in after.collect()) == ["B", "b"]
+    again = L.new_links(links_df("a"), after)
+    assert [r[0] for r in again.collect()] == ["a"]
