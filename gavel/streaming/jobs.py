@@ -210,47 +210,70 @@ def _summary_schema(spark: SparkSession):
 
 # ---- lake listing and fleet -------------------------------------------------------------
 
-def stream_lake_freshness(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                          trigger: dict | None = None, file_glob_objects: str | None = None,
-                          file_glob_fleet: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Freshness decisions kept current while object listings and fleet polls arrive.
+class FreshnessSink:
+    """Micro-batch handler keeping freshness decisions current (see ``stream_lake_freshness``).
 
-    Distinct object times and poll times are kept in two tables; a batch
-    re-decides the polls it adds and every poll at or after its earliest new
-    object, each decision counting only objects at or before its poll time.
+    Input rows are ``(kind, t)``: kind 'object' with an object's
+    last_modified, or 'poll' with a fleet poll's as_of.
     """
-    root = output_dir(spark, "stream_lake_freshness", out_dir)
-    objects = read_stream(spark, data_dir, "lake_objects", file_glob_objects, max_files).select(
-        F.lit("object").alias("kind"), F.col("last_modified").alias("t"))
-    polls = read_stream(spark, data_dir, "fleet_status", file_glob_fleet, max_files).select(
-        F.lit("poll").alias("kind"), F.col("as_of").alias("t"))
-    times_path, decisions_path = f"{root}/times", f"{root}/freshness"
 
-    def handler(batch: DataFrame, epoch_id: int) -> None:
-        new = batch.distinct().withColumn("day", F.to_date(F.col("t")))
-        staged = f"{root}/_staging/epoch={epoch_id}"
-        if path_exists(spark, times_path):
-            known = spark.read.parquet(times_path)
-            new = new.join(known, ["kind", "t", "day"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{staged}/new_times")
-        new = spark.read.parquet(f"{staged}/new_times")
-        new.write.mode("append").partitionBy("day").parquet(times_path)
-        times = spark.read.parquet(times_path)
-        earliest = new.filter(F.col("kind") == "object").agg(F.min("t").alias("m"))
-        affected = (times.filter(F.col("kind") == "poll")
-                    .join(new.filter(F.col("kind") == "poll").select("t").withColumn("is_new", F.lit(True)),
-                          "t", "left")
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+        self.times_path = f"{self.root}/times"
+        self.decisions_path = f"{self.root}/freshness"
+
+    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        staged = f"{self.root}/_staging/epoch={epoch_id}"
+        arrived = batch.distinct().withColumn("day", F.to_date(F.col("t")))
+        arrived.write.mode("overwrite").parquet(f"{staged}/arrived")
+        arrived = spark.read.parquet(f"{staged}/arrived")
+        # Record the times not known yet; a replayed batch adds nothing twice.
+        fresh = arrived
+        if path_exists(spark, self.times_path):
+            fresh = arrived.join(spark.read.parquet(self.times_path), ["kind", "t", "day"], "left_anti")
+        fresh.write.mode("append").partitionBy("day").parquet(self.times_path)
+        times = spark.read.parquet(self.times_path)
+        # Re-decide the polls of this batch and every poll at or after its earliest
+        # object (from the batch itself, so a replay redoes the same decisions).
+        earliest = arrived.filter(F.col("kind") == "object").agg(F.min("t").alias("m"))
+        batch_polls = arrived.filter(F.col("kind") == "poll").select("t").withColumn("in_batch", F.lit(True))
+        affected = (times.filter(F.col("kind") == "poll").select("t").distinct()
+                    .join(batch_polls, "t", "left")
                     .crossJoin(F.broadcast(earliest))
-                    .filter(F.col("is_new").isNotNull() | (F.col("t") >= F.col("m")))
+                    .filter(F.col("in_batch").isNotNull() | (F.col("t") >= F.col("m")))
                     .select(F.col("t").alias("as_of")))
         obj = times.filter(F.col("kind") == "object").select(F.col("t").alias("last_modified"))
         decided = M.lake_freshness(obj, affected).withColumn("day", F.to_date("as_of"))
         decided.write.mode("overwrite").parquet(f"{staged}/decisions")
-        _merge_days(spark, decisions_path, f"{staged}/decisions", f"{staged}/full")
+        _merge_days(spark, self.decisions_path, f"{staged}/decisions", f"{staged}/full")
         remove_own_folder(spark, staged)
 
-    _run(objects.unionByName(polls), root, handler, trigger=trigger)
-    return spark.read.parquet(decisions_path).drop("day")
+    def result(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.decisions_path).drop("day")
+
+
+def freshness_input(objects: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Object listings and fleet polls as one ``(kind, t)`` stream or table."""
+    return (objects.select(F.lit("object").alias("kind"), F.col("last_modified").alias("t"))
+            .unionByName(fleet.select(F.lit("poll").alias("kind"), F.col("as_of").alias("t"))))
+
+
+def stream_lake_freshness(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                          trigger: dict | None = None, file_glob_objects: str | None = None,
+                          file_glob_fleet: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Freshness decisions kept current while object listings and fleet polls arrive.
+
+    Distinct object times and poll times are kept in a table; a batch
+    re-decides the polls it adds and every poll at or after its earliest
+    object, each decision counting only objects at or before its poll time.
+    """
+    root = output_dir(spark, "stream_lake_freshness", out_dir)
+    stream = freshness_input(read_stream(spark, data_dir, "lake_objects", file_glob_objects, max_files),
+                             read_stream(spark, data_dir, "fleet_status", file_glob_fleet, max_files))
+    sink = FreshnessSink(root)
+    _run(stream, root, sink, trigger=trigger)
+    return sink.result(spark)
 
 
 def _merge_days(spark: SparkSession, target: str, staged: str, scratch: str) -> None:

@@ -83,3 +83,32 @@ def test_stream_equals_batch_across_restart(spark, sf001, scratch, name):
     result = job(spark, inputs, **kwargs)
     expected = batch_job(spark, sf001)
     assert _bag(result, result.columns) == _bag(expected, result.columns)
+
+
+def test_replayed_batches_change_nothing(spark, sf001, scratch):
+    """Each micro-batch handler applied twice with the same epoch (a restart that
+    replays an unfinished batch) gives the batch result."""
+    from pyspark.sql import functions as F
+
+    from gavel.operators import cleaning as C
+    from gavel.sources.tables import read_table
+    from gavel.streaming.merge import BucketedMerge
+
+    bids = read_table(spark, sf001, "bid_history")
+    merge = BucketedMerge(os.path.join(scratch, "bids"), ["auction_id"], C.first_bid_copies, C.clean_bids)
+    halves = [bids.filter(F.col("bid_number") % 2 == i) for i in (0, 1)]
+    for epoch, part in enumerate(halves):
+        merge(part, epoch)
+        merge(part, epoch)
+    assert _bag(merge.result(spark), C.clean_bids(bids).columns) == _bag(C.clean_bids(bids), C.clean_bids(bids).columns)
+
+    objects = read_table(spark, sf001, "lake_objects")
+    fleet = read_table(spark, sf001, "fleet_status")
+    sink = jobs.FreshnessSink(os.path.join(scratch, "fresh"))
+    whole = jobs.freshness_input(objects, fleet)
+    parts = [whole.filter(F.hour("t") < 12), whole.filter(F.hour("t") >= 12)]
+    for epoch, part in enumerate(parts):
+        sink(part, epoch)
+        sink(part, epoch)
+    expected = monitor.lake_freshness(spark, sf001)
+    assert _bag(sink.result(spark), expected.columns) == _bag(expected, expected.columns)
