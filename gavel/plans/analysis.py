@@ -125,7 +125,7 @@ def item_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None
     summary = write_table(I.auction_summary(clean_a, clean_b), f"{out}/auction_summary")
     I.price_histogram(clean_a, 0, 100, 20).write.mode("overwrite").parquet(f"{out}/price_histogram_small")
     I.price_histogram(clean_a, 100, 500, 20).write.mode("overwrite").parquet(f"{out}/price_histogram_large")
-    items = write_table(I.item_summary(summary).coalesce(1), f"{out}/item_summary")
+    items = write_table(I.item_summary(summary), f"{out}/item_summary")
     return items.orderBy(F.col("item_id").asc(), F.col("voucher").desc_nulls_first(), F.col("item_name").asc())
 
 
