@@ -25,6 +25,10 @@ from gavel.streaming import capture as SC
 from gavel.streaming.merge import BucketedMerge, path_exists, remove_own_folder
 
 DEFAULT_TRIGGER = {"availableNow": True}
+# Hash buckets of the maintained tables.  A micro-batch rewrites the buckets it
+# touches, so its cost is (buckets touched) x (bucket size): size buckets to
+# about 1 GB of input each (for example 100,000 for 100 TB).
+DEFAULT_BUCKETS = 64
 
 
 def _run(stream: DataFrame, root: str, handler=None, sink_path: str | None = None,
@@ -43,11 +47,11 @@ def _run(stream: DataFrame, root: str, handler=None, sink_path: str | None = Non
 
 def stream_clean_bids(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       trigger: dict | None = None, file_glob: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Upsert stored bids as they arrive into a de-duplicated bid table keyed by
     (auction_id, price), renumbered by price within each auction."""
     root = output_dir(spark, "stream_clean_bids", out_dir)
-    merge = BucketedMerge(root, ["auction_id"], combine=C.first_bid_copies, derive=C.clean_bids)
+    merge = BucketedMerge(root, ["auction_id"], combine=C.first_bid_copies, derive=C.clean_bids, buckets=buckets)
     _run(read_stream(spark, data_dir, "bid_history", file_glob, max_files), root, merge, trigger=trigger)
     return merge.result(spark).select(*BID_COLUMNS)
 
@@ -56,10 +60,10 @@ def stream_clean_bids(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      trigger: dict | None = None, file_glob: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Admissions of the link log maintained per link as events arrive in any order."""
     root = output_dir(spark, "stream_new_links", out_dir)
-    merge = BucketedMerge(root, ["auction_link"], combine=L.unique_events, derive=L.admissions)
+    merge = BucketedMerge(root, ["auction_link"], combine=L.unique_events, derive=L.admissions, buckets=buckets)
     _run(read_stream(spark, data_dir, "link_events", file_glob, max_files), root, merge, trigger=trigger)
     return merge.result(spark).select("event_id", "poll_seq", "auction_link")
 
@@ -68,7 +72,7 @@ def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def stream_watchlist_links(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            trigger: dict | None = None, file_glob: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Watchable links discovered continuously from listing pages arriving as a stream.
 
     Pages are cut into passing cards on arrival (the page text is dropped
@@ -78,7 +82,7 @@ def stream_watchlist_links(spark: SparkSession, data_dir: str, out_dir: str | No
     cards = S.watchlist(S.card_rows(read_stream(spark, data_dir, "listing_snapshots", file_glob, max_files)))
     merge = BucketedMerge(root, ["auction_link"],
                           combine=lambda df: df.dropDuplicates(["poll_seq", "card_pos"]),
-                          derive=S.links_from_cards)
+                          derive=S.links_from_cards, buckets=buckets)
     _run(cards, root, merge, trigger=trigger)
     return merge.result(spark).select("auction_link", "auction_id", "item_id", "item_name",
                                       "first_poll_seq", "first_seen_time", "times_listed")
@@ -101,9 +105,9 @@ class _FinishedAuctionSink:
     """Merge finished watches into the auction table (one record per auction_id, the
     watch with the lowest key) and write each newly stored auction to the lake."""
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, buckets: int):
         self.root = root
-        self.table = BucketedMerge(root, ["auction_id"], combine=self._best, derive=lambda df: df)
+        self.table = BucketedMerge(root, ["auction_id"], combine=self._best, derive=lambda df: df, buckets=buckets)
 
     @staticmethod
     def _best(df: DataFrame) -> DataFrame:
@@ -126,13 +130,13 @@ class _FinishedAuctionSink:
 
 def stream_finished_auctions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              trigger: dict | None = None, file_glob: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Each auction emitted once when a watch of it reaches its closed page, with its
     bids; stored to the auction table and the lake as it closes."""
     ship_package(spark)
     root = output_dir(spark, "stream_finished_auctions", out_dir)
     records = SC.stream_records(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
-    sink = _FinishedAuctionSink(root)
+    sink = _FinishedAuctionSink(root, buckets)
     _run(records, root, sink, trigger=trigger)
     if not path_exists(spark, sink.table.result_path):
         return spark.createDataFrame([], AUCTION_RECORD)
@@ -175,7 +179,8 @@ def _latest_summary(df: DataFrame) -> DataFrame:
 
 def stream_item_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         trigger: dict | None = None, file_glob_auctions: str | None = None,
-                        file_glob_bids: str | None = None, max_files: int | None = None) -> DataFrame:
+                        file_glob_bids: str | None = None, max_files: int | None = None,
+                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Item statistics kept current while auctions and bids arrive as streams.
 
     Two levels of bucketed merges.  The first keys cleaned auctions and bids
@@ -186,9 +191,10 @@ def stream_item_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     root = output_dir(spark, "stream_item_summary", out_dir)
     stream = _tagged(read_stream(spark, data_dir, "auction", file_glob_auctions, max_files),
                      read_stream(spark, data_dir, "bid_history", file_glob_bids, max_files))
-    auctions = BucketedMerge(f"{root}/auctions", ["auction_id"], combine=_combine_tagged, derive=_summaries)
+    auctions = BucketedMerge(f"{root}/auctions", ["auction_id"], combine=_combine_tagged, derive=_summaries,
+                             buckets=buckets)
     items = BucketedMerge(f"{root}/items", ["item_id", "item_name"], combine=_latest_summary,
-                          derive=lambda df: I.item_summary(df.drop("epoch")))
+                          derive=lambda df: I.item_summary(df.drop("epoch")), buckets=buckets)
 
     def handler(batch: DataFrame, epoch_id: int) -> None:
         auctions(batch, epoch_id)

@@ -14,6 +14,11 @@ bucket's input rows alone (keys never span buckets).  Replaying a batch after
 a failure yields the same tables, so together with the query checkpoint a
 restart neither loses nor repeats rows, and the result does not depend on
 arrival order or batch boundaries.
+
+Sizing: a batch costs (buckets touched) x (bucket size), so buckets should
+hold about 1 GB of input each.  With a table format that supports row-level
+MERGE, the same ``combine``/``derive`` functions can drive a MERGE instead of
+bucket rewrites.
 """
 
 from __future__ import annotations
