@@ -58,11 +58,11 @@ def page_facts(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFram
 
     Copies of a poll are identical rows, so their facts are identical too:
     they are de-duplicated after parsing, shuffling the small facts and never
-    the page.  One hash partitioning by watch serves the de-duplication and
-    every per-watch step after it.
+    the page; the partial aggregate drops copies before the shuffle, however
+    many there are.  Later steps shuffle on finer keys (watch and block, watch
+    and price), so even a very long watch is spread over many tasks.
     """
-    return (parse_pages(snapshots, detect_cancelled)
-            .repartition(*[F.col(c) for c in WATCH]).dropDuplicates(POLL))
+    return parse_pages(snapshots, detect_cancelled).dropDuplicates(POLL)
 
 
 def spread_for_parsing(pages: DataFrame) -> DataFrame:

@@ -134,31 +134,44 @@ VALIDATION_RULES = ["repeated_price", "orphan_bid", "price_above_win"]
 
 
 def flag_bid_rules(bids: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Every stored bid with the rules it breaks (``rules``: array of rule names).
-
-    repeated_price: a row beyond the first per (auction_id, price), the first
-    being the preferred copy of ``first_bid_copies``; orphan_bid: the auction
-    is absent from the auction table; price_above_win: the price exceeds the
-    largest stored win_price of its auction.
+    """Stored bids grouped into distinct whole rows, with the rules each breaks.
+
+    One row per distinct stored row: its eight columns, ``copies`` (how often
+    it is stored), ``kept`` (whether it is the preferred copy of its
+    (auction_id, price), as ``first_bid_copies`` picks it) and the offending
+    copies per rule: ``repeated_price`` (copies beyond the first per
+    (auction_id, price)), ``orphan_bid`` (auction absent from the auction
+    table) and ``price_above_win`` (price above the largest stored win_price
+    of its auction).
+
+    Identical rows are counted with a partial aggregate before any shuffle,
+    so even a huge group of copies never lands whole in one task.
     """
+    groups = bids.groupBy(*BID_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    others = [c for c in BID_COLUMNS if c not in ("auction_id", "price")]
+    kept = (groups.groupBy("auction_id", "price")
+            .agg(F.min(F.struct(_bid_survivor_key().alias("key"), *[F.col(c) for c in others])).alias("k")))
     limits = auctions.groupBy("auction_id").agg(F.max("win_price").alias("__max_win"))
-    from pyspark.sql import Window
-    copies = Window.partitionBy("auction_id", "price").orderBy(_bid_survivor_key(), "bidder")
-    numbered = bids.withColumn("__copy", F.row_number().over(copies))
-    joined = numbered.join(limits, "auction_id", "left")
-    rules = F.array_compact(F.array(
-        F.when(F.col("__copy") > 1, F.lit("repeated_price")),
-        F.when(F.col("__max_win").isNull(), F.lit("orphan_bid")),
-        F.when(F.col("price") > F.col("__max_win"), F.lit("price_above_win")),
-    ))
-    return joined.withColumn("rules", rules).drop("__copy", "__max_win")
+    joined = groups.join(kept, ["auction_id", "price"], "left").join(limits, "auction_id", "left")
+    is_kept = F.lit(True)
+    for c in others:
+        is_kept = is_kept & F.col(c).eqNullSafe(F.col(f"k.{c}"))
+    orphan = F.col("__max_win").isNull()
+    above = F.coalesce(F.col("price") > F.col("__max_win"), F.lit(False))
+    return joined.select(
+        *BID_COLUMNS, F.col("copies").cast("long"), is_kept.alias("kept"),
+        (F.col("copies") - F.when(is_kept, 1).otherwise(0)).cast("long").alias("repeated_price"),
+        F.when(orphan, F.col("copies")).otherwise(0).cast("long").alias("orphan_bid"),
+        F.when(above, F.col("copies")).otherwise(0).cast("long").alias("price_above_win"))
 
 
 def validate_bid_history(flagged: DataFrame) -> DataFrame:
     """Counts per rule: offending rows and distinct offending auctions (all rules present)."""
-    exploded = flagged.select("auction_id", F.explode("rules").alias("rule"))
-    counts = exploded.groupBy("rule").agg(F.count(F.lit(1)).alias("offending_rows"),
-                                          F.count_distinct("auction_id").alias("offending_auctions"))
+    per_rule = flagged.select("auction_id", F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.col(r).alias("n")) for r in VALIDATION_RULES])).alias("x"))
+    hits = per_rule.filter(F.col("x.n") > 0)
+    counts = hits.groupBy(F.col("x.rule").alias("rule")).agg(
+        F.sum("x.n").alias("offending_rows"), F.count_distinct("auction_id").alias("offending_auctions"))
     spark = flagged.sparkSession
     all_rules = spark.createDataFrame([(r,) for r in VALIDATION_RULES], "rule string")
     return (all_rules.join(F.broadcast(counts), "rule", "left")
@@ -167,6 +180,19 @@ def validate_bid_history(flagged: DataFrame) -> DataFrame:
                     F.coalesce(F.col("offending_auctions"), F.lit(0)).cast("long").alias("offending_auctions")))
 
 
+def quarantined_bids(flagged: DataFrame) -> DataFrame:
+    """Offending stored rows with their rule and how many of their copies offend."""
+    per_rule = flagged.select(*BID_COLUMNS, F.explode(F.array(*[
+        F.struct(F.lit(r).alias("rule"), F.col(r).alias("copies")) for r in VALIDATION_RULES])).alias("x"))
+    return per_rule.filter(F.col("x.copies") > 0).select(*BID_COLUMNS, "x.rule", "x.copies")
+
+
+def passed_bids(flagged: DataFrame) -> DataFrame:
+    """The rows that break no rule: one preferred copy per (auction_id, price), unchanged."""
+    ok = F.col("kept") & (F.col("orphan_bid") == 0) & (F.col("price_above_win") == 0)
+    return flagged.filter(ok).select(*BID_COLUMNS)
+
+
 def audit_missing_bids(auctions: DataFrame, bids: DataFrame, increment: str = "0.01") -> DataFrame:
     """Per stored auction: bids expected from its final price, bids captured, bids missing.
 

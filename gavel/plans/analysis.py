@@ -59,13 +59,13 @@ def duplicate_bid_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_bid_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count rule breaks per rule; offending rows go to a quarantine table, the rest pass on."""
+    """Count rule breaks per rule; offending rows go to a quarantine table (with their
+    rule and number of offending copies), the other rows pass on unchanged."""
     out = output_dir(spark, "validate_bid_history", out_dir)
     flagged = write_table(C.flag_bid_rules(stored_bids(spark, data_dir), stored_auctions(spark, data_dir)),
                           f"{out}/_flagged")
-    bad = flagged.filter(F.size("rules") > 0).select("*", F.explode("rules").alias("rule")).drop("rules")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    flagged.filter(F.size("rules") == 0).drop("rules").write.mode("overwrite").parquet(f"{out}/bid_history")
+    C.quarantined_bids(flagged).write.mode("overwrite").parquet(f"{out}/quarantine")
+    C.passed_bids(flagged).write.mode("overwrite").parquet(f"{out}/bid_history")
     return C.validate_bid_history(flagged)
 
 

@@ -289,3 +289,20 @@ def test_scanner_step_on_links_in_flight(spark):
     assert sorted(r[0] for r in after.collect()) == ["B", "b"]
     again = L.new_links(links_df("a"), after)
     assert [r[0] for r in again.collect()] == ["a"]
+
+
+def test_quarantine_and_pass_on(spark):
+    def b(auction, number, who, price, secs):
+        return (auction, number, who, Decimal(price), "Single Bid", None, T0 + dt.timedelta(seconds=secs), False)
+    rows = [b(1, 0, "a", "0.01", 0)] * 3 + [b(1, 5, "a", "0.01", 9), b(1, 1, "b", "0.02", 1),
+                                            b(1, 2, "c", "0.09", 2), b(2, 0, "d", "0.01", 0)]
+    bids = spark.createDataFrame(rows, schemas.BID_HISTORY)
+    auctions = spark.createDataFrame([(1, "C", "n", "l", "w", Decimal("0.05"), Decimal("5"), None, False)],
+                                     schemas.AUCTION)
+    flagged = C.flag_bid_rules(bids, auctions)
+    counts = {r.rule: (r.offending_rows, r.offending_auctions) for r in C.validate_bid_history(flagged).collect()}
+    assert counts == {"repeated_price": (3, 1), "orphan_bid": (1, 1), "price_above_win": (1, 1)}
+    quarantine = sorted((r.auction_id, r.bid_number, r.rule, r.copies) for r in C.quarantined_bids(flagged).collect())
+    assert quarantine == [(1, 0, "repeated_price", 2), (1, 2, "price_above_win", 1), (1, 5, "repeated_price", 1),
+                          (2, 0, "orphan_bid", 1)]
+    assert sorted((r.auction_id, r.bid_number) for r in C.passed_bids(flagged).collect()) == [(1, 0), (1, 1)]
