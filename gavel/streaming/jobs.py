@@ -60,7 +60,7 @@ def stream_clean_bids(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      trigger: dict | None = None, file_glob: str | None = None,
-                      max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                     max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Admissions of the link log maintained per link as events arrive in any order."""
     root = output_dir(spark, "stream_new_links", out_dir)
     merge = BucketedMerge(root, ["auction_link"], combine=L.unique_events, derive=L.admissions, buckets=buckets)
@@ -72,7 +72,7 @@ def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def stream_watchlist_links(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            trigger: dict | None = None, file_glob: str | None = None,
-                      max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                           max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Watchable links discovered continuously from listing pages arriving as a stream.
 
     Pages are cut into passing cards on arrival (the page text is dropped
@@ -92,11 +92,16 @@ def stream_watchlist_links(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def stream_capture_bids(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         trigger: dict | None = None, file_glob: str | None = None,
-                      max_files: int | None = None) -> DataFrame:
-    """Bids captured incrementally from auction pages, appended to a bid table."""
+                        max_files: int | None = None, idle_timeout_ms: int | None = None) -> DataFrame:
+    """Bids captured incrementally from auction pages, appended to a bid table.
+
+    ``idle_timeout_ms`` (processing time, off by default) frees the state of
+    watches that receive nothing for that long; see ``gavel.streaming.capture``.
+    """
     ship_package(spark)
     root = output_dir(spark, "stream_capture_bids", out_dir)
-    bids = SC.stream_bids(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
+    bids = SC.stream_bids(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files),
+                          idle_timeout_ms)
     _run(bids, root, sink_path=f"{root}/captured_bids", trigger=trigger)
     return spark.read.parquet(f"{root}/captured_bids")
 
@@ -130,12 +135,14 @@ class _FinishedAuctionSink:
 
 def stream_finished_auctions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              trigger: dict | None = None, file_glob: str | None = None,
-                      max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                             max_files: int | None = None, buckets: int = DEFAULT_BUCKETS,
+                             idle_timeout_ms: int | None = None) -> DataFrame:
     """Each auction emitted once when a watch of it reaches its closed page, with its
     bids; stored to the auction table and the lake as it closes."""
     ship_package(spark)
     root = output_dir(spark, "stream_finished_auctions", out_dir)
-    records = SC.stream_records(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
+    records = SC.stream_records(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files),
+                                idle_timeout_ms)
     sink = _FinishedAuctionSink(root, buckets)
     _run(records, root, sink, trigger=trigger)
     if not path_exists(spark, sink.table.result_path):
