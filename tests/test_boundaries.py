@@ -306,3 +306,14 @@ def test_quarantine_and_pass_on(spark):
     assert quarantine == [(1, 0, "repeated_price", 2), (1, 2, "price_above_win", 1), (1, 5, "repeated_price", 1),
                           (2, 0, "orphan_bid", 1)]
     assert sorted((r.auction_id, r.bid_number) for r in C.passed_bids(flagged).collect()) == [(1, 0), (1, 1)]
+
+
+def test_clean_bids_job_replaces_table_and_is_stable(spark, sf001, scratch):
+    from gavel.plans import analysis
+
+    first = analysis.clean_bids_job(spark, sf001, out_dir=scratch)
+    rows = sorted(tuple(r) for r in first.collect())
+    rerun = sorted(tuple(r) for r in C.clean_bids(spark.read.parquet(f"{scratch}/bid_history")).collect())
+    assert rows == rerun
+    again = analysis.clean_bids_job(spark, sf001, out_dir=scratch)
+    assert sorted(tuple(r) for r in again.collect()) == rows
