@@ -1,9 +1,10 @@
 """Streaming jobs: each reads its tables as streams and maintains output tables.
 
 Every job takes ``(spark, data_dir)``, runs with a checkpoint under its output
-folder and returns the maintained table.  ``trigger`` defaults to processing
-everything available and stopping; pass ``{"processingTime": "1 minute"}``
-(and ``wait=False``) to keep a job running.
+folder and returns the maintained table.  By default a call processes every
+file that has arrived and stops; calling it again with the same ``out_dir``
+resumes from the checkpoint.  ``trigger`` takes other Structured Streaming
+triggers that end (for example ``{"once": True}``).
 """
 
 from __future__ import annotations
