@@ -339,3 +339,13 @@ def test_balanced_ranks_match_a_plain_window(spark):
     ranked = rank_within(df, ["k"], "s", "r", 2.0, tiebreak=[F.col("t")])
     assert sorted(tuple(r) for r in ranked.select("k", "s", "t", "r").collect()) == \
         sorted(tuple(r) for r in plain.select("k", "s", "t", "r").collect())
+
+
+def test_write_date_dimension(spark, scratch):
+    from gavel.plans.dates import write_date_dimension
+
+    table = write_date_dimension(spark, out_dir=scratch, start="2024-12-28", days=5)
+    rows = {r.date_dim_id: (r.day_name, r.year_actual, r.weekend_indr) for r in table.collect()}
+    assert rows == {20241228: ("Saturday ", 2024, True), 20241229: ("Sunday   ", 2024, True),
+                    20241230: ("Monday   ", 2025, False), 20241231: ("Tuesday  ", 2025, False),
+                    20250101: ("Wednesday", 2025, False)}
