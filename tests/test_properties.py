@@ -63,3 +63,37 @@ def test_clean_bids_properties(spark, bids):
     assert sorted(cleaned, key=repr) == brute_clean(rows)
     again = [tuple(r) for r in C.clean_bids(spark.createDataFrame(cleaned, BID_HISTORY)).collect()]
     assert sorted(again, key=repr) == sorted(cleaned, key=repr)
+
+
+# Made-up link logs: few links and kinds, so re-admissions and repeats are common.
+event = st.tuples(st.sampled_from(["l1", "l2", "L1"]), st.sampled_from(["seen", "seen", "started", "completed"]))
+
+
+def replay_links(events):
+    in_flight, admitted, last_admit, started_after = set(), [], {}, {}
+    for eid, link, kind in events:
+        if kind == "seen" and link not in in_flight:
+            in_flight.add(link)
+            admitted.append(eid)
+            last_admit[link] = eid
+            started_after[link] = False
+        elif kind == "completed":
+            in_flight.discard(link)
+        elif kind == "started" and link in last_admit:
+            started_after[link] = True
+    return admitted, {link: (last_admit[link], started_after[link]) for link in in_flight}
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(event, min_size=1, max_size=30), st.integers(0, 5))
+def test_link_admissions_match_the_state_machine(spark, events, repeats):
+    from gavel.operators import links as L
+    from gavel.schemas import LINK_EVENTS
+
+    numbered = [(i + 1, link, kind) for i, (link, kind) in enumerate(events)]
+    rows = [(eid, eid // 3, T0, link, kind) for eid, link, kind in numbered]
+    df = spark.createDataFrame(rows + rows[:repeats], LINK_EVENTS)  # repeated event ids included
+    admitted, in_flight = replay_links(numbered)
+    assert sorted(r.event_id for r in L.admissions(df).collect()) == admitted
+    got = {r.auction_link: (r.admitted_event_id, r.started) for r in L.in_flight_links(df).collect()}
+    assert got == in_flight
