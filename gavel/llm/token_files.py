@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,39 +25,59 @@ from gavel.session import ship_package
 
 END = 2  # id that ends each document
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
-# Encoded pieces of text that a task remembers; more are encoded again when they return.
+# Encoded pieces of text that a worker remembers, twice; rarer ones are encoded again when they return.
 REMEMBERED = 400_000
 
-#: White space that a space stands in the middle of: only there may a token reach over a space.
-_WIDE_SPACE = re.compile(r"\s \s|\s \Z|\A \s")
+#: Texts with these are encoded whole: a token may reach over a space inside wider white space, or be a special one.
+_WIDE = ("  ", " \n", "\n ", "<|")
+_ODD_SPACE = re.compile(r"[\x00\t\r\x0b\x0c\x1c-\x1f\x85]")
+#: Runs of Latin letters, digits and signs, which the tokenizer's split rule always parts.
+_RUNS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
 
 
-class Encoder:
-    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of repeated pieces.
+class Encoder(dict):
+    """Encodes texts with a byte-level BPE tokenizer, remembering the ids of pieces that return.
 
-    Its split rule lets a token start with a space but never reach over one,
-    so the ids of a text are those of its pieces cut before every space.  Texts
-    with wider white space are encoded whole.
+    The tokenizer first splits a text by a fixed rule, under which a token may
+    start with a space but never reaches over one.  The ids of a text are
+    therefore those of its pieces cut before every space, and of their runs of
+    letters, digits and signs.  The dictionary maps such runs to their ids.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.pieces: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, run: str) -> bytes:
+        ids = self.older.get(run) or self.whole(run)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[run] = ids
+        return ids
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def piece(self, piece: str) -> bytes:
+        runs = _RUNS.findall(piece)
+        return b"".join([self[r] for r in runs]) if sum(map(len, runs)) == len(piece) else self[piece]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        whole = [bool(_WIDE_SPACE.search(t)) for t in texts]
-        cut = [[t] if w else t.replace(" ", "\0 ").split("\0") if "\0" not in t else [t] for t, w in zip(texts, whole)]
-        if len(self.pieces) > REMEMBERED:
-            self.pieces = {}
-        new = list({p for parts in cut for p in parts if p not in self.pieces})
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        extra = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(new, found)}
-        self.pieces.update(extra)
-        known = self.pieces
-        return [b"".join([known[p] for p in parts]) for parts in cut]
+        odd = [any(w in t for w in _WIDE) or t[-1:] == " " or _ODD_SPACE.search(t) for t in texts]
+        cut = [None if whole else t.replace(" ", "\0 ").split("\0") for t, whole in zip(texts, odd)]
+        known = {p: self.piece(p) for p in {p for parts in cut if parts for p in parts}}
+        return [self.whole(t) if parts is None else b"".join([known[p] for p in parts]) for t, parts in zip(texts, cut)]
+
+
+@lru_cache(maxsize=1)
+def encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a worker process."""
+    return Encoder(tokenizer_json)
 
 
 def encode_sorted(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataFrame:
@@ -65,10 +87,10 @@ def encode_sorted(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataF
         model = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total, part = Encoder(model.value), 0, TaskContext.get().partitionId()
+        total, part = 0, TaskContext.get().partitionId()
         stop = np.array([end], "<u4").tobytes()
         for batch in slices(batches):
-            found = [x + stop for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
+            found = [x + stop for x in encoder(model.value).encode([t or "" for t in batch.column("text").to_pylist()])]
             counts = np.array([len(x) // 4 for x in found], np.int64)
             ends = np.concatenate([[0], np.cumsum(counts)])
             ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(found), "<i4")))
