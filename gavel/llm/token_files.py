@@ -45,14 +45,22 @@ class Encoder(dict):
     """
 
     def __init__(self, tokenizer_json: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(1, 0x250)}
         self.older: dict[str, bytes] = {}
+        self.last: dict[str, bytes] = {}
 
     def __missing__(self, run: str) -> bytes:
-        ids = self.older.get(run) or self.whole(run)
+        ids = self.older.get(run)
+        if ids is None and _RUNS.fullmatch(run):  # needs no splitting, only the model's merges
+            ids = array("I", [t.id for t in self.model.tokenize(run.translate(self.letters))]).tobytes()
+        elif ids is None:
+            ids = self.whole(run)
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
@@ -70,7 +78,9 @@ class Encoder(dict):
         """The ids of each text as little-endian 32-bit integers."""
         odd = [any(w in t for w in _WIDE) or t[-1:] == " " or _ODD_SPACE.search(t) for t in texts]
         cut = [None if whole else t.replace(" ", "\0 ").split("\0") for t, whole in zip(texts, odd)]
-        known = {p: self.piece(p) for p in {p for parts in cut if parts for p in parts}}
+        last = self.last
+        known = {p: last[p] if p in last else self.piece(p) for p in {p for parts in cut if parts for p in parts}}
+        self.last = known
         return [self.whole(t) if parts is None else b"".join([known[p] for p in parts]) for t, parts in zip(texts, cut)]
 
 
@@ -121,12 +131,13 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     ``start`` counts the ids of all documents before it.
     """
     files = spark.read.schema(SCHEMA).orc(path)
+    # One small row for each file, so its size is bounded by the listing that the driver holds anyway.
     parts = files.groupBy("part").agg(F.max(F.col("part_start") + F.col("n_tokens")).alias("size"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row for each file
     parts = parts.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
     if doc_ids is not None:
         files = files.where(F.col("doc_id").isin(doc_ids))
-    return files.join(parts, "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return files.join(F.broadcast(parts), "part").select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def checksums(tokens: DataFrame) -> DataFrame:
