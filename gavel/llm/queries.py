@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.llm import decontaminate, simhash, token_files
+from gavel.llm import decontaminate, mixture, quality, sharding, simhash, token_files
 from gavel.session import new_run_dir
 
 
@@ -30,3 +30,26 @@ def token_file_checksums(spark: SparkSession, data_dir: str, tokenizer_dir: str
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_token_files(table(spark, data_dir, "documents"), path, tokenizer)
     return token_files.checksums(token_files.read_token_files(spark, path))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The doc_ids that people have labelled as good and harmless."""
+    return table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts, score and verdict of the quality rules for each document."""
+    return quality.judged(table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+
+
+def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents in shards of bounded size, and read the shards back."""
+    path = f"{new_run_dir(spark, 'corpus_shards')}/shards"
+    docs = table(spark, data_dir, "documents")
+    sharding.write_shards(docs, path)
+    return spark.read.schema(docs.schema.add("shard_bytes", "long").add("shard", "string")).parquet(path)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sources mixed so that small ones are seen more often, in random order."""
+    return mixture.mixed(table(spark, data_dir, "documents"))
