@@ -25,7 +25,6 @@ MIN_WORDS = 10
 WINDOW = 5  # words of a repeated passage
 MAX_REPEATED = 20  # percent of the words that may lie in repeated passages
 
-SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 #: Runs of letters and digits, and runs of signs.
 TOKENS = r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}\s]+"
@@ -83,13 +82,23 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most
         F.sequence(F.lit(0), F.lit(buckets - 1)), lambda b: F.coalesce(F.element_at(m, b), F.lit(0.0)))).alias("ratios"))
 
 
+def mean_ratio(text: Column, ratios: Column, buckets: int) -> Column:
+    """The mean log ratio over the text's n-grams, 0 without any."""
+    return let(ngram_buckets(text, buckets), lambda own: F.aggregate(
+        own, F.lit(0.0), lambda total, b: total + F.get(ratios, b)) / F.greatest(F.size(own), F.lit(1)))
+
+
+def words_of(text: Column) -> Column:
+    """Words between white space."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def measured(docs: DataFrame) -> DataFrame:
     """``docs`` with a struct ``measures`` of the counts that the fixed rules use."""
     text = F.coalesce("text", F.lit(""))
-    words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     return docs.withColumn("measures", F.struct(
-        let(words, lambda w: F.struct(
+        let(words_of(text), lambda w: F.struct(
             F.size(w).cast("long").alias("n_words"),
             F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
             repeated_words(w).alias("n_repeat_words"))).alias("words"),
@@ -100,9 +109,7 @@ def measured(docs: DataFrame) -> DataFrame:
 def scored(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """``docs`` with the columns ``measures`` and ``quality``, the mean log ratio of the text's n-grams."""
     ratios = materialize(log_ratios(docs, trusted, buckets)).scalar()  # read once, then a constant of the plan
-    own = ngram_buckets(F.coalesce("text", F.lit("")), buckets)
-    quality = let(own, lambda o: F.aggregate(
-        o, F.lit(0.0), lambda total, b: total + F.get(F.col("ratios"), b)) / F.greatest(F.size(o), F.lit(1)))
+    quality = mean_ratio(F.coalesce("text", F.lit("")), F.col("ratios"), buckets)
     return measured(docs).withColumn("ratios", ratios).withColumn("quality", quality).drop("ratios")
 
 
@@ -131,5 +138,9 @@ def judged(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, bu
 def good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, buckets: int = BUCKETS) -> DataFrame:
     """The documents that ``judged`` keeps, with their columns unchanged."""
     whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    return (scored(whole, trusted, buckets).where(~fails_rules() & (F.col("quality") >= threshold))
-            .select("row.*"))
+    ratios = materialize(log_ratios(docs, trusted, buckets)).scalar()
+    text = F.coalesce("text", F.lit(""))
+    # One expression, so that a filter pushed below the projection computes each part once.
+    good = let(words_of(text), lambda w: (F.size(w) >= MIN_WORDS) & (
+        100 * repeated_words(w) <= MAX_REPEATED * F.size(w))) & (mean_ratio(text, F.col("ratios"), buckets) >= threshold)
+    return whole.withColumn("ratios", ratios).where(good).select("row.*")

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.llm import decontaminate, mixture, quality, sharding, simhash, token_files
+from gavel.llm import decontaminate, licenses, mixture, quality, sharding, simhash, token_files
 from gavel.session import new_run_dir
 
 
@@ -53,3 +53,8 @@ def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sources mixed so that small ones are seen more often, in random order."""
     return mixture.mixed(table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in each document."""
+    return licenses.license_notices(table(spark, data_dir, "documents"))
