@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.llm import decontaminate, licenses, mixture, quality, sharding, simhash, token_files
+from gavel.llm import decontaminate, language_model, licenses, main_text, mixture, quality, sharding, simhash, token_files
 from gavel.session import new_run_dir
 
 
@@ -58,3 +58,13 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in each document."""
     return licenses.license_notices(table(spark, data_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log-probability of each document under a model learned from the others."""
+    return language_model.scored(table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return main_text.extracted(table(spark, data_dir, "pages"))
