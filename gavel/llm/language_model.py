@@ -30,6 +30,7 @@ CLASSES = 128
 FREQUENT = 65_536  # words whose counts every task gets; all others are joined
 ROWS = 4_096  # hashed features, each with a weight for every class
 STEPS = 16  # gradient updates
+PARTS = 8  # tasks that share the histories; each returns one sum of gradients
 PRIOR = 5.0  # pull of each weight towards 0, in tokens
 DISCOUNT = 0.5  # taken from each seen word's count for the unseen words of its class
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
@@ -121,7 +122,7 @@ def log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 def train(cells: DataFrame) -> np.ndarray:
     """Weights (ROWS x CLASSES) fitted by gradient updates that tasks sum over their share of the histories."""
     grouped = materialize(cells.groupBy(F.expr(f"cell div {CLASSES}").cast("int").alias("pair")).agg(
-        F.collect_list(F.pmod("cell", F.lit(CLASSES))).alias("classes"), F.collect_list("n").alias("counts")))
+        F.collect_list(F.pmod("cell", F.lit(CLASSES))).alias("classes"), F.collect_list("n").alias("counts")).coalesce(PARTS))
     weights = np.zeros((ROWS, CLASSES), np.float32)
 
     def gradient(current):

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gavel.session import ship_package
 
 LABELLED = 5_000  # pages that the model is learned from, at most
-CLIP = {"tag": 2.0, "size": 2.0, "links": 2.0, "name": 3.0, "place": 8.0}  # most that one feature says, as log-odds
+CLIP = {"tag": 1.0, "size": 1.0, "links": 2.0, "name": 3.0, "place": 8.0}  # most that one feature says, as log-odds
 
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("head script style template noscript svg math iframe object select textarea canvas audio video".split())
@@ -156,9 +156,9 @@ def learn(counts: dict[tuple[str, int], int]) -> Model:
         most = CLIP[name.split(" ")[0]]
         odds[name] = max(-most, min(most, ratio))
     follow = []
-    for parent, prior in ((0, (8, 2)), (1, (1, 9))):
+    for parent, prior in ((0, (0.9, 0.1)), (1, (0.1, 0.9))):  # half the weight, for pages built unlike the labelled ones
         n = [counts.get((f"parent {parent}", s), 0) + prior[s] for s in (0, 1)]
-        follow.append((n[0] / sum(n), n[1] / sum(n)))
+        follow.append(((n[0] / sum(n) + prior[0]) / 2, (n[1] / sum(n) + prior[1]) / 2))
     return Model(odds, (follow[0], follow[1]))
 
 
@@ -204,8 +204,9 @@ def feature_counts(pages: DataFrame, most: int = LABELLED) -> dict[tuple[str, in
                     if i:
                         total[f"parent {state[page.elements[i].parent]}", state[i]] += 1
         yield pd.DataFrame([(f, s, n) for (f, s), n in total.items()], columns=["feature", "state", "n"])
-    chosen = pages.where(F.lower("html").rlike("<(article|main)[ >]")).orderBy(F.xxhash64("page_id"), "page_id").limit(most)
-    rows = chosen.select("html").repartition(8).mapInPandas(count, "feature string, state int, n long")
+    marked = pages.where(F.lower("html").rlike("<(article|main)[ >]"))
+    ids = marked.select("page_id").orderBy(F.xxhash64("page_id"), "page_id").limit(most).distinct()
+    rows = marked.join(F.broadcast(ids), "page_id", "left_semi").select("html").mapInPandas(count, "feature string, state int, n long")
     return {(r[0], r[1]): r[2] for r in rows.groupBy("feature", "state").agg(F.sum("n")).collect()}
 
 
