@@ -8,8 +8,8 @@ the blocks together through small per-block summaries:
 * ``rank_within`` numbers rows 0, 1, 2... by an ordering column.  Blocks are
   ranges of that column; each block's offset is the row count of the lower
   blocks, computed on a per-(key, block) count table.
-* ``rank_balanced`` does the same with blocks of about equal row counts
-  (range partitioning), for orderings whose value ranges bound nothing.
+  Times are ranked as distinct seconds, so that a block of one day holds at
+  most 86,400 rows however busy the day was.
 * ``with_previous`` gives each row the values of the 1..n rows before it in
   rank order.  Blocks are ranges of the dense rank, so every block but the
   last holds exactly ``block`` rows; the last n rows of each block are copied
@@ -44,32 +44,6 @@ def rank_within(df: DataFrame, keys: Sequence[str], order: str, rank_col: str,
             .drop(blk, "__offset", "__inner"))
 
 
-def rank_balanced(df: DataFrame, keys: Sequence[str], order: str, rank_col: str,
-                  tiebreak: Sequence[str] = (), blocks: int | None = None) -> DataFrame:
-    """Like ``rank_within``, with blocks of about equal row counts.
-
-    For ordering columns whose value ranges say nothing about row counts
-    (times: one busy day can hold a large share of all rows).  The rows are
-    range-partitioned by (keys, order, tiebreak), whose boundaries Spark
-    chooses from a sample so that partitions hold similar numbers of rows, and
-    each range partition is one block.  Equal sort values never straddle two
-    partitions, so ranks within a block continue those of the blocks before it.
-    """
-    keys = list(keys)
-    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blk = "__rank_block"
-    sort_cols = [*keys, order, *tiebreak]
-    blocked = df.repartitionByRange(n, *[F.col(c) for c in sort_cols]).withColumn(blk, F.spark_partition_id())
-    counts = blocked.groupBy(*keys, blk).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, blk, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    inner = Window.partitionBy(*keys, blk).orderBy(*[F.col(c) for c in [order, *tiebreak]])
-    ranked = blocked.withColumn("__inner", F.row_number().over(inner) - 1)
-    return (ranked.join(offsets, on=[*keys, blk], how="inner")
-            .withColumn(rank_col, (F.col("__offset") + F.col("__inner")).cast("long"))
-            .drop(blk, "__offset", "__inner"))
-
-
 def with_previous(df: DataFrame, keys: Sequence[str], rank_col: str,
                   columns: Sequence[str], n: int = 2, block: int = 4096) -> DataFrame:
     """Add ``prev<k>_<col>`` for k in 1..n: the value ``k`` ranks earlier, NULL before the first.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -319,26 +320,38 @@ def test_clean_bids_job_replaces_table_and_is_stable(spark, sf001, scratch):
     assert sorted(tuple(r) for r in again.collect()) == rows
 
 
-def test_balanced_ranks_match_a_plain_window(spark):
+def test_ranks_match_a_plain_window(spark):
     from pyspark.sql import Window
 
-    from gavel.operators.ordering import rank_balanced, rank_within, with_previous
+    from gavel.operators.ordering import rank_within, with_previous
 
     # Made-up skewed rows: one hot key holds most rows, all within one second range.
     rows = [("hot", 1000 + i % 7, i) for i in range(3000)] + [(f"k{i}", i, i) for i in range(50)]
     df = spark.createDataFrame(rows, "k string, s long, t long")
-    balanced = rank_balanced(df, ["k"], "s", "r", tiebreak=["t"], blocks=16)
-    plain = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("s", "t")) - 1)
-    assert sorted(tuple(r) for r in balanced.select("k", "s", "t", "r").collect()) == \
-        sorted(tuple(r) for r in plain.select("k", "s", "t", "r").collect())
-    prev = with_previous(balanced, ["k"], "r", ["t"], n=2).filter(F.col("k") == "hot")
-    expected = {r: (r - 1 if r >= 1 else None, r - 2 if r >= 2 else None) for r in range(3000)}
-    order = {row.r: row.t for row in plain.filter(F.col("k") == "hot").collect()}
-    got = {row.r: (row.prev1_t, row.prev2_t) for row in prev.collect()}
-    assert got == {r: tuple(order.get(x) if x is not None else None for x in v) for r, v in expected.items()}
     ranked = rank_within(df, ["k"], "s", "r", 2.0, tiebreak=[F.col("t")])
+    plain = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy("s", "t")) - 1)
     assert sorted(tuple(r) for r in ranked.select("k", "s", "t", "r").collect()) == \
         sorted(tuple(r) for r in plain.select("k", "s", "t", "r").collect())
+    order = {row.r: row.t for row in plain.filter(F.col("k") == "hot").collect()}
+    prev = with_previous(ranked, ["k"], "r", ["t"], n=2).filter(F.col("k") == "hot")
+    assert {row.r: (row.prev1_t, row.prev2_t) for row in prev.collect()} == \
+        {r: (order.get(r - 1), order.get(r - 2)) for r in range(3000)}
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+@pytest.mark.parametrize("name", ["item_auction_cadence", "bidder_sessions", "hour_thresholds", "output_gaps"])
+def test_time_ordered_reports_are_whole_at_size(spark, name, reuse):
+    from gavel.plans import analysis, monitor, sql
+    from tests.conftest import data_root
+    from tests.frames import assert_same_rows, duck
+
+    data_dir = os.path.join(data_root(), "sf0.1")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        job = getattr(analysis, name, None) or getattr(monitor, name)
+        assert_same_rows(job(spark, data_dir), duck(data_dir), sql.statement(name), ordered=False)
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
 
 
 def test_write_date_dimension(spark, scratch):
