@@ -26,7 +26,7 @@ from gavel.session import ship_package
 END = 2  # id that ends each document
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 # Encoded pieces of text that a worker remembers, twice; rarer ones are encoded again when they return.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 #: Texts with these are encoded whole: a token may reach over a space inside wider white space, or be a special one.
 _WIDE = ("  ", " \n", "\n ", "<|")
@@ -71,17 +71,21 @@ class Encoder(dict):
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def piece(self, piece: str) -> bytes:
+        ids = self.get(piece)  # most pieces are a single run
+        if ids is not None:
+            return ids
         runs = _RUNS.findall(piece)
         return b"".join([self[r] for r in runs]) if sum(map(len, runs)) == len(piece) else self[piece]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         odd = [any(w in t for w in _WIDE) or t[-1:] == " " or _ODD_SPACE.search(t) for t in texts]
-        cut = [None if whole else t.replace(" ", "\0 ").split("\0") for t, whole in zip(texts, odd)]
+        cut = [[] if whole else t.split(" ") for t, whole in zip(texts, odd)]
         last = self.last
-        known = {p: last[p] if p in last else self.piece(p) for p in {p for parts in cut if parts for p in parts}}
+        known = {p: last[p] if p in last else self.piece(" " + p) for p in set().union(*(parts[1:] for parts in cut))}
         self.last = known
-        return [self.whole(t) if parts is None else b"".join([known[p] for p in parts]) for t, parts in zip(texts, cut)]
+        return [self.piece(parts[0]) + b"".join(map(known.__getitem__, parts[1:])) if parts else self.whole(t)
+                for t, parts in zip(texts, cut)]
 
 
 @lru_cache(maxsize=1)
