@@ -12,10 +12,6 @@ Repeated rows and polls already processed are ignored.
 At the close a watch's bulky state (prices, buffered polls, bids) is freed;
 a small marker (next poll, closed) stays so that late copies of its pages
 emit nothing.  No watermark is used, since it would drop late pages.
-Optionally (``idle_timeout_ms``, processing time), a watch that receives
-nothing for that long has its buffered polls processed as they are, skipping
-polls that never came, and its state removed; this trades exactness under
-unbounded lateness for bounded state, so it is off by default.
 
 Pages are parsed on the JVM before the state function: it receives each
 poll's phase, countdown, lock flag, visible bids (typed) and, for closed
@@ -133,7 +129,7 @@ def _step(st: dict, poll: dict, emit_bid, emit_record) -> None:
     st["prev_timer"] = poll["timer"]
 
 
-def _state_fn(mode: str, idle_timeout_ms: int | None = None):
+def _state_fn(mode: str):
     """The per-watch state function: ``mode`` 'bids' emits bids, 'auctions' emits records at close."""
     def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         collector_id, auction_link = key
@@ -145,15 +141,13 @@ def _state_fn(mode: str, idle_timeout_ms: int | None = None):
         else:
             st = {"next_seq": 1, "prev_timer": None, "closed": False, "next_bid": 0, "prices": set(),
                   "pending": {}, "bids": []}
-        timed_out = state.hasTimedOut
-        if not timed_out:
-            for pdf in batches:
-                if st["closed"]:
-                    continue
-                for _, row in pdf.iterrows():
-                    seq = int(row["poll_seq"])
-                    if seq >= st["next_seq"] and str(seq) not in st["pending"]:
-                        st["pending"][str(seq)] = _poll_record(row)
+        for pdf in batches:
+            if st["closed"]:
+                continue
+            for _, row in pdf.iterrows():
+                seq = int(row["poll_seq"])
+                if seq >= st["next_seq"] and str(seq) not in st["pending"]:
+                    st["pending"][str(seq)] = _poll_record(row)
         bids_out, records_out = [], []
 
         def emit_bid(b):
@@ -172,19 +166,12 @@ def _state_fn(mode: str, idle_timeout_ms: int | None = None):
 
         while not st["closed"] and str(st["next_seq"]) in st["pending"]:
             _step(st, st["pending"].pop(str(st["next_seq"])), emit_bid, emit_record)
-        if timed_out:
-            # Idle watch: process what is buffered, skipping polls that never came.
-            for seq in sorted(st["pending"], key=int):
-                _step(st, st["pending"][seq], emit_bid, emit_record)
-            state.remove()
-        elif st["closed"]:
+        if st["closed"]:
             # Keep only the marker that makes late copies of this watch's pages do nothing.
             state.update((st["next_seq"], None, True, st["next_bid"], [], "{}", "[]"))
         else:
             state.update((st["next_seq"], st["prev_timer"], st["closed"], st["next_bid"],
                           sorted(st["prices"]), json.dumps(st["pending"]), json.dumps(st["bids"])))
-            if idle_timeout_ms:
-                state.setTimeoutDuration(idle_timeout_ms)
         if mode == "bids" and bids_out:
             out = pd.DataFrame(bids_out)
             out.insert(0, "auction_link", auction_link)
@@ -199,24 +186,20 @@ def _state_fn(mode: str, idle_timeout_ms: int | None = None):
     return fn
 
 
-def _timeout(idle_timeout_ms: int | None) -> str:
-    return GroupStateTimeout.ProcessingTimeTimeout if idle_timeout_ms else GroupStateTimeout.NoTimeout
-
-
-def stream_bids(snapshots: DataFrame, idle_timeout_ms: int | None = None) -> DataFrame:
+def stream_bids(snapshots: DataFrame) -> DataFrame:
     """The captured bid stream (same rows as the batch capture once all pages arrived)."""
     raw = poll_stream(snapshots).groupBy(*K.WATCH).applyInPandasWithState(
-        _state_fn("bids", idle_timeout_ms), BID_OUT, STATE, "append", _timeout(idle_timeout_ms))
+        _state_fn("bids"), BID_OUT, STATE, "append", GroupStateTimeout.NoTimeout)
     parts = link_parts(F.col("auction_link"))
     return raw.select(*K.WATCH, parts["auction_id"].alias("auction_id"), "bid_number", "bidder",
                       F.col("price").cast(MONEY).alias("price"), "bid_method", "seconds_remaining",
                       "retrieval_time", "lock_state")
 
 
-def stream_records(snapshots: DataFrame, idle_timeout_ms: int | None = None) -> DataFrame:
+def stream_records(snapshots: DataFrame) -> DataFrame:
     """Finished watches, each emitted once at its close, with its ordered bids."""
     raw = poll_stream(snapshots).groupBy(*K.WATCH).applyInPandasWithState(
-        _state_fn("auctions", idle_timeout_ms), RECORD_OUT, STATE, "append", _timeout(idle_timeout_ms))
+        _state_fn("auctions"), RECORD_OUT, STATE, "append", GroupStateTimeout.NoTimeout)
     bid_json = T.ArrayType(T.StructType([
         T.StructField("bid_number", T.IntegerType()), T.StructField("bidder", T.StringType()),
         T.StructField("price", T.StringType()), T.StructField("bid_method", T.StringType()),
