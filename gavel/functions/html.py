@@ -1,106 +1,129 @@
-"""Reading archived HTML pages with JVM-side regular expressions.
-
-The pages are machine-made markup; each field the jobs need is one element
-picked by tag, class or id.  Matching them with ``regexp_extract`` keeps the
-whole extraction inside Spark's generated code, with no Python hop, and lets
-the ``html`` column be dropped before any shuffle.
-
-Selector semantics:
-
-* ``class_tokens``: the class attribute holds the given tokens adjacent and in
-  order as whole words (``'tooltip-bottom voucher-on'``).
-* ``class_contains``: the class attribute contains the raw substring
-  (``'auction-item-wrapper normal'`` also matches ``'...normal-x'``).
-* Element text is everything up to the element's first closing tag of the
-  same name, tags removed and character references decoded.  Script bodies
-  and comments are removed from the page first, so markup inside them is
-  never matched.
+"""Reading fields out of archived HTML pages, by element.
+
+Spark has no function that follows nested markup, so ``read_pages`` gives each
+page to a small Python reader, in Arrow batches and where the page is read,
+and keeps only what the reader returns: the page text never reaches a shuffle.
+
+``Page`` finds elements by tag and attribute.  An element ends at its own
+closing tag (nested elements of the same name included), and its text is that
+of all its descendants with character references decoded.
 """
 
 from __future__ import annotations
 
+import html as references
 import re
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from gavel.functions.text import strip_tags
-
-_TAG = r"([A-Za-z][A-Za-z0-9]*)"
-
-
-def _attr_tokens(attr: str, tokens: str) -> str:
-    words = r"\s+".join(re.escape(t) for t in tokens.split())
-    return (rf"""\s{attr}\s*=\s*(?:"[^"]*?(?<=["\s]){words}(?=[\s"])[^"]*"|"""
-            rf"""'[^']*?(?<=['\s]){words}(?=[\s'])[^']*')""")
-
-
-def _attr_contains(attr: str, text: str) -> str:
-    t = re.escape(text)
-    return rf"""\s{attr}\s*=\s*(?:"[^"]*{t}[^"]*"|'[^']*{t}[^']*')"""
-
-
-def class_tokens(tokens: str) -> str:
-    return _attr_tokens("class", tokens)
-
-
-def class_contains(text: str) -> str:
-    return _attr_contains("class", text)
-
-
-def style_contains(text: str) -> str:
-    return _attr_contains("style", text)
-
-
-def id_is(value: str) -> str:
-    v = re.escape(value)
-    return rf"""\sid\s*=\s*(?:"{v}"|'{v}')"""
-
-
-def open_tag(*attr_patterns: str, tag: str | None = None) -> str:
-    """Regex of an opening tag whose attributes match every pattern, in any order."""
-    name = re.escape(tag) if tag else _TAG
-    looks = "".join(rf"(?=[^>]*?{p})" for p in attr_patterns)
-    return rf"<{name}\b{looks}[^>]*>"
-
-
-def element_pattern(*attr_patterns: str, tag: str | None = None) -> str:
-    """Regex whose group ``inner`` is the content of the first matching element."""
-    if tag:
-        name = re.escape(tag)
-        return rf"(?s)<{name}\b" + "".join(rf"(?=[^>]*?{p})" for p in attr_patterns) + \
-            rf"[^>]*>(?<inner>.*?)</{name}\s*>"
-    looks = "".join(rf"(?=[^>]*?{p})" for p in attr_patterns)
-    return rf"(?s)<(?<tag>[A-Za-z][A-Za-z0-9]*)\b{looks}[^>]*>(?<inner>.*?)</\k<tag>\s*>"
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
+
+from gavel.session import ship_package
+
+# Elements that hold nothing and have no closing tag.
+VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+MARKUP = re.compile(TAG.pattern + "|<![^>]*>")
+ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+
+
+class Element:
+    """One element: its name, and where its content starts and ends in the page."""
+
+    __slots__ = ("name", "markup", "start", "end")
+
+    def __init__(self, name: str, markup: str, start: int, end: int):
+        self.name, self.markup, self.start, self.end = name, markup, start, end
+
+    def get(self, attribute: str) -> str | None:
+        """The value of an attribute, None when the element has none of that name."""
+        for name, *values in ATTRIBUTE.findall(self.markup):
+            if name.lower() == attribute:
+                return references.unescape("".join(values))
+        return None
+
+    def holds(self, attribute: str, text: str) -> bool:
+        """Whether the attribute's value contains ``text``."""
+        return text in (self.get(attribute) or "")
+
+    def has_classes(self, words: str) -> bool:
+        """Whether the class attribute holds the given words, adjacent and in order."""
+        return f" {words} " in f" {' '.join((self.get('class') or '').split())} "
+
+
+class Page:
+    """The elements of a page, in page order."""
+
+    def __init__(self, html: str):
+        self.html = html
+        self.elements: list[Element] = []
+        unclosed: list[Element] = []
+        for tag in TAG.finditer(html):
+            closing, name, markup = tag.groups()
+            name = name.lower()
+            if not closing:
+                element = Element(name, markup, tag.end(), tag.end() if name in VOID else len(html))
+                self.elements.append(element)
+                if name not in VOID:
+                    unclosed.append(element)
+            elif any(e.name == name for e in unclosed):
+                # Elements left open inside the closed one end with it.
+                while True:
+                    element = unclosed.pop()
+                    element.end = tag.start()
+                    if element.name == name:
+                        break
+
+    def find(self, name: str | None = None, classes: str | None = None, within: Element | None = None,
+             **contained: str) -> list[Element]:
+        """Elements by tag name, class words, enclosing element and text contained in attributes
+        (``class_`` stands for the class attribute)."""
+        found = self.elements
+        if within is not None:
+            found = [e for e in found if within.start < e.start <= within.end]
+        if name is not None:
+            found = [e for e in found if e.name == name]
+        if classes is not None:
+            found = [e for e in found if e.markup and e.has_classes(classes)]
+        for attribute, text in contained.items():
+            found = [e for e in found if e.markup and e.holds(attribute.rstrip("_"), text)]
+        return found
+
+    def text(self, element: Element) -> str:
+        """Text of the element and all its descendants."""
+        return references.unescape(MARKUP.sub("", self.html[element.start:element.end]))
+
+    def first_text(self, elements: list[Element]) -> str | None:
+        return self.text(elements[0]) if elements else None
 
 
 def without_scripts(html: Column) -> Column:
-    """The page with script bodies and comments removed."""
-    return F.regexp_replace(html, r"(?is)<script\b[^>]*>.*?</script\s*>|<!--.*?-->", "")
-
-
-def has_element(html: Column, *attr_patterns: str, tag: str | None = None) -> Column:
-    return F.coalesce(html.rlike(open_tag(*attr_patterns, tag=tag)), F.lit(False))
+    """The page with scripts, style sheets and comments removed."""
+    return F.regexp_replace(html, r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>|<!--.*?-->", "")
 
 
-def element_inner(html: Column, *attr_patterns: str, tag: str | None = None) -> Column:
-    """Raw inner markup of the first matching element; NULL when there is none."""
-    pattern = element_pattern(*attr_patterns, tag=tag)
-    group = 1 if tag else 2
-    return F.get(F.regexp_extract_all(html, F.lit(pattern), F.lit(group)), 0)
-
+def has_closing_html(html: Column) -> Column:
+    """Whether the page has a closing ``</html>`` tag (any case)."""
+    return F.coalesce(html.rlike(r"(?i)</html\s*>"), F.lit(False))
 
-def element_text(html: Column, *attr_patterns: str, tag: str | None = None) -> Column:
-    """Text content of the first matching element; NULL when there is none."""
-    return strip_tags(element_inner(html, *attr_patterns, tag=tag))
 
+def read_pages(pages: DataFrame, read: Callable[[Page], object], column: str, type_: T.DataType) -> DataFrame:
+    """Replace the ``html`` column by what ``read`` finds in each page.
 
-def all_inner(fragment: Column, tag: str) -> Column:
-    """Inner markup of every ``tag`` element in the fragment, in page order."""
-    name = re.escape(tag)
-    return F.regexp_extract_all(fragment, F.lit(rf"(?s)<{name}\b[^>]*>(.*?)</{name}\s*>"), F.lit(1))
+    ``read`` returns a value of the Spark type ``type_`` (a dict for a
+    struct).  A NULL page is read as an empty one.
+    """
+    ship_package(pages.sparkSession)
+    kept = [f for f in pages.schema.fields if f.name != "html"]
+    names = [f.name for f in kept]
+    arrow_type = to_arrow_type(type_)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([read(Page(text or "")) for text in batch.column("html").to_pylist()], arrow_type)
+            yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [found], [*names, column])
 
-def has_closing_html(html: Column) -> Column:
-    """Whether the page has a closing ``</html>`` tag (any case)."""
-    return F.coalesce(html.rlike(r"(?i)</html\s*>"), F.lit(False))
+    return pages.mapInArrow(run, T.StructType([*kept, T.StructField(column, type_)]))

@@ -9,15 +9,6 @@ from pyspark.sql import functions as F
 # ASCII information separators 0x1C-0x1F.
 _EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
 
-# HTML character references decoded in page text, as (reference, character).
-# '&amp;' comes last so that an escaped reference such as '&amp;lt;' stays '&lt;'.
-HTML_ENTITIES = [
-    ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"),
-    ("&#39;", "'"), ("&#x27;", "'"), ("&#34;", '"'), ("&#60;", "<"),
-    ("&#62;", ">"), ("&nbsp;", " "), ("&#160;", " "),
-    ("&#38;", "&"), ("&amp;", "&"),
-]
-
 
 def py_strip(col: Column) -> Column:
     """Remove leading and trailing white space the way Python's ``str.strip`` does.
@@ -27,20 +18,6 @@ def py_strip(col: Column) -> Column:
     return F.regexp_replace(col, _EDGE_SPACE, "")
 
 
-def decode_entities(col: Column) -> Column:
-    """Decode the HTML character references that appear in page text."""
-    out = col
-    for ref, char in HTML_ENTITIES:
-        out = F.replace(out, F.lit(ref), F.lit(char))
-    return out
-
-
-def strip_tags(col: Column) -> Column:
-    """Text content of an HTML fragment: comments and tags removed, entities decoded."""
-    no_comments = F.regexp_replace(col, r"(?s)<!--.*?-->", "")
-    return decode_entities(F.regexp_replace(no_comments, r"(?s)<[^>]*>", ""))
-
-
 def has_digit(col: Column) -> Column:
     """True when the text holds a decimal digit (NULL text gives False)."""
     return F.coalesce(col.rlike(r"[0-9]"), F.lit(False))

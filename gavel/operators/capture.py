@@ -4,10 +4,10 @@ A *watch* is one collector polling one auction link: key
 ``(collector_id, auction_link)``; a *poll* adds ``poll_seq``.  The job works
 in three steps:
 
-1. ``page_facts``: a narrow projection reads every field the later steps need
-   out of the page (phase, countdown, lock flag, the first 8 bid rows, the
-   result of a closed page).  The ``html`` column is dropped here, before any
-   shuffle, and repeated rows (same poll key) are then removed.
+1. ``page_facts``: one pass reads every field the later steps need out of the
+   page (phase, countdown, lock flag, the first 8 bid rows, the result of a
+   closed page).  The ``html`` column is dropped here, before any shuffle, and
+   repeated rows (same poll key) are then removed.
 2. Per watch: polls up to the first closed page, the previous live poll's
    countdown, and the first sighting of each price.
 3. Numbering in capture order (poll ascending, then row position descending,
@@ -25,10 +25,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gavel.functions import html as H
 from gavel.functions.parse import clock_seconds, link_parts, money
-from gavel.functions.text import has_digit, strip_tags
+from gavel.functions.text import has_digit
 from gavel.operators.ordering import rank_within, with_previous
 
 WATCH = ["collector_id", "auction_link"]
@@ -37,21 +38,43 @@ MAX_ROWS = 8
 # Polls handled per block when ordering the polls of one watch.
 POLL_BLOCK = 4096
 
-# Page elements read by page_facts, as attribute patterns (see gavel.functions.html).
-RESULT_PRICE = H.class_tokens("won_price")
-RESULT_WINNER = H.class_tokens("won_username")
-BREAKDOWN = H.class_tokens("price-breakdown")
-BREAKDOWN_VALUE = H.class_tokens("float-right")
-VOUCHER = H.class_tokens("tooltip-bottom voucher-on")
-AUTO_BID = H.class_tokens("tooltip-bottom bidomatic-on")
-TIMER = H.class_contains("time large-timer")
-LOCK = H.class_contains("tooltip-bottom locked big")
-LOCK_SHOWN = H.style_contains("display: block;")
-BID_TABLE = H.id_is("bid-history")
-
 PHASES = ("live", "closing", "closed", "bad", "cancelled")
 CANCELLED = "Auction Cancelled"
 
+# What is read from a page, as the page shows it.
+PAGE_FIELDS = (
+    T.StructType()
+    .add("has_result", "boolean").add("result_price", "string").add("winner", "string")
+    .add("retail_value", "string").add("voucher", "string").add("auto_bid", "boolean")
+    .add("has_timer", "boolean").add("timer", "string").add("locked", "boolean")
+    .add("has_table", "boolean").add("rows", T.ArrayType(T.ArrayType(T.StringType())))
+    .add("cancelled", "boolean"))
+
+
+def read_page(page: H.Page) -> dict:
+    """The fields of one auction page (``PAGE_FIELDS``)."""
+    result = page.find(classes="won_price")
+    timer = page.find("p", class_="time large-timer")
+    table = [t for t in page.find("table", id="bid-history") if t.get("id") == "bid-history"]
+    found = {"has_result": bool(result), "has_timer": bool(timer), "has_table": bool(table)}
+    if result:
+        breakdown = page.find(classes="price-breakdown")
+        return found | {
+            "result_price": page.text(result[0]),
+            "winner": page.first_text(page.find(classes="won_username")),
+            "retail_value": page.first_text(page.find(classes="float-right", within=breakdown[0]))
+            if breakdown else None,
+            "voucher": page.first_text(page.find(classes="tooltip-bottom voucher-on")),
+            "auto_bid": bool(page.find(classes="tooltip-bottom bidomatic-on")),
+        }
+    rows = page.find("tr", within=table[0])[:MAX_ROWS] if table else []
+    return found | {
+        "timer": page.first_text(timer),
+        "locked": bool(page.find("div", class_="tooltip-bottom locked big", style="display: block;")),
+        "rows": [[page.text(cell) for cell in page.find("td", within=row)] for row in rows],
+        "cancelled": any(page.text(title) == CANCELLED for title in page.find("h3")),
+    }
+
 
 def page_facts(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFrame:
     """One row per distinct poll with everything later steps read from its page.
@@ -73,48 +96,33 @@ def parse_pages(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFra
     pages only), ``rows`` (the first 8 bid-table rows as cell-text arrays,
     live pages only) and the result fields of closed pages.
     """
-    pages = snapshots.select(*POLL, "retrieval_time",
-                             H.has_closing_html(F.col("html")).alias("__closed_tag"),
-                             H.without_scripts(F.col("html")).alias("__page"))
-    page = F.col("__page")
-    has_result = H.has_element(page, RESULT_PRICE)
-    bad_reason = (F.when(~F.col("__closed_tag"), F.lit("truncated"))
-                  .when(~has_result & ~(H.has_element(page, TIMER, tag="p") & H.has_element(page, BID_TABLE)),
-                        F.lit("foreign")))
-    facts = pages.select(
-        *POLL, "retrieval_time", "__page",
-        bad_reason.alias("bad_reason"),
-        has_result.alias("__has_result"),
-        H.element_text(page, RESULT_PRICE).alias("__result_price"),
-    )
-    phase = (F.when(F.col("bad_reason").isNotNull(), F.lit("bad"))
-             .when(F.col("__has_result") & has_digit(F.col("__result_price")), F.lit("closed"))
-             .when(F.col("__has_result"), F.lit("closing")))
+    complete = H.has_closing_html(F.col("html"))
+    pages = snapshots.select(*POLL, "retrieval_time", complete.alias("complete"),
+                             F.when(complete, H.without_scripts(F.col("html"))).alias("html"))
+    read = H.read_pages(pages, read_page, "page", PAGE_FIELDS).select(
+        *POLL, "retrieval_time", "complete", "page.*")
+    bad_reason = (F.when(~F.col("complete"), F.lit("truncated"))
+                  .when(~F.col("has_result") & ~(F.col("has_timer") & F.col("has_table")), F.lit("foreign")))
+    phase = (F.when(bad_reason.isNotNull(), F.lit("bad"))
+             .when(F.col("has_result") & has_digit(F.col("result_price")), F.lit("closed"))
+             .when(F.col("has_result"), F.lit("closing")))
     if detect_cancelled:
-        cancelled = F.exists(H.all_inner(F.col("__page"), "h3"), lambda t: strip_tags(t) == F.lit(CANCELLED))
-        phase = phase.when(cancelled, F.lit("cancelled"))
-    phase = phase.otherwise(F.lit("live"))
-    facts = facts.withColumn("phase", phase)
+        phase = phase.when(F.col("cancelled"), F.lit("cancelled"))
+    facts = read.select("*", bad_reason.alias("bad_reason"), phase.otherwise(F.lit("live")).alias("phase"))
     live = F.col("phase") == "live"
     closed = F.col("phase") == "closed"
-    table = H.element_inner(page, BID_TABLE)
-    rows = F.transform(F.slice(H.all_inner(table, "tr"), 1, MAX_ROWS),
-                       lambda tr: F.transform(H.all_inner(tr, "td"), strip_tags))
-    winner = H.element_text(page, RESULT_WINNER)
-    value_text = H.element_text(H.element_inner(page, BREAKDOWN), BREAKDOWN_VALUE)
-    out = facts.select(
+    return facts.select(
         *POLL, "retrieval_time", "bad_reason", "phase",
-        F.when(live, clock_seconds(H.element_text(page, TIMER, tag="p"))).alias("timer_seconds"),
-        F.when(live, H.has_element(page, LOCK, LOCK_SHOWN, tag="div")).alias("lock_state"),
-        F.when(live, rows).alias("rows"),
-        F.when(closed, winner).alias("winner"),
-        F.when(closed, money(F.col("__result_price"))).alias("win_price"),
-        F.when(closed, F.when(winner == F.lit("No Winner"), F.lit(0).cast("decimal(12,2)"))
-               .otherwise(money(value_text))).alias("actual_price"),
-        F.when(closed, H.element_text(page, VOUCHER)).alias("voucher"),
-        F.when(closed, H.has_element(page, AUTO_BID)).alias("bidomatic_on"),
+        F.when(live, clock_seconds(F.col("timer"))).alias("timer_seconds"),
+        F.when(live, F.col("locked")).alias("lock_state"),
+        F.when(live, F.col("rows")).alias("rows"),
+        F.when(closed, F.col("winner")).alias("winner"),
+        F.when(closed, money(F.col("result_price"))).alias("win_price"),
+        F.when(closed, F.when(F.col("winner") == "No Winner", F.lit(0).cast("decimal(12,2)"))
+               .otherwise(money(F.col("retail_value")))).alias("actual_price"),
+        F.when(closed, F.col("voucher")).alias("voucher"),
+        F.when(closed, F.col("auto_bid")).alias("bidomatic_on"),
     )
-    return out
 
 
 def page_states(facts: DataFrame) -> DataFrame:

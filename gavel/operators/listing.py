@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gavel.functions import html as H
 from gavel.functions.parse import clock_seconds, link_parts, money
-from gavel.functions.text import decode_entities
 
-CARD_CLASS = "auction-item-wrapper normal"
-TIMER_CLASS = "time bold"
+CARDS = T.ArrayType(T.StructType().add("href", "string").add("price", "string").add("timer", "string"))
 
 # Watchlist defaults: cheap (0 < price < 0.05) or ending soon (20 s to 10 min).
 MAX_PRICE = "0.05"
@@ -18,11 +17,14 @@ MIN_SECONDS = 20
 MAX_SECONDS = 600
 
 
-def _cards(html):
-    """Markup of each card in page order: from a card's opening tag to the next card or the end."""
-    start = H.open_tag(H.class_contains(CARD_CLASS), tag="div")
-    pattern = rf"(?s){start}(.*?)(?={start}|$)"
-    return F.regexp_extract_all(H.without_scripts(html), F.lit(pattern), F.lit(1))
+def read_cards(page: H.Page) -> list[dict]:
+    """Link, price and countdown of each auction card of a listing page, as shown."""
+    cards = page.find("div", class_="auction-item-wrapper normal")
+    links = [page.find("a", within=card) for card in cards]
+    return [{"href": link[0].get("href") if link else None,
+             "price": page.first_text(page.find("h3", within=card)),
+             "timer": page.first_text(page.find("h2", class_="time bold", within=card))}
+            for card, link in zip(cards, links)]
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:
@@ -30,27 +32,22 @@ def listing_cards(pages: DataFrame) -> DataFrame:
 
     The link is base_url concatenated with the card's first ``a@href``
     (unnormalised); the price is the first h3's text; the countdown the first
-    h2 whose class contains 'time bold'.  The page text is dropped right after
-    the cards are cut out of it.
+    h2 whose class contains 'time bold'.  Each is looked for inside the card
+    only.
     """
     return card_rows(pages).drop("retrieval_time")
 
 
 def card_rows(pages: DataFrame) -> DataFrame:
     """``listing_cards`` plus the scan's retrieval_time."""
-    cards = pages.select("poll_seq", "retrieval_time", "base_url",
-                         F.posexplode(_cards(F.col("html"))).alias("card_pos", "card"))
-    href = F.get(F.regexp_extract_all(
-        F.col("card"), F.lit(r"""(?s)<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'[^']*')"""), F.lit(1)), 0)
-    href_any = F.coalesce(href, F.get(F.regexp_extract_all(
-        F.col("card"), F.lit(r"""(?s)<a\b[^>]*?\shref\s*=\s*'([^']*)'"""), F.lit(1)), 0))
-    price_text = H.element_text(F.col("card"), tag="h3")
-    timer_text = H.element_text(F.col("card"), H.class_contains(TIMER_CLASS), tag="h2")
+    scans = pages.select("poll_seq", "retrieval_time", "base_url", H.without_scripts(F.col("html")).alias("html"))
+    cards = H.read_pages(scans, read_cards, "cards", CARDS).select(
+        "poll_seq", "retrieval_time", "base_url", F.posexplode("cards").alias("card_pos", "card"))
     return cards.select(
         "poll_seq", "retrieval_time", F.col("card_pos").cast("int"),
-        F.concat(F.col("base_url"), decode_entities(href_any)).alias("auction_link"),
-        money(price_text).alias("current_price"),
-        clock_seconds(timer_text).alias("seconds_remaining"),
+        F.concat("base_url", "card.href").alias("auction_link"),
+        money(F.col("card.price")).alias("current_price"),
+        clock_seconds(F.col("card.timer")).alias("seconds_remaining"),
     )
 
 
