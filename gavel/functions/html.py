@@ -4,9 +4,10 @@ Spark has no function that follows nested markup, so ``read_pages`` gives each
 page to a small Python reader, in Arrow batches and where the page is read,
 and keeps only what the reader returns: the page text never reaches a shuffle.
 
-``Page`` finds elements by tag and attribute.  An element ends at its own
-closing tag (nested elements of the same name included), and its text is that
-of all its descendants with character references decoded.
+A ``Selector`` finds elements by tag name and attributes.  An element ends at
+its own closing tag, past nested elements of the same name (at the end of the
+text when it is never closed).  Its text is that of all its descendants, with
+character references decoded.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import html as references
 import re
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,81 +25,79 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from gavel.session import ship_package
 
-# Elements that hold nothing and have no closing tag.
-VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-TAG = re.compile(r"""<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
-MARKUP = re.compile(TAG.pattern + "|<![^>]*>")
-ATTRIBUTE = re.compile(r"""([^\s"'=/>]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
-
-
-class Element:
-    """One element: its name, and where its content starts and ends in the page."""
-
-    __slots__ = ("name", "markup", "start", "end")
-
-    def __init__(self, name: str, markup: str, start: int, end: int):
-        self.name, self.markup, self.start, self.end = name, markup, start, end
-
-    def get(self, attribute: str) -> str | None:
-        """The value of an attribute, None when the element has none of that name."""
-        for name, *values in ATTRIBUTE.findall(self.markup):
-            if name.lower() == attribute:
-                return references.unescape("".join(values))
-        return None
-
-    def holds(self, attribute: str, text: str) -> bool:
-        """Whether the attribute's value contains ``text``."""
-        return text in (self.get(attribute) or "")
-
-    def has_classes(self, words: str) -> bool:
-        """Whether the class attribute holds the given words, adjacent and in order."""
-        return f" {words} " in f" {' '.join((self.get('class') or '').split())} "
-
-
-class Page:
-    """The elements of a page, in page order."""
-
-    def __init__(self, html: str):
-        self.html = html
-        self.elements: list[Element] = []
-        unclosed: list[Element] = []
-        for tag in TAG.finditer(html):
-            closing, name, markup = tag.groups()
-            name = name.lower()
-            if not closing:
-                element = Element(name, markup, tag.end(), tag.end() if name in VOID else len(html))
-                self.elements.append(element)
-                if name not in VOID:
-                    unclosed.append(element)
-            elif any(e.name == name for e in unclosed):
-                # Elements left open inside the closed one end with it.
-                while True:
-                    element = unclosed.pop()
-                    element.end = tag.start()
-                    if element.name == name:
-                        break
-
-    def find(self, name: str | None = None, classes: str | None = None, within: Element | None = None,
-             **contained: str) -> list[Element]:
-        """Elements by tag name, class words, enclosing element and text contained in attributes
-        (``class_`` stands for the class attribute)."""
-        found = self.elements
-        if within is not None:
-            found = [e for e in found if within.start < e.start <= within.end]
-        if name is not None:
-            found = [e for e in found if e.name == name]
-        if classes is not None:
-            found = [e for e in found if e.markup and e.has_classes(classes)]
-        for attribute, text in contained.items():
-            found = [e for e in found if e.markup and e.holds(attribute.rstrip("_"), text)]
-        return found
-
-    def text(self, element: Element) -> str:
-        """Text of the element and all its descendants."""
-        return references.unescape(MARKUP.sub("", self.html[element.start:element.end]))
-
-    def first_text(self, elements: list[Element]) -> str | None:
-        return self.text(elements[0]) if elements else None
+# The rest of a tag after its name: a '>' inside a quoted value doesn't end it.
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+MARKUP = re.compile(rf"<{ATTRIBUTES}>")
+
+
+class Selector:
+    """Elements with the given tag name, words in their class and texts in their attributes.
+
+    ``classes`` are whole words, adjacent and in order; ``contained`` maps an
+    attribute to text that its value contains; ``identifier`` is the whole id.
+    """
+
+    def __init__(self, name: str | None = None, classes: str | None = None,
+                 contained: dict[str, str] | None = None, identifier: str | None = None):
+        conditions = [rf"""\s{attribute}\s*=\s*(?:"[^"]*{re.escape(text)}|'[^']*{re.escape(text)})"""
+                      for attribute, text in (contained or {}).items()]
+        self.needed = list((contained or {}).values())
+        if classes:
+            words = r"\s+".join(map(re.escape, classes.split()))
+            conditions.append(rf"""\sclass\s*=\s*(?:"(?:[^"]*\s)?{words}[\s"]|'(?:[^']*\s)?{words}[\s'])""")
+            self.needed += classes.split()
+        if identifier:
+            conditions.append(rf"""\sid\s*=\s*["']?{re.escape(identifier)}["'\s>]""")
+            self.needed.append(identifier)
+        looks = "".join(rf"(?=[^>]*?{condition})" for condition in conditions)
+        # An element that holds text alone is matched whole, others by their opening tag.
+        self.opening = re.compile(rf"<(?P<name>{name or '[A-Za-z][A-Za-z0-9]*'})\b{looks}(?P<attributes>{ATTRIBUTES})>"
+                                  r"(?:(?P<text>[^<]*+)</(?P=name)\s*>)?", re.I)
+
+    def tags(self, html: str) -> Iterator[re.Match]:
+        """Opening tags of the elements in the text, in page order."""
+        return self.opening.finditer(html) if all(text in html for text in self.needed) else iter(())
+
+    def contents(self, html: str) -> Iterator[str]:
+        """Markup inside each of the elements."""
+        for tag in self.tags(html):
+            text = tag["text"]
+            yield _content(html, tag) if text is None else text
+
+    def first(self, html: str | None) -> str | None:
+        """Markup inside the first of the elements, None when there is none."""
+        return next(self.contents(html or ""), None)
+
+    def within(self, html: str) -> bool:
+        """Whether the text has such an element."""
+        return next(self.tags(html), None) is not None
+
+
+@cache
+def _tags_named(name: str) -> re.Pattern:
+    return re.compile(rf"<(/?){re.escape(name)}\b[^>]*>", re.I)
+
+
+def _content(html: str, opening: re.Match) -> str:
+    depth = 1
+    for tag in _tags_named(opening["name"].lower()).finditer(html, opening.end()):
+        depth += -1 if tag[1] else 1
+        if depth == 0:
+            return html[opening.end():tag.start()]
+    return html[opening.end():]
+
+
+def attribute(tag: re.Match, name: str) -> str | None:
+    """The value of a tag's attribute, None when it has none of that name."""
+    value = re.search(rf"""\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", tag["attributes"], re.I)
+    return references.unescape("".join(filter(None, value.groups()))) if value else None
+
+
+def text_of(markup: str | None) -> str | None:
+    """Text of a piece of markup: tags removed, then character references decoded."""
+    if markup and "<" in markup:
+        markup = MARKUP.sub("", markup)
+    return references.unescape(markup) if markup else markup
 
 
 def without_scripts(html: Column) -> Column:
@@ -110,7 +110,7 @@ def has_closing_html(html: Column) -> Column:
     return F.coalesce(html.rlike(r"(?i)</html\s*>"), F.lit(False))
 
 
-def read_pages(pages: DataFrame, read: Callable[[Page], object], column: str, type_: T.DataType) -> DataFrame:
+def read_pages(pages: DataFrame, read: Callable[[str], object], column: str, type_: T.DataType) -> DataFrame:
     """Replace the ``html`` column by what ``read`` finds in each page.
 
     ``read`` returns a value of the Spark type ``type_`` (a dict for a
@@ -123,7 +123,7 @@ def read_pages(pages: DataFrame, read: Callable[[Page], object], column: str, ty
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([read(Page(text or "")) for text in batch.column("html").to_pylist()], arrow_type)
+            found = pa.array([read(text or "") for text in batch.column("html").to_pylist()], arrow_type)
             yield pa.RecordBatch.from_arrays([batch.column(n) for n in names] + [found], [*names, column])
 
     return pages.mapInArrow(run, T.StructType([*kept, T.StructField(column, type_)]))

@@ -23,6 +23,8 @@ instead (off by default; such a page then gives no bids).
 
 from __future__ import annotations
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,28 +53,40 @@ PAGE_FIELDS = (
     .add("cancelled", "boolean"))
 
 
-def read_page(page: H.Page) -> dict:
+RESULT_PRICE = H.Selector(classes="won_price")
+RESULT_WINNER = H.Selector(classes="won_username")
+BREAKDOWN = H.Selector(classes="price-breakdown")
+BREAKDOWN_VALUE = H.Selector(classes="float-right")
+VOUCHER = H.Selector(classes="tooltip-bottom voucher-on")
+AUTO_BID = H.Selector(classes="tooltip-bottom bidomatic-on")
+TIMER = H.Selector("p", contained={"class": "time large-timer"})
+LOCK = H.Selector("div", contained={"class": "tooltip-bottom locked big", "style": "display: block;"})
+BID_TABLE = H.Selector("table", identifier="bid-history")
+TITLE, ROW, CELL = H.Selector("h3"), H.Selector("tr"), H.Selector("td")
+
+
+def read_page(page: str) -> dict:
     """The fields of one auction page (``PAGE_FIELDS``)."""
-    result = page.find(classes="won_price")
-    timer = page.find("p", class_="time large-timer")
-    table = [t for t in page.find("table", id="bid-history") if t.get("id") == "bid-history"]
-    found = {"has_result": bool(result), "has_timer": bool(timer), "has_table": bool(table)}
-    if result:
-        breakdown = page.find(classes="price-breakdown")
-        return found | {
-            "result_price": page.text(result[0]),
-            "winner": page.first_text(page.find(classes="won_username")),
-            "retail_value": page.first_text(page.find(classes="float-right", within=breakdown[0]))
-            if breakdown else None,
-            "voucher": page.first_text(page.find(classes="tooltip-bottom voucher-on")),
-            "auto_bid": bool(page.find(classes="tooltip-bottom bidomatic-on")),
+    result = RESULT_PRICE.first(page)
+    if result is not None:
+        return {
+            "has_result": True,
+            "result_price": H.text_of(result),
+            "winner": H.text_of(RESULT_WINNER.first(page)),
+            "retail_value": H.text_of(BREAKDOWN_VALUE.first(BREAKDOWN.first(page))),
+            "voucher": H.text_of(VOUCHER.first(page)),
+            "auto_bid": AUTO_BID.within(page),
         }
-    rows = page.find("tr", within=table[0])[:MAX_ROWS] if table else []
-    return found | {
-        "timer": page.first_text(timer),
-        "locked": bool(page.find("div", class_="tooltip-bottom locked big", style="display: block;")),
-        "rows": [[page.text(cell) for cell in page.find("td", within=row)] for row in rows],
-        "cancelled": any(page.text(title) == CANCELLED for title in page.find("h3")),
+    timer, table = TIMER.first(page), BID_TABLE.first(page)
+    return {
+        "has_result": False,
+        "has_timer": timer is not None,
+        "timer": H.text_of(timer),
+        "locked": LOCK.within(page),
+        "has_table": table is not None,
+        "rows": [[H.text_of(cell) for cell in CELL.contents(row)]
+                 for row in islice(ROW.contents(table or ""), MAX_ROWS)],
+        "cancelled": any(H.text_of(title) == CANCELLED for title in TITLE.contents(page)),
     }
 
 

@@ -17,14 +17,17 @@ MIN_SECONDS = 20
 MAX_SECONDS = 600
 
 
-def read_cards(page: H.Page) -> list[dict]:
+CARD = H.Selector("div", contained={"class": "auction-item-wrapper normal"})
+LINK, PRICE = H.Selector("a"), H.Selector("h3")
+TIMER = H.Selector("h2", contained={"class": "time bold"})
+
+
+def read_cards(page: str) -> list[dict]:
     """Link, price and countdown of each auction card of a listing page, as shown."""
-    cards = page.find("div", class_="auction-item-wrapper normal")
-    links = [page.find("a", within=card) for card in cards]
-    return [{"href": link[0].get("href") if link else None,
-             "price": page.first_text(page.find("h3", within=card)),
-             "timer": page.first_text(page.find("h2", class_="time bold", within=card))}
-            for card, link in zip(cards, links)]
+    return [{"href": next((H.attribute(link, "href") for link in LINK.tags(card)), None),
+             "price": H.text_of(PRICE.first(card)),
+             "timer": H.text_of(TIMER.first(card))}
+            for card in CARD.contents(page)]
 
 
 def listing_cards(pages: DataFrame) -> DataFrame:

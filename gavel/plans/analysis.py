@@ -9,8 +9,9 @@ from gavel.operators import bidders as B
 from gavel.operators import cleaning as C
 from gavel.operators import items as I
 from gavel.operators import activity, calendar
-from gavel.plans.common import (materialize, output_dir, stored_auctions, stored_bids, table_exists,
+from gavel.plans.common import (materialize, output_dir, stored_auctions, stored_bids,
                                 unique_auctions, unique_bids, write_table)
+from gavel.sources.maintained import MaintainedTable
 from gavel.sources.tables import read_table
 
 
@@ -39,15 +40,9 @@ def merge_auctions_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     so a rerun leaves the table unchanged.
     """
     out = output_dir(spark, "merge_auctions", out_dir)
-    target = f"{out}/auction"
-    updates = stored_auctions(spark, data_dir)
-    if table_exists(spark, target):
-        merged = C.merge_auctions_into(spark.read.parquet(target), updates)
-    else:
-        merged = C.merge_auctions(updates)
-    # The target cannot be overwritten while it is being read: stage first.
-    staged = write_table(merged, f"{out}/auction_staged")
-    return write_table(staged, target)
+    table = MaintainedTable(f"{out}/auction", ["auction_id"], C.merge_auctions)
+    table.upsert(stored_auctions(spark, data_dir))
+    return table.result(spark)
 
 
 def latest_bids(spark: SparkSession, data_dir: str) -> DataFrame:

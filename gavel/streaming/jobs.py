@@ -1,47 +1,45 @@
 """Streaming jobs: each reads its tables as streams and maintains output tables.
 
 Every job takes ``(spark, data_dir)``, runs with a checkpoint under its output
-folder and returns the maintained table.  By default a call processes every
-file that has arrived and stops; calling it again with the same ``out_dir``
-resumes from the checkpoint.  ``trigger`` takes other Structured Streaming
-triggers that end (for example ``{"once": True}``).
+folder and returns the maintained table.  A call processes every file that has
+arrived, brings the table up to date and stops; calling it again with the same
+``out_dir`` resumes from the checkpoint.  ``trigger`` takes other Structured
+Streaming triggers that end (for example ``{"once": True}``).
+
+Each micro-batch is stored once as it arrives, and the table is refreshed once
+per call, in the buckets that the new rows touch (``sources/maintained.py``).
+Results depend on neither the order of arrival nor the split into batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.functions.parse import link_parts
+from gavel.operators import capture as K
 from gavel.operators import cleaning as C
 from gavel.operators import items as I
 from gavel.operators import links as L
 from gavel.operators import listing as S
 from gavel.operators import monitor as M
-from gavel.plans.common import output_dir
-from gavel.schemas import AUCTION_COLUMNS, AUCTION_RECORD, BID_COLUMNS
-from gavel.session import ship_package
-from gavel.sources import lake
+from gavel.plans.common import output_dir, write_table
+from gavel.plans.lake import publish
+from gavel.schemas import AUCTION_COLUMNS, BID_COLUMNS
+from gavel.sources.maintained import DEFAULT_BUCKETS, MaintainedTable
 from gavel.sources.tables import read_stream
-from gavel.streaming import capture as SC
-from gavel.streaming.merge import BucketedMerge, path_exists, remove_own_folder
 
 DEFAULT_TRIGGER = {"availableNow": True}
-# Hash buckets of the maintained tables.  A micro-batch rewrites the buckets it
-# touches, so its cost is (buckets touched) x (bucket size): size buckets to
-# about 1 GB of input each (for example 100,000 for 100 TB).
-DEFAULT_BUCKETS = 64
 
 
-def _run(stream: DataFrame, root: str, handler=None, sink_path: str | None = None,
-         trigger: dict | None = None, wait: bool = True):
-    writer = stream.writeStream.option("checkpointLocation", f"{root}/_checkpoint").trigger(**(trigger or DEFAULT_TRIGGER))
-    if handler is not None:
-        query = writer.foreachBatch(handler).start()
-    else:
-        query = writer.format("parquet").outputMode("append").start(sink_path)
-    if wait:
-        query.awaitTermination()
-    return query
+def _maintain(stream: DataFrame, table: MaintainedTable, trigger: dict | None, publish_changes=None) -> DataFrame:
+    """Take in what has arrived, refresh the table and return its result."""
+    (stream.writeStream.option("checkpointLocation", f"{table.root}/_checkpoint")
+     .trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(table).start().awaitTermination())
+    table.refresh(stream.sparkSession, stream.schema, publish_changes)
+    return table.result(stream.sparkSession)
 
 
 # ---- stored bids ----------------------------------------------------------------
@@ -52,9 +50,8 @@ def stream_clean_bids(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Upsert stored bids as they arrive into a de-duplicated bid table keyed by
     (auction_id, price), renumbered by price within each auction."""
     root = output_dir(spark, "stream_clean_bids", out_dir)
-    merge = BucketedMerge(root, ["auction_id"], combine=C.first_bid_copies, derive=C.clean_bids, buckets=buckets)
-    _run(read_stream(spark, data_dir, "bid_history", file_glob, max_files), root, merge, trigger=trigger)
-    return merge.result(spark).select(*BID_COLUMNS)
+    table = MaintainedTable(root, ["auction_id"], C.first_bid_copies, C.clean_bids, buckets)
+    return _maintain(read_stream(spark, data_dir, "bid_history", file_glob, max_files), table, trigger)
 
 
 # ---- link log ---------------------------------------------------------------------
@@ -64,9 +61,8 @@ def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Admissions of the link log maintained per link as events arrive in any order."""
     root = output_dir(spark, "stream_new_links", out_dir)
-    merge = BucketedMerge(root, ["auction_link"], combine=L.unique_events, derive=L.admissions, buckets=buckets)
-    _run(read_stream(spark, data_dir, "link_events", file_glob, max_files), root, merge, trigger=trigger)
-    return merge.result(spark).select("event_id", "poll_seq", "auction_link")
+    table = MaintainedTable(root, ["auction_link"], L.unique_events, L.admissions, buckets)
+    return _maintain(read_stream(spark, data_dir, "link_events", file_glob, max_files), table, trigger)
 
 
 # ---- listing pages ------------------------------------------------------------------
@@ -81,67 +77,55 @@ def stream_watchlist_links(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     root = output_dir(spark, "stream_watchlist_links", out_dir)
     cards = S.watchlist(S.card_rows(read_stream(spark, data_dir, "listing_snapshots", file_glob, max_files)))
-    merge = BucketedMerge(root, ["auction_link"],
-                          combine=lambda df: df.dropDuplicates(["poll_seq", "card_pos"]),
-                          derive=S.links_from_cards, buckets=buckets)
-    _run(cards, root, merge, trigger=trigger)
-    return merge.result(spark).select("auction_link", "auction_id", "item_id", "item_name",
-                                      "first_poll_seq", "first_seen_time", "times_listed")
+    table = MaintainedTable(root, ["auction_link"], lambda rows: rows.dropDuplicates(["poll_seq", "card_pos"]),
+                            S.links_from_cards, buckets)
+    return _maintain(cards, table, trigger)
 
 
 # ---- auction pages ------------------------------------------------------------------
 
+def _polls_that_count(facts: DataFrame) -> DataFrame:
+    """Distinct polls, without those after a watch's first closed page: no later page can make them count."""
+    return K.until_close(facts.dropDuplicates(K.POLL)).select(*facts.columns)
+
+
 def stream_capture_bids(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         trigger: dict | None = None, file_glob: str | None = None,
-                        max_files: int | None = None) -> DataFrame:
-    """Bids captured incrementally from auction pages, appended to a bid table."""
-    ship_package(spark)
+                        max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Bids captured while auction pages arrive.
+
+    What was read from each poll is kept, and the bids of a watch follow from
+    the polls that are there: a poll that is late or never comes holds up nothing.
+    """
     root = output_dir(spark, "stream_capture_bids", out_dir)
-    bids = SC.stream_bids(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
-    _run(bids, root, sink_path=f"{root}/captured_bids", trigger=trigger)
-    return spark.read.parquet(f"{root}/captured_bids")
-
-
-class _FinishedAuctionSink:
-    """Merge finished watches into the auction table (one record per auction_id, the
-    watch with the lowest key) and write each newly stored auction to the lake."""
-
-    def __init__(self, root: str, buckets: int):
-        self.root = root
-        self.table = BucketedMerge(root, ["auction_id"], combine=self._best, derive=lambda df: df, buckets=buckets)
-
-    @staticmethod
-    def _best(df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns if c not in ("auction_id", "bucket")]
-        best = df.groupBy("auction_id").agg(
-            F.min_by(F.struct(*cols), F.struct("collector_id", "auction_link")).alias("r"))
-        return best.select("auction_id", "r.*")
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        records = batch.filter(F.col("auction_id").isNotNull())
-        self.table(records, epoch_id)
-        spark = batch.sparkSession
-        if not path_exists(spark, self.table.result_path):
-            return
-        ids = records.select("auction_id").distinct()
-        stored = self.table.result(spark).join(ids, "auction_id", "left_semi")
-        bids = stored.select("auction_id", F.inline("bids")).select(*BID_COLUMNS)
-        lake.write_lake(stored.select(*AUCTION_COLUMNS), bids, f"{self.root}/lake")
+    facts = K.parse_pages(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
+    return _maintain(facts, MaintainedTable(root, K.WATCH, _polls_that_count, K.captured_bids, buckets), trigger)
+
+
+def _finished(facts: DataFrame) -> DataFrame:
+    return K.finished_auctions(K.auction_records(K.auction_outcomes(facts), K.captured_bids(facts)))
 
 
 def stream_finished_auctions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              trigger: dict | None = None, file_glob: str | None = None,
-                             max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Each auction emitted once when a watch of it reaches its closed page, with its
-    bids; stored to the auction table and the lake as it closes."""
-    ship_package(spark)
+                             max_files: int | None = None, buckets: int = DEFAULT_BUCKETS,
+                             sinks: Sequence[str] = ("lake",), jdbc_url: str | None = None) -> DataFrame:
+    """Auctions stored once a watch of them reaches its closed page, with their bids.
+
+    Each auction that closed, or that a late page may have changed, is sent to
+    every enabled sink (see ``plans.lake.publish``).
+    """
     root = output_dir(spark, "stream_finished_auctions", out_dir)
-    records = SC.stream_records(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
-    sink = _FinishedAuctionSink(root, buckets)
-    _run(records, root, sink, trigger=trigger)
-    if not path_exists(spark, sink.table.result_path):
-        return spark.createDataFrame([], AUCTION_RECORD)
-    return sink.table.result(spark).select(*AUCTION_COLUMNS, "bids")
+    facts = K.parse_pages(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
+    keyed = facts.withColumn("auction_id", link_parts(F.col("auction_link"))["auction_id"])
+
+    def send(auctions: DataFrame, arrived: DataFrame) -> None:
+        changed = auctions.join(arrived.select("auction_id").distinct(), "auction_id", "left_semi")
+        bids = changed.select("auction_id", F.inline("bids"))
+        publish(spark, changed, bids, root, sinks, jdbc_url)
+
+    table = MaintainedTable(root, ["auction_id"], _polls_that_count, _finished, buckets)
+    return _maintain(keyed.filter("auction_id IS NOT NULL"), table, trigger, send)
 
 
 # ---- stored auctions and bids -----------------------------------------------------------
@@ -171,128 +155,39 @@ def _summaries(df: DataFrame) -> DataFrame:
     return I.auction_summary(auctions, bids)
 
 
-def _latest_summary(df: DataFrame) -> DataFrame:
-    """One summary per auction: the one re-derived in the latest batch."""
-    cols = [c for c in df.columns if c not in ("auction_id", "bucket")]
-    best = df.groupBy("auction_id").agg(F.max_by(F.struct(*cols), F.col("epoch")).alias("r"))
-    return best.select("auction_id", "r.*")
-
-
 def stream_item_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                         trigger: dict | None = None, file_glob_auctions: str | None = None,
                         file_glob_bids: str | None = None, max_files: int | None = None,
                         buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Item statistics kept current while auctions and bids arrive as streams.
 
-    Two levels of bucketed merges.  The first keys cleaned auctions and bids
-    by auction_id and re-summarises the touched auction buckets; the second
-    keys those summaries by item and re-derives the statistics of the touched
-    item buckets only.  Each batch's work follows the batch, not the tables.
+    Only auctions in touched buckets are summarised again; the statistics are
+    then taken over all summaries, which are one row per auction.
     """
     root = output_dir(spark, "stream_item_summary", out_dir)
     stream = _tagged(read_stream(spark, data_dir, "auction", file_glob_auctions, max_files),
                      read_stream(spark, data_dir, "bid_history", file_glob_bids, max_files))
-    auctions = BucketedMerge(f"{root}/auctions", ["auction_id"], combine=_combine_tagged, derive=_summaries,
-                             buckets=buckets)
-    items = BucketedMerge(f"{root}/items", ["item_id", "item_name"], combine=_latest_summary,
-                          derive=lambda df: I.item_summary(df.drop("epoch")), buckets=buckets)
-
-    def handler(batch: DataFrame, epoch_id: int) -> None:
-        auctions(batch, epoch_id)
-        changed = auctions.touched_result(spark)
-        if changed is not None:
-            items(changed.withColumn("epoch", F.lit(epoch_id).cast("long")), epoch_id)
-
-    _run(stream, root, handler, trigger=trigger)
-    if not path_exists(spark, items.result_path):
-        return spark.createDataFrame([], I.item_summary(spark.createDataFrame([], _summary_schema(spark))).schema)
-    return items.result(spark).select(*I.ITEM_SUMMARY_COLUMNS).orderBy(
-        F.col("item_id").asc(), F.col("voucher").desc_nulls_first(), F.col("item_name").asc())
-
-
-def _summary_schema(spark: SparkSession):
-    from gavel.schemas import AUCTION, BID_HISTORY
-    return I.auction_summary(spark.createDataFrame([], AUCTION), spark.createDataFrame([], BID_HISTORY)).schema
+    summaries = _maintain(stream, MaintainedTable(root, ["auction_id"], _combine_tagged, _summaries, buckets), trigger)
+    return write_table(I.item_summary(summaries), f"{root}/item_summary")
 
 
 # ---- lake listing and fleet -------------------------------------------------------------
 
-class FreshnessSink:
-    """Micro-batch handler keeping freshness decisions current (see ``stream_lake_freshness``).
-
-    Input rows are ``(kind, t)``: kind 'object' with an object's
-    last_modified, or 'poll' with a fleet poll's as_of.
-    """
-
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
-        self.times_path = f"{self.root}/times"
-        self.decisions_path = f"{self.root}/freshness"
-
-    def __call__(self, batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        staged = f"{self.root}/_staging/epoch={epoch_id}"
-        arrived = batch.distinct().withColumn("day", F.to_date(F.col("t")))
-        arrived.write.mode("overwrite").parquet(f"{staged}/arrived")
-        arrived = spark.read.parquet(f"{staged}/arrived")
-        # Record the times not known yet; a replayed batch adds nothing twice.
-        fresh = arrived
-        if path_exists(spark, self.times_path):
-            fresh = arrived.join(spark.read.parquet(self.times_path), ["kind", "t", "day"], "left_anti")
-        fresh.write.mode("append").partitionBy("day").parquet(self.times_path)
-        times = spark.read.parquet(self.times_path)
-        # Re-decide the polls of this batch and every poll at or after its earliest
-        # object (from the batch itself, so a replay redoes the same decisions).
-        earliest = arrived.filter(F.col("kind") == "object").agg(F.min("t").alias("m"))
-        batch_polls = arrived.filter(F.col("kind") == "poll").select("t").withColumn("in_batch", F.lit(True))
-        affected = (times.filter(F.col("kind") == "poll").select("t").distinct()
-                    .join(batch_polls, "t", "left")
-                    .crossJoin(F.broadcast(earliest))
-                    .filter(F.col("in_batch").isNotNull() | (F.col("t") >= F.col("m")))
-                    .select(F.col("t").alias("as_of")))
-        obj = times.filter(F.col("kind") == "object").select(F.col("t").alias("last_modified"))
-        decided = M.lake_freshness(obj, affected).withColumn("day", F.to_date("as_of"))
-        decided.write.mode("overwrite").parquet(f"{staged}/decisions")
-        _merge_days(spark, self.decisions_path, f"{staged}/decisions", f"{staged}/full")
-        remove_own_folder(spark, staged)
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.decisions_path).drop("day")
-
-
-def freshness_input(objects: DataFrame, fleet: DataFrame) -> DataFrame:
-    """Object listings and fleet polls as one ``(kind, t)`` stream or table."""
-    return (objects.select(F.lit("object").alias("kind"), F.col("last_modified").alias("t"))
-            .unionByName(fleet.select(F.lit("poll").alias("kind"), F.col("as_of").alias("t"))))
-
-
 def stream_lake_freshness(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           trigger: dict | None = None, file_glob_objects: str | None = None,
-                          file_glob_fleet: str | None = None, max_files: int | None = None) -> DataFrame:
+                          file_glob_fleet: str | None = None, max_files: int | None = None,
+                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Freshness decisions kept current while object listings and fleet polls arrive.
 
-    Distinct object times and poll times are kept in a table; a batch
-    re-decides the polls it adds and every poll at or after its earliest
-    object, each decision counting only objects at or before its poll time.
+    Distinct object times and poll times are kept; the decisions are taken over
+    them once per call, each counting only objects at or before its poll.
     """
     root = output_dir(spark, "stream_lake_freshness", out_dir)
-    stream = freshness_input(read_stream(spark, data_dir, "lake_objects", file_glob_objects, max_files),
-                             read_stream(spark, data_dir, "fleet_status", file_glob_fleet, max_files))
-    sink = FreshnessSink(root)
-    _run(stream, root, sink, trigger=trigger)
-    return sink.result(spark)
-
-
-def _merge_days(spark: SparkSession, target: str, staged: str, scratch: str) -> None:
-    """Replace the target's decisions of every re-decided poll (day partitions rewritten)."""
-    new = spark.read.parquet(staged)
-    days = new.select("day").distinct()
-    if path_exists(spark, target):
-        old = (spark.read.parquet(target).join(days, "day", "left_semi")
-               .join(new.select("as_of"), "as_of", "left_anti"))
-        merged = old.unionByName(new)
-    else:
-        merged = new
-    merged.write.mode("overwrite").parquet(scratch)
-    (spark.read.parquet(scratch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(target))
+    objects = read_stream(spark, data_dir, "lake_objects", file_glob_objects, max_files)
+    fleet = read_stream(spark, data_dir, "fleet_status", file_glob_fleet, max_files)
+    stream = (objects.select(F.lit("object").alias("kind"), F.col("last_modified").alias("t"))
+              .unionByName(fleet.select(F.lit("poll").alias("kind"), F.col("as_of").alias("t"))))
+    times = _maintain(stream, MaintainedTable(root, ["kind", "t"], DataFrame.distinct, buckets=buckets), trigger)
+    decisions = M.lake_freshness(times.filter("kind = 'object'").select(F.col("t").alias("last_modified")),
+                                 times.filter("kind = 'poll'").select(F.col("t").alias("as_of")))
+    return write_table(decisions, f"{root}/freshness")

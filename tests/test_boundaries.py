@@ -362,3 +362,20 @@ def test_write_date_dimension(spark, scratch):
     assert rows == {20241228: ("Saturday ", 2024, True), 20241229: ("Sunday   ", 2024, True),
                     20241230: ("Monday   ", 2025, False), 20241231: ("Tuesday  ", 2025, False),
                     20250101: ("Wednesday", 2025, False)}
+
+
+def test_nested_markup_and_references(spark):
+    """Made-up pages whose elements hold others of the same name."""
+    page = ('<html><body><span class="won_price"><span>$</span>0.16</span><b class="won_username">Ren&eacute; &#233;</b>'
+            '<div class="price-breakdown"><div>Value</div><div class="float-right">$20.00</div></div></body></html>')
+    out = K.auction_outcomes(K.page_facts(snapshots(spark, [page]))).collect()[0]
+    assert (out.winner, out.win_price, out.actual_price) == ("Ren\u00e9 \u00e9", Decimal("0.16"), Decimal("20.00"))
+
+
+def test_a_card_takes_nothing_from_the_next(spark):
+    cards = ('<html><div class="auction-item-wrapper normal"><div><a href="x">x</a></div><h3>$0.50</h3></div>'
+             '<div class="auction-item-wrapper featured"><h2 class="time bold">00:01:00</h2></div></html>')
+    pages = spark.createDataFrame([(1, T0, "https://h.test/", cards)],
+                                  "poll_seq long, retrieval_time timestamp, base_url string, html string")
+    assert [tuple(r) for r in S.listing_cards(pages).collect()] == [
+        (1, 0, "https://h.test/x", Decimal("0.50"), None)]

@@ -10,7 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from gavel.operators import cleaning as C
 from gavel.plans import analysis, capture, lake, links, monitor
+from gavel.schemas import BID_COLUMNS
+from gavel.sources.maintained import MaintainedTable
 from gavel.streaming import jobs
 
 PARTS = 4
@@ -85,30 +88,43 @@ def test_stream_equals_batch_across_restart(spark, sf001, scratch, name):
     assert _bag(result, result.columns) == _bag(expected, result.columns)
 
 
-def test_replayed_batches_change_nothing(spark, sf001, scratch):
-    """Each micro-batch handler applied twice with the same epoch (a restart that
-    replays an unfinished batch) gives the batch result."""
-    from pyspark.sql import functions as F
-
-    from gavel.operators import cleaning as C
-    from gavel.sources.tables import read_table
-    from gavel.streaming.merge import BucketedMerge
-
-    bids = read_table(spark, sf001, "bid_history")
-    merge = BucketedMerge(os.path.join(scratch, "bids"), ["auction_id"], C.first_bid_copies, C.clean_bids)
-    halves = [bids.filter(F.col("bid_number") % 2 == i) for i in (0, 1)]
-    for epoch, part in enumerate(halves):
-        merge(part, epoch)
-        merge(part, epoch)
-    assert _bag(merge.result(spark), C.clean_bids(bids).columns) == _bag(C.clean_bids(bids), C.clean_bids(bids).columns)
-
-    objects = read_table(spark, sf001, "lake_objects")
-    fleet = read_table(spark, sf001, "fleet_status")
-    sink = jobs.FreshnessSink(os.path.join(scratch, "fresh"))
-    whole = jobs.freshness_input(objects, fleet)
-    parts = [whole.filter(F.hour("t") < 12), whole.filter(F.hour("t") >= 12)]
-    for epoch, part in enumerate(parts):
-        sink(part, epoch)
-        sink(part, epoch)
-    expected = monitor.lake_freshness(spark, sf001)
-    assert _bag(sink.result(spark), expected.columns) == _bag(expected, expected.columns)
+def test_missing_polls_hold_up_nothing(spark, sf001, scratch):
+    """Every fifth poll never arrives: the stream still equals the batch job over what is there."""
+    pages = spark.read.parquet(f"{sf001}/auction_snapshots.parquet").filter("poll_seq % 5 <> 2")
+    pages.coalesce(1).write.parquet(f"{scratch}/in/auction_snapshots.parquet")
+    got = jobs.stream_capture_bids(spark, f"{scratch}/in/auction_snapshots.parquet", out_dir=f"{scratch}/out",
+                                   file_glob="*.parquet")
+    expected = capture.capture_bid_history(spark, f"{scratch}/in")
+    assert _bag(got, expected.columns) == _bag(expected, expected.columns)
+
+
+@pytest.mark.parametrize("stopped_at", ["_write", "_read", "_switch"])
+def test_a_stop_between_writes_loses_nothing(spark, sf001, scratch, monkeypatch, stopped_at):
+    bids = spark.read.parquet(f"{sf001}/bid_history.parquet").select(*BID_COLUMNS)
+    first, second = bids.filter("bid_number % 2 = 0"), bids.filter("bid_number % 2 = 1")
+    table = MaintainedTable(f"{scratch}/t", ["auction_id"], C.first_bid_copies, C.clean_bids, buckets=4)
+    table(first, 0)
+    table.refresh(spark, bids.schema)
+    before = _bag(table.result(spark), BID_COLUMNS)
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    table(second, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(MaintainedTable, stopped_at, stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.refresh(spark, bids.schema)
+    assert _bag(table.result(spark), BID_COLUMNS) == before
+    table(second, 1)  # the batch is repeated after the restart
+    table.refresh(spark, bids.schema)
+    table(second, 1)  # and once more after it was merged
+    table.refresh(spark, bids.schema)
+    assert _bag(table.result(spark), BID_COLUMNS) == _bag(C.clean_bids(bids), BID_COLUMNS)
+
+
+def test_auctions_merge_into_an_existing_table(spark, sf001, scratch):
+    expected = analysis.merge_auctions(spark, sf001)
+    for _ in range(2):
+        merged = analysis.merge_auctions_job(spark, sf001, out_dir=scratch)
+        assert _bag(merged, expected.columns) == _bag(expected, expected.columns)
