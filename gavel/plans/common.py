@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gavel.operators.cleaning import first_bid_copies, merge_auctions
-from gavel.session import checkpoint_root, new_run_dir
+from gavel.session import materialize, new_run_dir
 from gavel.sources.tables import read_table
 
 
@@ -39,15 +39,3 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
-
-    For intermediate results that several branches of a job read (each
-    branch would otherwise recompute it with its own column pruning).  The
-    checkpoint keeps the result's partitioning, so later steps keyed the same
-    way need no new shuffle, and it survives the loss of an executor.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
