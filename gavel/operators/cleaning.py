@@ -29,27 +29,19 @@ def _bid_survivor_key() -> Column:
     by code point; seconds_remaining last so the order is total.
     """
     return F.struct(
-        F.col("retrieval_time").alias("k1"),
-        F.col("seconds_remaining").isNull().alias("k2"),
-        F.col("bid_number").alias("k3"),
-        F.col("bidder").alias("k4"),
-        F.col("bid_method").alias("k5"),
-        F.col("lock_state").alias("k6"),
-        F.col("seconds_remaining").alias("k7"),
-    )
+        "retrieval_time", F.col("seconds_remaining").isNull().alias("no_countdown"),
+        "bid_number", "bidder", "bid_method", "lock_state", "seconds_remaining")
 
 
 def first_bid_copies(bids: DataFrame) -> DataFrame:
     """One row per ``(auction_id, price)``: the preferred copy, columns unchanged.
 
-    A grouped ``min`` over a struct whose field order is the preference order;
-    the partial aggregate drops copies before the shuffle.
+    A grouped ``min`` over a struct whose field order is the preference order.
+    It holds every other column once, so the copy is read from the minimum
+    itself; the partial aggregate drops copies before the shuffle.
     """
-    best = (bids.groupBy("auction_id", "price")
-            .agg(F.min(F.struct(_bid_survivor_key().alias("key"),
-                                *[F.col(c) for c in BID_COLUMNS if c not in ("auction_id", "price")]))
-                 .alias("best")))
-    return best.select("auction_id", "price", "best.*").drop("key").select(*BID_COLUMNS)
+    best = bids.groupBy("auction_id", "price").agg(F.min(_bid_survivor_key()).alias("best"))
+    return best.select("auction_id", "price", "best.*").select(*BID_COLUMNS)
 
 
 def clean_bids(bids: DataFrame, price_block: float = PRICE_BLOCK) -> DataFrame:
@@ -67,10 +59,10 @@ def _auction_survivor_key() -> Column:
     """Preference among copies of one auction: a voucher, then the auto-bid flag,
     then a winner, then the lowest remaining values."""
     return F.struct(
-        F.col("voucher").isNull().alias("k1"),
-        (~F.coalesce(F.col("bidomatic_on"), F.lit(False))).alias("k2"),
-        F.col("winner").isNull().alias("k3"),
-        *[F.col(c).alias(f"r_{c}") for c in AUCTION_COLUMNS if c != "auction_id"],
+        F.col("voucher").isNull().alias("no_voucher"),
+        (~F.coalesce(F.col("bidomatic_on"), F.lit(False))).alias("no_auto_bid"),
+        F.col("winner").isNull().alias("no_winner"),
+        *[c for c in AUCTION_COLUMNS if c != "auction_id"],
     )
 
 
@@ -82,15 +74,8 @@ def merge_auctions(auctions: DataFrame) -> DataFrame:
     remaining ties go to the lowest values.  All nine columns come from the
     chosen copy.
     """
-    best = (auctions.groupBy("auction_id")
-            .agg(F.min(F.struct(_auction_survivor_key().alias("key"),
-                                *[F.col(c) for c in AUCTION_COLUMNS if c != "auction_id"])).alias("best")))
-    return best.select("auction_id", "best.*").drop("key").select(*AUCTION_COLUMNS)
-
-
-def merge_auctions_into(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Upsert ``updates`` into an auction table keyed by auction_id (same rule as merge_auctions)."""
-    return merge_auctions(target.select(*AUCTION_COLUMNS).unionByName(updates.select(*AUCTION_COLUMNS)))
+    best = auctions.groupBy("auction_id").agg(F.min(_auction_survivor_key()).alias("best"))
+    return best.select("auction_id", "best.*").select(*AUCTION_COLUMNS)
 
 
 def won_auctions(auctions: DataFrame) -> DataFrame:
