@@ -57,12 +57,12 @@ def clean_bids(bids: DataFrame, price_block: float = PRICE_BLOCK) -> DataFrame:
 
 def _auction_survivor_key() -> Column:
     """Preference among copies of one auction: a voucher, then the auto-bid flag,
-    then a winner, then the lowest remaining values."""
+    then a winner, then the lowest remaining values (NULL counts as highest)."""
     return F.struct(
         F.col("voucher").isNull().alias("no_voucher"),
         (~F.coalesce(F.col("bidomatic_on"), F.lit(False))).alias("no_auto_bid"),
         F.col("winner").isNull().alias("no_winner"),
-        *[c for c in AUCTION_COLUMNS if c != "auction_id"],
+        *[x for c in AUCTION_COLUMNS if c != "auction_id" for x in (F.col(c).isNull().alias(f"null_{c}"), c)],
     )
 
 

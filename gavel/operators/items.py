@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gavel.functions.parse import seconds_between
 from gavel.operators.cleaning import won_auctions
-from gavel.schemas import AUCTION_COLUMNS
+from gavel.schemas import AUCTION_COLUMNS, MONEY
 
 SINGLE_BID = "Single Bid"
 BIDOMATIC = "BidOMatic"
@@ -30,25 +30,32 @@ def auction_summary(auctions: DataFrame, bids: DataFrame,
     """One row per auction (all its columns) with duration, lock and bid-count features.
 
     ``auctions`` should hold one row per auction_id and ``bids`` one per
-    (auction_id, price).  Bids are aggregated per auction first (partial
-    aggregation before the shuffle); only the winner is needed from the
-    auction side, so the per-auction bid aggregate joins back on auction_id.
+    (auction_id, price).  Bids are first reduced to one row per bidder of an
+    auction, so the join that tells which of them won moves few rows; the sums
+    per auction then need no further shuffle.
     """
-    winners = auctions.select("auction_id", "winner")
-    tagged = bids.join(winners, "auction_id", "left")
     locked_time = F.when(F.col("lock_state"), F.col("retrieval_time"))
-    per_auction = tagged.groupBy("auction_id").agg(
+    per_bidder = bids.groupBy("auction_id", "bidder").agg(
         F.min("retrieval_time").alias("__first"),
         F.max("retrieval_time").alias("__last"),
         F.min(locked_time).alias("__first_locked"),
         F.bool_or(F.col("lock_state")).alias("__locked"),
-        F.min(F.when(F.col("lock_state"), F.col("price"))).alias("price_when_locked"),
-        F.count(F.lit(1)).alias("count_total_bids"),
-        F.count_if(F.col("bid_method") == single_label).alias("count_single_bid"),
-        F.count_if(F.col("bid_method") == auto_label).alias("count_bidomatic"),
-        F.count_if(F.col("bidder") == F.col("winner")).alias("count_winner_bids"),
+        F.min(F.when(F.col("lock_state"), F.col("price"))).alias("__price_locked"),
+        F.count(F.lit(1)).alias("__n"),
+        F.count_if(F.col("bid_method") == single_label).alias("__single"),
+        F.count_if(F.col("bid_method") == auto_label).alias("__auto"),
+    )
+    joined = auctions.join(per_bidder, "auction_id", "left").groupBy(*AUCTION_COLUMNS).agg(
+        F.min("__first").alias("__first"),
+        F.max("__last").alias("__last"),
+        F.min("__first_locked").alias("__first_locked"),
+        F.bool_or("__locked").alias("__locked"),
+        F.min("__price_locked").alias("price_when_locked"),
+        F.sum("__n").alias("count_total_bids"),
+        F.sum("__single").alias("count_single_bid"),
+        F.sum("__auto").alias("count_bidomatic"),
+        F.sum(F.when(F.col("bidder") == F.col("winner"), F.col("__n"))).alias("count_winner_bids"),
     )
-    joined = auctions.join(per_auction, "auction_id", "left")
     zero = F.lit(0).cast("long")
     return joined.select(
         *AUCTION_COLUMNS,
@@ -148,6 +155,26 @@ def item_price_changes(auctions: DataFrame) -> DataFrame:
                     F.col("distinct_prices").cast("long"), "min_actual_price", "max_actual_price"))
 
 
+def item_winner_savings(summary: DataFrame, bid_cost: str = "0.50", increment: str = "0.01") -> DataFrame:
+    """Per item: what its won auctions saved against the retail value.
+
+    The winner's saving is the retail value less the final price and the cost
+    of the winner's captured bids.  The group's saving charges every bid placed:
+    each raised the price by ``increment``, so missed bids count too.
+    """
+    cost, step = (F.lit(x).cast(MONEY) for x in (bid_cost, increment))
+    margin = F.col("actual_price") - F.col("win_price")
+    savings = won_auctions(summary).select(
+        "item_id", "item_name", (margin - F.col("count_winner_bids") * cost).cast("decimal(22,2)").alias("winner"),
+        (margin - F.col("win_price") / step * cost).alias("group"))
+    return savings.groupBy("item_id", "item_name").agg(
+        F.count(F.lit(1)).alias("auctions_won"),
+        F.avg(F.col("winner").cast("double")).alias("avg_winner_saving"),
+        F.avg(F.col("group").cast("double")).alias("avg_group_saving"),
+        F.sum("winner").cast("decimal(22,2)").alias("total_winner_saving"),
+        (F.count_if(F.col("group") > 0) / F.count(F.lit(1))).alias("group_saving_ratio"))
+
+
 def item_win_price_quantiles(auctions: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of win_price of won auctions per item.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,13 +54,19 @@ def card_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def watchlist(cards: DataFrame, max_price: str = MAX_PRICE, min_seconds: int = MIN_SECONDS,
-              max_seconds: int = MAX_SECONDS) -> DataFrame:
-    """Cards worth watching: readable countdown and (0 < price < max_price or
+def worth_watching(max_price: str = MAX_PRICE, min_seconds: int = MIN_SECONDS,
+                   max_seconds: int = MAX_SECONDS) -> Column:
+    """Whether a card has a readable countdown and (0 < price < max_price or
     min_seconds <= seconds <= max_seconds).  A NULL price passes only by time."""
     p, s = F.col("current_price"), F.col("seconds_remaining")
     cheap = F.coalesce((p > 0) & (p < F.lit(max_price).cast("decimal(12,2)")), F.lit(False))
-    return cards.filter(s.isNotNull() & (cheap | s.between(min_seconds, max_seconds)))
+    return s.isNotNull() & (cheap | s.between(min_seconds, max_seconds))
+
+
+def watchlist(cards: DataFrame, max_price: str = MAX_PRICE, min_seconds: int = MIN_SECONDS,
+              max_seconds: int = MAX_SECONDS) -> DataFrame:
+    """The cards that are worth watching."""
+    return cards.filter(worth_watching(max_price, min_seconds, max_seconds))
 
 
 def with_link_parts(df: DataFrame, link: str = "auction_link") -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavel.operators import bidders as B
 from gavel.operators import cleaning as C
 from gavel.operators import items as I
-from gavel.operators import activity, calendar
+from gavel.operators import activity, calendar, segments
 from gavel.plans.common import (materialize, output_dir, stored_auctions, stored_bids,
                                 unique_auctions, unique_bids, write_table)
 from gavel.sources.maintained import MaintainedTable
@@ -94,6 +94,11 @@ def item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.item_price_changes(unique_auctions(spark, data_dir))
 
 
+def item_winner_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items are worth bidding on, for the winner alone and for all bidders together."""
+    return I.item_winner_savings(auction_summary(spark, data_dir))
+
+
 def item_win_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.item_win_price_quantiles(unique_auctions(spark, data_dir))
 
@@ -204,3 +209,20 @@ def item_auction_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 def bidder_item_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bidder, how concentrated the bidding is on one item."""
     return activity.bidder_item_loyalty(unique_auctions(spark, data_dir), unique_bids(spark, data_dir))
+
+
+def bidder_rivalries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bidders who keep outbidding each other."""
+    return activity.bidder_rivalries(unique_bids(spark, data_dir))
+
+
+def bidder_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Established bidders in segments of similar behaviour.
+
+    Writes the size and the mean scores of each segment as the table ``segments``.
+    """
+    out = output_dir(spark, "bidder_segments", out_dir)
+    scores = write_table(cohort_z_scores(spark, data_dir), f"{out}/cohort_z_scores")
+    assigned = write_table(segments.assign_segments(scores), f"{out}/assigned")
+    profiles = write_table(segments.segment_profiles(assigned), f"{out}/segments")
+    return segments.distances(assigned, profiles)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gavel.operators import capture as K
+from gavel.operators import fleet, funnel
 from gavel.operators import links as L
 from gavel.operators import listing as S
 from gavel.plans.common import output_dir, write_table
@@ -43,3 +45,15 @@ def auction_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_table(spark, data_dir, "link_events").select("auction_link")
     cards = S.listing_cards(read_table(spark, data_dir, "listing_snapshots")).select("auction_link")
     return S.auction_catalog(snaps.unionByName(events).unionByName(cards))
+
+
+def auction_capture_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every auction with the steps it reached, from the listing page to the stored history."""
+    return funnel.auction_capture_funnel(
+        S.listing_cards(read_table(spark, data_dir, "listing_snapshots")), read_table(spark, data_dir, "link_events"),
+        K.parse_pages(read_table(spark, data_dir, "auction_snapshots")), read_table(spark, data_dir, "auction"))
+
+
+def fleet_demand_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour: how many links needed a worker at once, against the collectors that ran."""
+    return fleet.fleet_demand_by_hour(read_table(spark, data_dir, "link_events"), read_table(spark, data_dir, "fleet_status"))

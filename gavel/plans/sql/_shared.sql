@@ -11,9 +11,9 @@ merged_auctions AS (
     SELECT *, row_number() OVER (
       PARTITION BY auction_id
       ORDER BY voucher IS NULL, coalesce(bidomatic_on, false) DESC, winner IS NULL,
-               item_id NULLS FIRST, item_name NULLS FIRST, auction_link NULLS FIRST,
-               winner NULLS FIRST, win_price NULLS FIRST, actual_price NULLS FIRST,
-               voucher NULLS FIRST, bidomatic_on NULLS FIRST) AS copy_rank
+               item_id NULLS LAST, item_name NULLS LAST, auction_link NULLS LAST,
+               winner NULLS LAST, win_price NULLS LAST, actual_price NULLS LAST,
+               voucher NULLS LAST, bidomatic_on NULLS LAST) AS copy_rank
     FROM auction) WHERE copy_rank = 1
 ),
 won AS (
