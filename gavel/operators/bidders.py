@@ -69,17 +69,13 @@ def bid_features(bids: DataFrame) -> DataFrame:
     return bid_features_full(bids).drop("bid_method")
 
 
-def user_summary(auctions: DataFrame, features: DataFrame, bid_cost: str = BID_COST,
-                 auto_label: str = BIDOMATIC) -> DataFrame:
-    """One row per exact bidder string with bids (formulas in the module docstring).
+def daily_activity(bids: DataFrame, auto_label: str = BIDOMATIC) -> DataFrame:
+    """What each bidder did in each auction on each UTC date: all that the summary needs.
 
-    ``auctions`` holds one row per auction_id, ``features`` is
-    ``bid_features_full`` output.  Bids are first reduced to one row per
-    (bidder, auction): a hot bidder's rows are combined map-side before any
-    shuffle, and the auction attributes join at that much smaller grain.
+    A hot bidder's rows are combined before they are shuffled.  The summary
+    reads this in several branches, so store it; it is far smaller than the bids.
     """
-    cost = F.lit(bid_cost).cast(MONEY)
-    per_pair = features.groupBy("bidder", "auction_id").agg(
+    return bid_features_full(bids).groupBy("bidder", "auction_id", utc_date(F.col("retrieval_time")).alias("d")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("bid_method") == auto_label).alias("n_auto"),
         F.min("retrieval_time").alias("first_t"),
@@ -89,7 +85,18 @@ def user_summary(auctions: DataFrame, features: DataFrame, bid_cost: str = BID_C
         F.max("response_time_seconds").alias("resp_max"),
         F.count_if(F.col("is_bid_back")).alias("n_back"),
     )
-    totals = features.groupBy("auction_id").agg(F.count(F.lit(1)).alias("auction_bids"))
+
+
+def user_summary(auctions: DataFrame, daily: DataFrame, bid_cost: str = BID_COST) -> DataFrame:
+    """One row per exact bidder string with bids (formulas in the module docstring).
+
+    ``auctions`` holds one row per auction_id, ``daily`` is ``daily_activity``.
+    """
+    cost = F.lit(bid_cost).cast(MONEY)
+    summed, lowest, highest = ["n", "n_auto", "resp_sum", "resp_n", "n_back"], ["first_t"], ["last_t", "resp_max"]
+    per_pair = daily.groupBy("bidder", "auction_id").agg(
+        *[how(c).alias(c) for how, columns in ((F.sum, summed), (F.min, lowest), (F.max, highest)) for c in columns])
+    totals = daily.groupBy("auction_id").agg(F.sum("n").alias("auction_bids"))
     vouchers = auctions.select("auction_id", F.col("voucher").isNotNull().alias("has_voucher"))
     pairs = (per_pair.join(totals, "auction_id", "left").join(vouchers, "auction_id", "left")
              .withColumn("share", F.col("n") / F.col("auction_bids")))
@@ -106,7 +113,7 @@ def user_summary(auctions: DataFrame, features: DataFrame, bid_cost: str = BID_C
         F.sum("n_back").alias("n_back"),
         F.max("share").alias("max_bid_ratio"),
     )
-    days = (features.select("bidder", utc_date(F.col("retrieval_time")).alias("d")).distinct()
+    days = (daily.select("bidder", "d").distinct()
             .groupBy("bidder").agg(F.count(F.lit(1)).alias("active_days"),
                                    F.min("d").alias("first_d"), F.max("d").alias("last_d")))
     won = auctions.filter(F.col("winner").isNotNull())

@@ -258,13 +258,40 @@ def auction_records(outcomes: DataFrame, bids: DataFrame) -> DataFrame:
 
 
 def finished_auctions(records: DataFrame) -> DataFrame:
+    """One record per auction id, without the collector that kept it."""
+    return one_record_each(records).drop("collector_id")
+
+
+def one_record_each(records: DataFrame) -> DataFrame:
     """One record per auction id: when several watches finished it, the one with the
     lowest (collector_id, auction_link) is kept whole."""
     best = (records.groupBy("auction_id")
             .agg(F.min_by(F.struct(*[c for c in records.columns if c != "auction_id"]),
                           F.struct("collector_id", "auction_link")).alias("r")))
-    return best.select("auction_id", "r.item_id", "r.item_name", "r.auction_link", "r.winner", "r.win_price",
-                       "r.actual_price", "r.voucher", "r.bidomatic_on", "r.bids")
+    return best.select("r.collector_id", "auction_id", "r.item_id", "r.item_name", "r.auction_link", "r.winner",
+                       "r.win_price", "r.actual_price", "r.voucher", "r.bidomatic_on", "r.bids")
+
+
+def latest_polls(facts: DataFrame) -> DataFrame:
+    """Each watch's most telling poll: its first closed page, else its last page that isn't bad."""
+    closed = F.col("phase") == "closed"
+    preference = F.struct(~closed, F.when(closed, F.col("poll_seq")).otherwise(-F.col("poll_seq")))
+    best = (facts.filter("phase <> 'bad'").groupBy(*WATCH)
+            .agg(F.min_by(F.struct(*[c for c in facts.columns if c not in WATCH]), preference).alias("p")))
+    return best.select(*WATCH, "p.*").select(*facts.columns)
+
+
+def auction_board(polls: DataFrame) -> DataFrame:
+    """The state of each watched auction from its latest poll: countdown, price and leading bidder.
+
+    A live page shows the newest bid first; a closed one shows the result.
+    """
+    newest = F.get(F.filter("rows", lambda cells: has_digit(F.get(cells, 2))), 0)
+    live = F.col("phase") == "live"
+    return polls.select(
+        *POLL, "retrieval_time", "phase", "timer_seconds", "lock_state",
+        F.when(live, money(F.get(newest, 2))).otherwise(F.col("win_price")).alias("price"),
+        F.when(live, F.get(newest, 1)).otherwise(F.col("winner")).alias("bidder"))
 
 
 def collector_overlap(snapshots: DataFrame) -> DataFrame:

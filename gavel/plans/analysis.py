@@ -132,9 +132,7 @@ def item_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | None
 # ---- bidders ----------------------------------------------------------------------
 
 def _user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    # The bid features feed three aggregations: compute them once.
-    features = materialize(B.bid_features_full(stored_bids(spark, data_dir)))
-    return B.user_summary(unique_auctions(spark, data_dir), features)
+    return B.user_summary(unique_auctions(spark, data_dir), materialize(B.daily_activity(stored_bids(spark, data_dir))))
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +185,7 @@ def bidder_analysis_report(spark: SparkSession, data_dir: str, out_dir: str | No
     auctions = read_table(spark, data_dir, "auction")
     clean_b = write_table(C.clean_bids(bids), f"{out}/bid_history")
     clean_a = write_table(C.merge_auctions(auctions), f"{out}/auction")
-    features = materialize(B.bid_features_full(clean_b))
-    users = write_table(B.user_summary(clean_a, features), f"{out}/user_summary")
+    users = write_table(B.user_summary(clean_a, materialize(B.daily_activity(clean_b))), f"{out}/user_summary")
     moments = B.feature_moments(users)
     z = write_table(B.user_z_scores(users, moments), f"{out}/user_summary_z_scores")
     est = B.established_bidders(users, B.history_span(bids))

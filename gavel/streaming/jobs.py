@@ -26,7 +26,7 @@ from gavel.operators import links as L
 from gavel.operators import listing as S
 from gavel.operators import monitor as M
 from gavel.plans.common import output_dir, write_table
-from gavel.plans.lake import publish
+from gavel.plans.lake import publish, rows_in_sinks
 from gavel.schemas import AUCTION_COLUMNS, BID_COLUMNS
 from gavel.sources.maintained import DEFAULT_BUCKETS, MaintainedTable
 from gavel.sources.tables import read_stream
@@ -102,8 +102,36 @@ def stream_capture_bids(spark: SparkSession, data_dir: str, out_dir: str | None
     return _maintain(facts, MaintainedTable(root, K.WATCH, _polls_that_count, K.captured_bids, buckets), trigger)
 
 
+def stream_auction_board(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         trigger: dict | None = None, file_glob: str | None = None,
+                         max_files: int | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """A live board of all watched auctions: current price, leading bidder and countdown.
+
+    Only the latest poll of each watch is kept, so the board stays as small as
+    the number of watches, and a late older page changes nothing.
+    """
+    root = output_dir(spark, "stream_auction_board", out_dir)
+    facts = K.parse_pages(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
+    return _maintain(facts, MaintainedTable(root, K.WATCH, K.latest_polls, K.auction_board, buckets), trigger)
+
+
 def _finished(facts: DataFrame) -> DataFrame:
-    return K.finished_auctions(K.auction_records(K.auction_outcomes(facts), K.captured_bids(facts)))
+    return K.one_record_each(K.auction_records(K.auction_outcomes(facts), K.captured_bids(facts)))
+
+
+def _send_finished(spark: SparkSession, data_dir: str, root: str, trigger: dict | None, file_glob: str | None,
+                   max_files: int | None, buckets: int, sinks: Sequence[str], jdbc_url: str | None) -> DataFrame:
+    """Finished auctions, kept as a table and sent to every enabled sink as they close."""
+    facts = K.parse_pages(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
+    keyed = facts.withColumn("auction_id", link_parts(F.col("auction_link"))["auction_id"])
+
+    def send(auctions: DataFrame, arrived: DataFrame) -> None:
+        changed = auctions.join(arrived.select("auction_id").distinct(), "auction_id", "left_semi")
+        bids = changed.select("auction_id", F.inline("bids"))
+        publish(spark, changed, bids, root, sinks, jdbc_url)
+
+    table = MaintainedTable(root, ["auction_id"], _polls_that_count, _finished, buckets)
+    return _maintain(keyed.filter("auction_id IS NOT NULL"), table, trigger, send)
 
 
 def stream_finished_auctions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -116,16 +144,24 @@ def stream_finished_auctions(spark: SparkSession, data_dir: str, out_dir: str |
     every enabled sink (see ``plans.lake.publish``).
     """
     root = output_dir(spark, "stream_finished_auctions", out_dir)
-    facts = K.parse_pages(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
-    keyed = facts.withColumn("auction_id", link_parts(F.col("auction_link"))["auction_id"])
+    return _send_finished(spark, data_dir, root, trigger, file_glob, max_files, buckets, sinks,
+                          jdbc_url).drop("collector_id")
 
-    def send(auctions: DataFrame, arrived: DataFrame) -> None:
-        changed = auctions.join(arrived.select("auction_id").distinct(), "auction_id", "left_semi")
-        bids = changed.select("auction_id", F.inline("bids"))
-        publish(spark, changed, bids, root, sinks, jdbc_url)
 
-    table = MaintainedTable(root, ["auction_id"], _polls_that_count, _finished, buckets)
-    return _maintain(keyed.filter("auction_id IS NOT NULL"), table, trigger, send)
+def stream_publish_auctions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            trigger: dict | None = None, file_glob: str | None = None,
+                            max_files: int | None = None, buckets: int = DEFAULT_BUCKETS,
+                            sinks: Sequence[str] = ("csv", "lake")) -> DataFrame:
+    """Send each auction to every enabled file sink as it closes.
+
+    Returns what the sinks then hold: one row per sink and auction, with the
+    watch it came from and its number of bids.
+    """
+    root = output_dir(spark, "stream_publish_auctions", out_dir)
+    finished = _send_finished(spark, data_dir, root, trigger, file_glob, max_files, buckets, sinks, None)
+    sent = finished.select(F.explode(F.array(*map(F.lit, sinks))).alias("sink"), "auction_id", "collector_id", "auction_link")
+    return (sent.join(rows_in_sinks(spark, root, sinks), ["sink", "auction_id"], "left")
+            .withColumn("bid_rows", F.coalesce("bid_rows", F.lit(0)).cast("long")))
 
 
 # ---- stored auctions and bids -----------------------------------------------------------

@@ -128,3 +128,48 @@ def test_auctions_merge_into_an_existing_table(spark, sf001, scratch):
     for _ in range(2):
         merged = analysis.merge_auctions_job(spark, sf001, out_dir=scratch)
         assert _bag(merged, expected.columns) == _bag(expected, expected.columns)
+
+
+def _board(spark, data_dir):
+    """The board worked out from the batch reports of the same pages."""
+    outcomes = {(r.collector_id, r.auction_link): r for r in capture.capture_auction_outcomes(spark, data_dir).collect()}
+    newest = {}
+    for r in sorted(capture.visible_bids(spark, data_dir).collect(), key=lambda r: -r.row_pos):
+        newest[r.collector_id, r.auction_link, r.poll_seq] = (r.price, r.bidder)
+    board = {}
+    for r in sorted(capture.polls_until_close(spark, data_dir).collect(), key=lambda r: r.poll_seq):
+        if r.phase != "bad":
+            watch = (r.collector_id, r.auction_link)
+            shown = newest.get((*watch, r.poll_seq), (None, None))
+            if r.phase == "closed":
+                shown = (outcomes[watch].win_price, outcomes[watch].winner)
+            board[watch] = (*watch, r.poll_seq, r.phase, *shown)
+    return collections.Counter(board.values())
+
+
+def test_board_shows_each_watch_at_its_last_readable_poll(spark, sf001, scratch):
+    os.makedirs(f"{scratch}/in")
+    staged = _split(sf001, "auction_snapshots", f"{scratch}/in", seed=3)
+    kwargs = {"out_dir": f"{scratch}/out", "file_glob": "auction_snapshots-*.parquet", "max_files": 1}
+    for paths in (staged[:2], staged[2:]):
+        _publish(paths, "auction_snapshots")
+        board = jobs.stream_auction_board(spark, f"{scratch}/in", **kwargs)
+    columns = ["collector_id", "auction_link", "poll_seq", "phase", "price", "bidder"]
+    assert _bag(board, columns) == _board(spark, sf001)
+
+
+def test_every_sink_holds_each_closed_auction(spark, sf001, scratch):
+    os.makedirs(f"{scratch}/in")
+    staged = _split(sf001, "auction_snapshots", f"{scratch}/in", seed=5)
+    kwargs = {"out_dir": f"{scratch}/out", "file_glob": "auction_snapshots-*.parquet", "max_files": 1}
+    for paths in (staged[:3], staged[3:]):
+        _publish(paths, "auction_snapshots")
+        sent = jobs.stream_publish_auctions(spark, f"{scratch}/in", **kwargs)
+    captured = collections.Counter((r.collector_id, r.auction_link)
+                                   for r in capture.capture_bid_history(spark, sf001).collect())
+    finished = {r.auction_id for r in lake.collect_finished_auctions(spark, sf001).collect()}
+    rows = sent.collect()
+    assert {(r.sink, r.auction_id) for r in rows} == {(s, i) for s in ("csv", "lake") for i in finished}
+    assert len(rows) == 2 * len(finished)
+    for r in rows:
+        assert r.bid_rows == captured[r.collector_id, r.auction_link]
