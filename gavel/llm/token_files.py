@@ -16,32 +16,64 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gavel.llm.text import slices
+from gavel.llm.text import slices, utf8
 from gavel.session import ship_package
 
 END = 2  # id that ends each document
 SCHEMA = "doc_id long, part int, part_start long, n_tokens long, ids array<int>"
 # Encoded pieces of text that a worker remembers, twice; rarer ones are encoded again when they return.
 REMEMBERED = 400_000
+LONGEST_REMEMBERED = 100  # characters
 
 #: Texts with these are encoded whole: a token may reach over a space inside wider white space, or be a special one.
-_WIDE = ("  ", " \n", "\n ", "<|")
-_ODD_SPACE = re.compile(r"[\x00\t\r\x0b\x0c\x1c-\x1f\x85]")
+_WHOLE = r"  | \n|\n | \z|<\||[\x00\t\r\x0b\x0c\x1c-\x1f\x{85}]"
 #: Runs of Latin letters, digits and signs, which the tokenizer's split rule always parts.
 _RUNS = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ɏ]+| ?[0-9]+| ?[!-&(-/:-@\[-`{-~]+|\n(?!\n)")
 
+#: Kinds of bytes; the apostrophe and all bytes of non-ASCII characters are OTHER, next to which only a space cuts.
+OTHER, LETTER, DIGIT, SIGN, NEWLINE, SPACE = range(6)
+_KIND = np.full(256, OTHER, np.uint8)
+_KIND[0x21:0x7F] = SIGN
+_KIND[0x30:0x3A] = DIGIT
+_KIND[0x41:0x5B] = _KIND[0x61:0x7B] = LETTER
+_KIND[[0x27, 0x0A, 0x20]] = OTHER, NEWLINE, SPACE
+#: Whether a text is cut between two bytes, by 6 * kind of the first + kind of the second.
+_CUT = np.array([b == SPACE or (a != b and a in (LETTER, DIGIT, SIGN) and b in (LETTER, DIGIT, SIGN, NEWLINE))
+                 for a in range(6) for b in range(6)])
+
+
+def cut_texts(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts where no token can reach over: all pieces in order, and each text's first piece.
+
+    The pieces are views of the texts' own bytes.
+    """
+    data, ends = utf8(column)
+    kind = _KIND[data]
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = _CUT[kind[:-1] * np.uint8(6) + kind[1:]]
+    cut[ends] = True
+    # A line break that stands alone is a token of its own.
+    after = np.flatnonzero((kind[:-1] == NEWLINE) & cut[:-2]) + 1
+    cut[after[np.isin(kind[after], (LETTER, DIGIT, SIGN))]] = True
+    for i in np.flatnonzero(pc.match_substring_regex(column, _WHOLE).fill_null(False).to_numpy(zero_copy_only=False)):
+        cut[ends[i] + 1:ends[i + 1]] = False
+    edges = np.flatnonzero(cut)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return pieces, np.searchsorted(edges, ends)
+
 
 class Encoder(dict):
     """Encodes texts with a byte-level BPE tokenizer, remembering the ids of pieces that return.
 
     The tokenizer first splits a text by a fixed rule, under which a token may
-    start with a space but never reaches over one.  The ids of a text are
-    therefore those of its pieces cut before every space, and of their runs of
-    letters, digits and signs.  The dictionary maps such runs to their ids.
+    start with a space but never reaches over one, nor from letters to digits
+    or signs.  The ids of a text are therefore those of its pieces, and each
+    different piece of a batch is looked up once.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -53,39 +85,35 @@ class Encoder(dict):
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(1, 0x250)}
         self.older: dict[str, bytes] = {}
-        self.last: dict[str, bytes] = {}
-
-    def __missing__(self, run: str) -> bytes:
-        ids = self.older.get(run)
-        if ids is None and _RUNS.fullmatch(run):  # needs no splitting, only the model's merges
-            ids = array("I", [t.id for t in self.model.tokenize(run.translate(self.letters))]).tobytes()
-        elif ids is None:
-            ids = self.whole(run)
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            runs = _RUNS.findall(piece)
+            if runs == [piece]:  # needs no splitting, only the model's merges
+                ids = array("I", [t.id for t in self.model.tokenize(piece.translate(self.letters))]).tobytes()
+            elif runs and sum(map(len, runs)) == len(piece):
+                ids = b"".join([self[r] for r in runs])
+            else:
+                ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(piece) > LONGEST_REMEMBERED:
+            return ids
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
-        self[run] = ids
+        self[piece] = ids
         return ids
 
-    def whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def piece(self, piece: str) -> bytes:
-        ids = self.get(piece)  # most pieces are a single run
-        if ids is not None:
-            return ids
-        runs = _RUNS.findall(piece)
-        return b"".join([self[r] for r in runs]) if sum(map(len, runs)) == len(piece) else self[piece]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        odd = [any(w in t for w in _WIDE) or t[-1:] == " " or _ODD_SPACE.search(t) for t in texts]
-        cut = [[] if whole else t.split(" ") for t, whole in zip(texts, odd)]
-        last = self.last
-        known = {p: last[p] if p in last else self.piece(" " + p) for p in set().union(*(parts[1:] for parts in cut))}
-        self.last = known
-        return [self.piece(parts[0]) + b"".join(map(known.__getitem__, parts[1:])) if parts else self.whole(t)
-                for t, parts in zip(texts, cut)]
+    def encode(self, texts: pa.Array, end: int) -> pa.ListArray:
+        """The ids of each text, followed by ``end``."""
+        pieces, first = cut_texts(texts)
+        coded = pieces.dictionary_encode()
+        found = [self[p] for p in coded.dictionary.to_pylist()] + [np.array([end], "<u4").tobytes()]
+        ids = pa.ListArray.from_arrays(np.cumsum([0, *[len(x) // 4 for x in found]], dtype=np.int32),
+                                       np.frombuffer(b"".join(found), "<i4"))
+        order = np.insert(coded.indices.to_numpy(), first[1:], len(found) - 1)
+        taken = ids.take(pa.array(order))
+        return pa.ListArray.from_arrays(taken.offsets.take(pa.array(first + np.arange(len(first)))), taken.values)
 
 
 @lru_cache(maxsize=1)
@@ -102,14 +130,11 @@ def encode_sorted(docs: DataFrame, tokenizer_file: str, end: int = END) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, part = 0, TaskContext.get().partitionId()
-        stop = np.array([end], "<u4").tobytes()
         for batch in slices(batches):
-            found = [x + stop for x in encoder(model.value).encode([t or "" for t in batch.column("text").to_pylist()])]
-            counts = np.array([len(x) // 4 for x in found], np.int64)
-            ends = np.concatenate([[0], np.cumsum(counts)])
-            ids = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(found), "<i4")))
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.full(len(found), part, np.int32)),
-                                   pa.array(total + ends[:-1]), pa.array(counts), ids],
+            ids = encoder(model.value).encode(batch.column("text"), end)
+            ends = ids.offsets.to_numpy().astype(np.int64)
+            yield pa.record_batch([batch.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)),
+                                   pa.array(total + ends[:-1]), pa.array(np.diff(ends)), ids],
                                   ["doc_id", "part", "part_start", "n_tokens", "ids"])
             total += int(ends[-1])
     ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -6,9 +6,11 @@ import collections
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -200,6 +202,18 @@ def test_token_files_round_trip(spark, docs, none, scratch):
     assert [r.doc_id for r in token_files.read_token_files(spark, f"{scratch}/t", [3, 99]).collect()] == [3]
 
 
+def test_cut_texts_encode_as_whole_ones():
+    """Random mixtures of what splits or joins tokens, made up for the test."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_files.Encoder(f.read())
+    parts = ["a", "Word", "é", "—", ",", ".", "'", "'s", "'ll", "1", "23", " ", " ", "\n", "\n", "\u00a0", "\u3000", "漢", "<|",
+             "\t", "’", "_", "\x85", "²", "🙂", "\u0301"]
+    chosen = random.Random(5)
+    texts = ["", None, " x", "x "] + ["".join(chosen.choices(parts, k=chosen.randint(0, 14))) for _ in range(20_000)]
+    want = [[*encoder.tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for t in texts]
+    assert encoder.encode(pa.array(texts, pa.string()), 2).to_pylist() == want
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, none):
     # Two invented languages, so that the words before tell which words may follow.
     words = [[f"{a}{b}" for b in "abcdefgh"] for a in ("x", "y")]
