@@ -6,8 +6,12 @@ share a class by their last letters.  The class is predicted by a
 maximum-entropy model: a softmax over the summed weights of hashed features of
 the history (the class before, the pair of classes before, and the class two back,
 skipping one).  Its gradient is summed over all histories by Spark tasks.
-Scoring is a numpy table look-up for whole batches of text; the counts of rare
-words, of which there is no bound, are joined by shuffling.
+
+That probability is then refined by the words themselves: by how often the word
+followed the one two back, the one before, and the two before.  These phrases
+are counted over all training texts in a table that grows with them.  It is dealt
+into buckets by hash; groups of texts send their phrases to the buckets, packed,
+and get the counts back, as they do for rare words.
 """
 
 from __future__ import annotations
@@ -33,6 +37,11 @@ STEPS = 16  # gradient updates
 PARTS = 8  # tasks that share the histories; each returns one sum of gradients
 PRIOR = 5.0  # pull of each weight towards 0, in tokens
 DISCOUNT = 0.5  # taken from each seen word's count for the unseen words of its class
+GROUP = 1_000_000  # tokens whose phrases are looked up together
+BUCKET = 2_000_000  # training tokens for each bucket of the table of phrases
+LEAST_BUCKETS = 64
+#: How often a context must be seen until its own counts weigh as much as the rest: one word skipped, one before, two before.
+TRUST = (2000.0, 500.0, 50.0)
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
 
 
@@ -82,6 +91,47 @@ def histories(classes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return (back * CLASSES + before) * CLASSES + classes
 
 
+def earlier(values: np.ndarray, first: np.ndarray, back: int, *begin) -> np.ndarray:
+    """For each token the value ``back`` tokens before it; ``begin`` stands before each text's first, second, ... token."""
+    out = np.empty_like(values)
+    out[back:] = values[:-back]
+    for i in range(back):
+        at = first[:-1] + i
+        out[at[at < first[1:]]] = begin[i]
+    return out
+
+
+def phrases(hashes: np.ndarray, first: np.ndarray, rare: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
+    """Each token's features of actual words: with the word before, the two before, and the one two back; and the rare words.
+
+    A feature is its bucket (upper half) and 32 bits in it, so the table grows with the buckets.
+    """
+    before, back = earlier(hashes, first, 1, END), earlier(hashes, first, 2, ~END, END)
+    one = mix(before * np.uint64(3) + hashes)
+    found = one, mix(one + back * np.uint64(5)), mix(back * np.uint64(7) + hashes), mix(hashes[rare])
+    half = np.uint64(32)
+    return tuple((k >> half) % np.uint64(buckets) << half | k & np.uint64(0xFFFFFFFF) for k in found)
+
+
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values of a sorted array, and where each begins."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return values[new], np.flatnonzero(new)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Small numbers compressed: all lowest bytes, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    size = int.from_bytes(packed[:4], "little")
+    planes = np.frombuffer(pa.decompress(packed[4:], 4 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel()
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, tail, n) of all texts: each distinct token's hash, tail class and count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,35 +249,70 @@ def scored(docs: DataFrame, held_out_rest: int = 2, folds: int = 7) -> DataFrame
     weights = train(history_counts(training, words, classes))
     table = (log_softmax(weights, features(np.arange(CLASSES ** 2))) / math.log(10)).astype(np.float32).ravel()
     model = docs.sparkSession.sparkContext.broadcast(Model(words, counts, classes, class_tokens, unseen, table))
+    groups, buckets = int(n) // GROUP + 1, max(LEAST_BUCKETS, int(n) // BUCKET + 1)
+    texts, known = int(counts[words == END][0]), int(v)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(group: pa.Table) -> pa.Table:
+        """The group's phrases by bucket, each with its count in the group's training texts."""
         m = model.value
-        inside = np.where(m.classes < SINGLES, 0.0, np.log10(np.maximum(m.counts - DISCOUNT, DISCOUNT)))
-        inside -= np.where(m.classes < SINGLES, 0.0, np.log10(m.class_tokens[m.classes]))
-        base = np.log10(m.counts + 1.0)
-        for batch in slices(batches):
-            hashes, tail, first = tokens(batch.column("text"))
-            place, own = look_up(hashes, tail, m.words, m.classes)
-            known = place >= 0
-            value = m.table[histories(own, first)] + np.where(known, inside[place], m.unseen[own])
-            rare = np.concatenate([[0], np.cumsum(~known)])[first]
-            yield pa.record_batch([
-                batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(first)),
-                pa.array(np.add.reduceat(known, first[:-1], dtype=np.int64)),
-                pa.array(np.add.reduceat(np.where(known, base[place], 0.0), first[:-1])),
-                pa.array(np.add.reduceat(value, first[:-1])),
-                pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(hashes[~known].view(np.int64)))],
-                ["doc_id", "held_out", "n_tokens", "known", "base", "value", "rare"])
-    parts = materialize(docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, known long, base double, "
-                                               "value double, rare array<long>")).withColumn("row", F.monotonically_increasing_id())
-    # A rare word was scored as unseen above; if it is known after all, its own share replaces that.
-    change = F.col("n") - DISCOUNT
-    inside = F.element_at(F.array(*[F.lit(float(u + math.log10(t))) for u, t in zip(unseen, class_tokens)]), F.col("tail") + 1)
-    rare = (parts.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left").groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("rare_base"),
-        F.sum(F.log10(change) - inside).alias("rare_value")))
-    add = lambda a, b: F.col(a) + F.coalesce(b, F.lit(0))
-    return parts.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", add("known", "rare_known").alias("n_known"), F.lit(int(n)).cast("long").alias("train_tokens"),
-        (add("base", "rare_base") - F.col("n_tokens") * math.log10(n + v + 1)).alias("base_score"),
-        add("value", "rare_value").alias("score"))
+        hashes, _, first = tokens(group.column("text").combine_chunks())
+        rare = look_up(hashes, hashes, m.words, m.words)[0] < 0
+        learned = np.repeat(~group.column("held_out").to_numpy(), np.diff(first))
+        keys = np.concatenate(phrases(hashes, first, rare, buckets))
+        order = np.argsort(keys)
+        keys, starts = runs(keys[order])
+        n = np.add.reduceat(np.concatenate([learned, learned, learned, learned[rare]])[order], starts, dtype=np.int64)
+        cut = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
+        some = np.flatnonzero(np.diff(cut))
+        low = keys.astype(np.uint32)
+        return pa.table({
+            "part": pa.array(np.full(len(some), group.column("part")[0].as_py(), np.int32)), "bucket": pa.array(some.astype(np.int32)),
+            "keys": pa.array([pack(np.diff(low[cut[b]:cut[b + 1]], prepend=np.uint32(0))) for b in some], pa.binary()),
+            "n": pa.array([pack(n[cut[b]:cut[b + 1]]) for b in some], pa.binary())})
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        """For each group's phrases in the bucket their counts in all groups."""
+        keys = [np.cumsum(unpack(k), dtype=np.uint32) for k in bucket.column("keys").to_pylist()]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        _, starts = runs(keys[order])
+        n = np.concatenate([unpack(x) for x in bucket.column("n").to_pylist()])[order]
+        total = np.empty(len(keys), np.uint32)
+        total[order] = np.repeat(np.add.reduceat(n, starts, dtype=np.int64), np.diff(starts, append=len(keys)))
+        return pa.table({"part": bucket.column("part"), "bucket": bucket.column("bucket"),
+                         "n": pa.array([pack(x) for x in np.split(total, ends)], pa.binary())})
+
+    def score(group: pa.Table, answers: pa.Table) -> pa.Table:
+        m = model.value
+        hashes, tail, first = tokens(group.column("text").combine_chunks())
+        place, own = look_up(hashes, tail, m.words, m.classes)
+        keys = np.concatenate(phrases(hashes, first, place < 0, buckets))
+        order = np.argsort(keys)
+        _, starts = runs(keys[order])
+        found = np.concatenate([unpack(x) for x in answers.sort_by("bucket").column("n").to_pylist()])
+        n = np.empty(len(keys))
+        n[order] = np.repeat(found, np.diff(starts, append=len(keys)))
+        one, two, skip, rare = np.split(n, np.arange(1, 4) * len(hashes))
+        count = m.counts[place].astype(float)
+        count[place < 0] = rare
+        inside = np.where(count > 0, np.log10(np.maximum(count - DISCOUNT, DISCOUNT) / m.class_tokens[own]), m.unseen[own])
+        chance = 10.0 ** (m.table[histories(own, first)] + np.where(own < SINGLES, 0.0, inside))
+        for seen, context, trust in ((skip, earlier(count, first, 2, texts, texts), TRUST[0]),
+                                     (one, earlier(count, first, 1, texts, texts), TRUST[1]),
+                                     (two, earlier(one, first, 1, texts, texts), TRUST[2])):
+            chance = (np.minimum(seen, context) + trust * chance) / (context + trust)
+        add = lambda values: pa.array(np.add.reduceat(values, first[:-1]))
+        n_tokens = np.diff(first)
+        return pa.table({
+            "doc_id": group.column("doc_id"), "held_out": group.column("held_out"), "n_tokens": pa.array(n_tokens),
+            "n_known": add((count > 0).astype(np.int64)), "train_tokens": pa.array(np.full(len(n_tokens), total_tokens)),
+            "base_score": pa.array(np.add.reduceat(np.log10(count + 1.0), first[:-1]) - n_tokens * math.log10(total_tokens + known + 1)),
+            "score": add(np.log10(chance))})
+
+    total_tokens = int(n)
+    parted = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
+    answers = (parted.groupBy("part").applyInArrow(ask, "part int, bucket int, keys binary, n binary")
+               .groupBy("bucket").applyInArrow(answer, "part int, bucket int, n binary"))
+    return parted.groupBy("part").cogroup(answers.groupBy("part")).applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -234,6 +234,18 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, none):
     assert language_model.scored(none).count() == 0
 
 
+def test_language_model_knows_phrases(spark):
+    # Invented words of one ending and equal counts, always in the same pairs; only the words themselves tell which follows.
+    chosen = random.Random(3)
+    pairs = [(f"a{i}zz", f"b{i}zz") for i in range(150)]
+    held = [i for i in range(3000) if zlib.crc32(str(i).encode()) % 7 == 2][:2]
+    def text(shift):
+        return " ".join(f"{pairs[i][0]} {pairs[(i + shift) % 150][1]}" for i in chosen.sample(range(150), 150))
+    rows = [(i, text(7 * (i == held[1]))) for i in range(400)]
+    score = {r.doc_id: r.score for r in language_model.scored(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert score[held[0]] > score[held[1]] + 150
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     body = "A long enough sentence that tells something about the matter at hand, with commas. "
     marked = ("<html><head><title>t</title></head><body><nav><ul><li><a href=/>Home</a></ul></nav><article><h1>T&eacute;</h1>"
