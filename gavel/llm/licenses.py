@@ -2,15 +2,18 @@
 
 Word shingles of the notice templates are winnowed (the smallest hash of every
 few neighbours is kept) into an inverted index, which is small and fixed.  Each
-document's shingles are looked up in it; only where one is found are the
-template and the text around it aligned, within a band of a few inserted or
-missing words.
+document's shingles are looked up in it; only where enough are found are the
+template and the text around it aligned: short notices within a band of a few
+inserted or missing words, whole licence texts by their common runs of words.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from difflib import SequenceMatcher
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +25,48 @@ from gavel.session import ship_package
 SHINGLE = 5  # words
 WINNOW = 4  # neighbouring shingles of which one is indexed
 BAND = 8  # words that may be inserted or missing
+LONG = 80  # words from which a template is aligned by its runs
+RUN = 3  # words that such a run has at least
+SEEDS = 0.1  # share of a long template's indexed shingles that must be found before it is aligned
 COVERAGE = 0.8  # share of a template's words that a notice has
 
-#: Notices by licence.
+#: The GNU licences' own header: the work, the licence and its version.
+GNU = ("This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+       "Public License as published by the Free Software Foundation, either version {} of the License")
+GNU_SHORT = "This work is licensed under the GNU {}General Public License, version {}."
+CREATIVE = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+            "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+#: Short notices by licence; whole texts are in the folder ``license_texts``.
 TEMPLATES = {
     "MIT": ("Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
-    "GPL-3.0": ("This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License"),
     "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met",),
+            "that the following conditions are met", "Licensed under the BSD License."),
+    "ISC": ("Released under the ISC License.", "Licensed under the ISC License."),
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
+    "EPL-1.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License v1.0 which accompanies this distribution",),
+    "EPL-2.0": ("This program and the accompanying materials are made available under the terms of the Eclipse Public "
+                "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0.",),
+    **{f"GPL-{v}.0": (GNU_SHORT.format("", v), GNU.format("program", "", v)) for v in (1, 2, 3)},
+    **{f"LGPL-{v}": (GNU_SHORT.format("Lesser ", v.removesuffix(".0")), GNU.format("library", "Lesser ", v.removesuffix(".0")),
+                     GNU.format("library", "Library ", v.removesuffix(".0"))) for v in ("2.0", "2.1", "3.0")},
+    "AGPL-3.0": (GNU_SHORT.format("Affero ", 3), GNU.format("program", "Affero ", 3)),
+    **{f"CC-{short}-4.0": (f"Licensed under CC {short} 4.0.",
+                           f"This work is licensed under a Creative Commons {name} 4.0 International License.")
+       for short, name in CREATIVE.items()},
 }
 
 
+def whole_texts() -> dict[str, str]:
+    """The full texts of common licences."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))}
+
+
 def shingles(words: np.ndarray) -> np.ndarray:
     """A hash of each word and the SHINGLE - 1 words after it."""
     n = max(len(words) - SHINGLE + 1, 0)
@@ -67,6 +92,12 @@ def align(text: list[int], template: list[int], shift: int) -> tuple[int, int, i
     return found[0], -found[1], found[2]
 
 
+def align_runs(text: list[int], template: list[int]) -> tuple[int, int, int]:
+    """(matched words, start, end) of the runs of words that a long template and the text share in order."""
+    runs = [r for r in SequenceMatcher(None, template, text, autojunk=False).get_matching_blocks() if r.size >= RUN]
+    return (sum(r.size for r in runs), runs[0].b, runs[-1].b + runs[-1].size) if runs else (0, 0, 0)
+
+
 def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None = None,
                     coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, notices) of every document: licence, coverage of its template, first word and word after the last.
@@ -77,6 +108,8 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | Non
     """
     ship_package(docs.sparkSession)
     names = [(name, t) for name, texts in (templates or TEMPLATES).items() for t in texts]
+    if templates is None:
+        names += whole_texts().items()
     words = split_words(pa.array([t for _, t in names]), ALPHANUMERIC, lower=True)
     hashes = hash_words(words)
     known = [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
@@ -87,19 +120,28 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | Non
             place = at + int(np.argmin(found[at:at + WINNOW]))
             index[int(found[place])].add((number, place))
     keys, lists = np.array(sorted(index), np.uint64), [w.tolist() for w in known]
+    seeds = Counter(number for places in index.values() for number, _ in places)
     notice = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def notices(own: np.ndarray, places: list[tuple[int, int]]) -> list[dict]:
-        starts = {(number, place - at) for place, key in places for number, at in index[key]}
-        found, tried = [], {}
-        for number, start in sorted(starts):
-            if start - tried.get(number, -BAND - 1) <= BAND // 2:  # the same notice, a few words on
-                continue
-            tried[number] = start
-            template, low = lists[number], max(0, start - BAND)
-            matched, a, b = align(own[low:start + len(lists[number]) + BAND].tolist(), template, start - low)
-            if matched >= coverage * len(template):
-                found.append((-matched, -matched / len(template), a + low, b + low, names[number][0]))
+        starts = defaultdict(list)
+        for place, key in places:
+            for number, at in index[key]:
+                starts[number].append(place - at)
+        found = []
+        for number, shifts in starts.items():
+            template, shifts = lists[number], sorted(shifts)
+            margin, tried = max(BAND, len(template) // 10), None
+            for i, start in enumerate(shifts):
+                if tried is not None and start - tried <= margin // 2:  # the same notice, a few words on
+                    continue
+                if len(template) >= LONG and bisect_right(shifts, start + margin // 2) - i < SEEDS * seeds[number]:
+                    continue
+                tried, low = start, max(0, start - margin)
+                text = own[low:start + len(template) + margin].tolist()
+                matched, a, b = align_runs(text, template) if len(template) >= LONG else align(text, template, start - low)
+                if matched >= coverage * len(template):
+                    found.append((-matched, -matched / len(template), a + low, b + low, names[number][0]))
         out: list[dict] = []
         for _, share, a, b, name in sorted(found):
             if all(b <= x["start"] or a >= x["end"] for x in out):

@@ -187,6 +187,20 @@ def test_license_notices(docs, none, spark):
     assert licenses.license_notices(none).count() == 0
 
 
+def test_whole_licences_and_versions(spark):
+    whole = licenses.whole_texts()
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public "
+              "License as published by the Free Software Foundation; either version {} of the License, or any later version.")
+    texts = {name: f"Some words before. {text} {PLAIN}" for name, text in whole.items()}
+    rows = [*texts.items(), ("GPL-2.0", header.format("", 2)), ("GPL-3.0", header.format("", 3)), ("AGPL-3.0", header.format("Affero ", 3)),
+            ("LGPL-2.1", header.replace("program", "library").format("Lesser ", 2.1))]
+    frame = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = by_id(licenses.license_notices(frame), "notices")
+    assert [[n.license for n in found[i][0]] for i in range(len(rows))] == [[name] for name, _ in rows]
+    for i, text in enumerate(whole.values()):
+        assert (found[i][0][0].start, found[i][0][0].end) == (3, 3 + len(re.findall("[a-z0-9]+|[^\\x00-\\x7f]+", lower(text))))
+
+
 def test_token_files_round_trip(spark, docs, none, scratch):
     from tokenizers import Tokenizer
 
