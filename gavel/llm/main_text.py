@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gavel.session import ship_package
 
 LABELLED = 5_000  # pages that the model is learned from, at most
-CLIP = {"tag": 1.0, "size": 1.0, "links": 2.0, "name": 3.0, "place": 8.0}  # most that one feature says, as log-odds
+CLIP = {"tag": 1.0, "size": 1.0, "links": 2.0, "name": 3.0, "place": 8.0, "marked": 6.0}  # most that one feature says, as log-odds
 
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("head script style template noscript svg math iframe object select textarea canvas audio video".split())
@@ -34,13 +34,16 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: An element that ends an open one of these kinds.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
-#: Elements and words of class or id that mark what isn't the article.
+#: Elements that aren't the article, and words of class or id that speak against it.
 OUTSIDE_TAGS = frozenset("nav header footer aside form button dialog menu".split())
 OUTSIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar widget".split())
 MAIN = ("article", "main")
+#: What such a word says about its element, and about those within it.
+MARKED = {"marked itself": -6.0, "marked within": -3.0}
+MOST = 4  # times the page's other text that an element holds if it is the page's wrapper
 #: Names that authors give to the article's container, where no page teaches them.
 CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 #: Elements that hold anything; their tags say nothing.
@@ -52,6 +55,7 @@ class Element(NamedTuple):
     names: frozenset
     parent: int
     outside: bool
+    marked: bool
 
 
 class Page(HTMLParser):
@@ -59,7 +63,7 @@ class Page(HTMLParser):
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.elements, self.blocks = [Element("page", frozenset(), -1, False)], []
+        self.elements, self.blocks = [Element("page", frozenset(), -1, False, False)], []
         self.open, self.hidden, self.inline_hidden = [0], [], []
         self.text: list[str] = []
         self.linked, self.links, self.in_link = 0, Counter(), 0
@@ -99,9 +103,9 @@ class Page(HTMLParser):
             for other in ("p", *ENDS.get(tag, ())):
                 if self.elements[self.open[-1]].tag == other:
                     self.open.pop()
-            outside = tag in OUTSIDE_TAGS or bool(names & OUTSIDE_WORDS) and tag not in ("html", "body", "main")
+            marked = bool(names & OUTSIDE_WORDS) and tag not in ("html", "body", *MAIN)
             self.open.append(len(self.elements))
-            self.elements.append(Element(tag, names, self.open[-2], outside))
+            self.elements.append(Element(tag, names, self.open[-2], tag in OUTSIDE_TAGS, marked))
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
@@ -120,6 +124,25 @@ class Page(HTMLParser):
             self.linked += len(data) * bool(self.in_link)
 
 
+def marked_elements(page: Page, size: Counter, holds: list[bool]) -> list[bool]:
+    """Elements whose names speak against them, without wrappers of an article or of most of the page's text."""
+    marked = [e.marked and not h for e, h in zip(page.elements, holds)]
+    loose = [size[i] for i in range(len(marked))]  # text that isn't in a marked or outside element further down
+    for i in range(len(marked) - 1, 0, -1):
+        if not marked[i] and (holds[i] or not page.elements[i].outside):
+            loose[page.elements[i].parent] += loose[i]
+    rest, closed = loose[0], [False] * len(marked)
+    for i, e in enumerate(page.elements[1:], 1):
+        closed[i] = closed[e.parent] or (e.outside and not holds[i])
+        if marked[i] and not closed[i]:
+            if loose[i] > MOST * rest:
+                marked[i] = False
+                rest += loose[i]
+            else:
+                closed[i] = True
+    return marked
+
+
 def describe(page: Page) -> tuple[list[list[str]], list[bool], list[bool]]:
     """For each element its features, whether it is certainly outside, and whether it lies in a marked article."""
     size = Counter()
@@ -128,18 +151,22 @@ def describe(page: Page) -> tuple[list[list[str]], list[bool], list[bool]]:
     holds = [e.tag in MAIN and not e.outside for e in page.elements]
     for i in range(len(holds) - 1, 0, -1):
         holds[page.elements[i].parent] |= holds[i]
-    features, outside, inside = [], [], []
+    marked = marked_elements(page, size, holds)
+    features, outside, inside, within = [], [], [], []
     for i, e in enumerate(page.elements):
         # A form or banner around the whole page doesn't make its article go.
         outside.append((e.outside and not holds[i]) or (i > 0 and outside[e.parent]))
         inside.append((e.tag in MAIN and not e.outside) or (i > 0 and inside[e.parent]))
+        within.append(e.tag not in MAIN and (marked[i] or (i > 0 and within[e.parent])))
         own = [f"tag {'any' if e.tag in CONTAINERS else e.tag}", *(f"name {n}" for n in sorted(e.names))]
         if size[i]:
             own += [f"size {min(int(math.log2(size[i])), 10)}", f"links {int(3 * min(1, page.links[i] / size[i]))}"]
-        if holds[0]:
+        if within[i]:
+            own.append(f"marked {'itself' if marked[i] else 'within'}")
+        if holds[0] and not (within[i] and inside[i]):
             own.append(f"place {inside[i]}")
         features.append(own)
-    return features, outside, inside
+    return features, outside, [i and not w for i, w in zip(inside, within)]
 
 
 class Model(NamedTuple):
@@ -155,6 +182,7 @@ def learn(counts: dict[tuple[str, int], int]) -> Model:
         ratio = math.log((counts.get((name, 1), 0) + 0.5) / total[1]) - math.log((counts.get((name, 0), 0) + 0.5) / total[0])
         most = CLIP[name.split(" ")[0]]
         odds[name] = max(-most, min(most, ratio))
+    odds |= MARKED
     follow = []
     for parent, prior in ((0, (0.9, 0.1)), (1, (0.1, 0.9))):  # half the weight, for pages built unlike the labelled ones
         n = [counts.get((f"parent {parent}", s), 0) + prior[s] for s in (0, 1)]

@@ -271,3 +271,13 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     found = {r.page_id: r.text for r in main_text.extracted(pages).collect()}
     assert found[0] == f"Té\n{body}x y\nshort"
     assert found[20] == f"Title\n{body}more\n{body.strip()}" and found[21] == found[22] == ""
+
+
+def test_names_do_not_exclude_articles_or_wrappers(spark):
+    body = "A long enough sentence that tells something about the matter at hand, with commas. "
+    texts = f"<p>{body}<p>{body}<p>{body}"
+    pages = [f'<nav>Home</nav><article class="post category-social">{texts}</article>',
+             f'<nav>Home</nav><article class="post has-comments">{texts}<div class=comments><p>{body}</div></article>',
+             f'<div class="layout has-sidebar"><div class=menu>Home</div><div>{texts}</div><div id=comments><p>{body}<p>{body}</div></div>']
+    frame = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.text for r in main_text.extracted(frame).collect()} == {"\n".join([body.strip()] * 3)}
