@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.llm import decontaminate, language_model, licenses, main_text, mixture, quality, sharding, simhash, token_files
+from gavel.llm import alignment, decontaminate, language_model, licenses, main_text, minhash, mixture, quality, sharding, simhash, token_files
 from gavel.session import new_run_dir
 
 
@@ -68,3 +68,16 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extracted(table(spark, data_dir, "pages"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual its links are in the corpus."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    groups = alignment.aligned(table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                               os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.link_statistics(groups)
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that share at least 85 in a hundred of their phrases, as groups of which one document is kept."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents"))
