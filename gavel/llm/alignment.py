@@ -29,7 +29,7 @@ from gavel.llm.token_files import REMEMBERED, Encoder
 from gavel.session import new_run_dir, ship_package
 
 GROUPS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
-SLICE_TOKENS = 2_000_000  # tokens whose links a task holds at once, at least one text
+SLICE_TOKENS = 1_000_000  # tokens whose links a task holds at once, at least one text
 LINKS = 4_000_000  # links expanded at once
 NO_IDS = np.zeros(0, np.int32)
 
@@ -83,7 +83,7 @@ class PieceTokens(dict):
         edges = np.flatnonzero(cut)
         words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
         different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self) > 2 * REMEMBERED:
+        if len(self) > REMEMBERED:
             self.clear()
             self[" "] = self.lone
         new = [w for w in different if w not in self]
@@ -179,15 +179,12 @@ def align(texts: pa.Array, a: ByteTokens, b: PieceTokens) -> list[pa.Array]:
     return [pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.astype(np.int32))) for first, values in lists]
 
 
-def aligned(docs: DataFrame, byte_model_file: str, piece_model_file: str) -> DataFrame:
-    """(doc_id, a_ids, b_ids, a_sizes, b_sizes): both tokenizers' ids of every document and the sizes of its groups.
+def _chosen(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    Group k holds the next a_sizes[k] ids of the byte-level tokenizer and the
-    next b_sizes[k] ids of the sentence-piece tokenizer.  Each text is read
-    with a space before it.  Null and empty texts have no tokens, nor do texts
-    whose tokens don't spell them exactly.  Rows keep their own result if they
-    repeat or lack a doc_id.
-    """
+
+def _cut(docs: DataFrame, byte_model_file: str, piece_model_file: str):
+    """Step that turns batches of documents into batches of GROUPS."""
     ship_package(docs.sparkSession)
     with open(byte_model_file, encoding="utf-8") as f, open(piece_model_file, "rb") as g:
         models = docs.sparkSession.sparkContext.broadcast((f.read(), g.read()))
@@ -196,7 +193,19 @@ def aligned(docs: DataFrame, byte_model_file: str, piece_model_file: str) -> Dat
         for batch in slices(batches):
             yield pa.record_batch([batch.column("doc_id"), *align(batch.column("text"), *tokenizers(*models.value))],
                                   ["doc_id", "a_ids", "b_ids", "a_sizes", "b_sizes"])
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, f"doc_id long, {GROUPS}")
+    return cut
+
+
+def aligned(docs: DataFrame, byte_model_file: str, piece_model_file: str) -> DataFrame:
+    """(doc_id, a_ids, b_ids, a_sizes, b_sizes): both tokenizers' ids of every document and the sizes of its groups.
+
+    Group k holds the next a_sizes[k] ids of the byte-level tokenizer and the
+    next b_sizes[k] ids of the sentence-piece tokenizer.  Each text is read
+    with a space before it.  Null and empty texts have no tokens, nor do texts
+    whose tokens don't spell them exactly.  Rows keep their own result if they
+    repeat or lack a doc_id.
+    """
+    return _chosen(docs).mapInArrow(_cut(docs, byte_model_file, piece_model_file), f"doc_id long, {GROUPS}")
 
 
 def expand(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray, owner: np.ndarray) -> Iterator[tuple]:
@@ -267,11 +276,12 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             at = stop
 
 
-def _links(size: int):
+def _links(size: int, cut):
+    """Step from batches of documents to the links of their groups, slice by slice."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows of texts with their pairs by position, and after each slice one row with its different pairs."""
         names = ["slice", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "positions", "times", "pairs", "texts"]
-        for number, batch in enumerate(_slices(batches, size)):
+        for number, batch in enumerate(_slices(cut(batches), size)):
             n = batch.num_rows
             lists = [batch.column(c) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes")]
             a, b, a_sizes, b_sizes = (x.flatten().to_numpy().astype(np.int64) for x in lists)
@@ -312,18 +322,18 @@ def _answer(texts: pa.Table, answers: pa.Table) -> pa.Table:
     return kept.append_column("n_best", sums[0]).append_column("count_sum", sums[1]).append_column("groups_sha256", texts.column("groups_sha256"))
 
 
-def link_statistics(groups: DataFrame) -> DataFrame:
-    """Per document of ``aligned``: its tokens, groups and links, and how usual its links are in the corpus.
+def link_statistics(docs: DataFrame, byte_model_file: str, piece_model_file: str) -> DataFrame:
+    """Per document the size of its alignment (see ``aligned``), and how usual its links are in the corpus.
 
     Two ids are linked where they share a group, and the count of a pair is the
     number of documents that link it.  n_best counts the links to the id that
     the first one is most often linked to (all of them, if they tie), and count_sum adds up
     the counts of all links.  groups_sha256 is the digest of the groups.
     """
-    spark = groups.sparkSession
-    ship_package(spark)
+    spark = docs.sparkSession
     path = f"{new_run_dir(spark, 'alignment')}/links"
-    groups.mapInArrow(_links(SLICE_TOKENS), "slice long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+    links = _links(SLICE_TOKENS, _cut(docs, byte_model_file, piece_model_file))
+    _chosen(docs).mapInArrow(links, "slice long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
                       "positions array<int>, times array<long>, pairs array<long>, texts array<long>").write.parquet(path)
     rows = spark.read.parquet(path)
     asked = rows.where("pairs IS NOT NULL").select(F.col("slice").alias("asker"), F.posexplode(F.arrays_zip("pairs", "texts")).alias("position", "x"))

@@ -73,9 +73,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers correspond in each document, and how usual its links are in the corpus."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    groups = alignment.aligned(table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
-                               os.path.join(folder, "piece_bpe_32k.model"))
-    return alignment.link_statistics(groups)
+    return alignment.link_statistics(table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

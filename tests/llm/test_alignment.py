@@ -75,9 +75,14 @@ def test_links_match_a_plain_alignment(spark, texts, monkeypatch, tokens, links)
     monkeypatch.setattr(alignment, "LINKS", links)
     rows = [(i if i != 7 else None, t, "clash", 0, "clash") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    found = alignment.link_statistics(alignment.aligned(docs, *files())).collect()
+    found = alignment.link_statistics(docs, *files()).collect()
     assert {r.doc_id: tuple(r)[1:] for r in found} == {r[0]: want for r, want in zip(rows, plain(texts))}
     assert len(found) == len(texts)
+    groups = {r.doc_id: r for r in alignment.aligned(docs, *files()).collect()}
+    for row in found:
+        group = groups[row.doc_id]
+        assert (len(group.a_ids), len(group.b_ids), len(group.a_sizes)) == (row.n_a, row.n_b, row.n_groups)
+        assert (sum(group.a_sizes), sum(group.b_sizes), len(group.b_sizes)) == (row.n_a, row.n_b, row.n_groups)
 
 
 def test_long_stretches_are_linked_in_parts():
@@ -92,7 +97,7 @@ def test_long_stretches_are_linked_in_parts():
 
 
 def test_empty_table_has_no_rows(spark):
-    assert alignment.link_statistics(alignment.aligned(spark.createDataFrame([], SCHEMA), *files())).count() == 0
+    assert alignment.link_statistics(spark.createDataFrame([], SCHEMA), *files()).count() == 0
 
 
 def test_galloping_finds_positions():
