@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.text import slices, utf8
-from gavel.llm.token_files import REMEMBERED, Encoder
+from gavel.llm.token_files import Encoder
 from gavel.session import new_run_dir, ship_package
 
 GROUPS = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 SLICE_TOKENS = 1_000_000  # tokens whose links a task holds at once, at least one text
 LINKS = 4_000_000  # links expanded at once
+REMEMBERED = 150_000  # pieces of text whose ids a worker keeps from one slice to the next
 NO_IDS = np.zeros(0, np.int32)
 
 
@@ -50,12 +52,14 @@ class ByteTokens:
         self.bytes = pa.array([bytes(byte.get(x, 0) for x in names.get(i, "")) for i in range(max(names) + 1)], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.encoder) > REMEMBERED:
+            self.encoder.clear()
         ids = self.encoder.encode(texts, 0)
         ends = ids.offsets.to_numpy()
         return np.delete(ids.values.to_numpy(), ends[1:] - 1), ends - np.arange(len(ends))
 
 
-class PieceTokens(dict):
+class PieceTokens:
     """A sentence-piece BPE tokenizer that puts a space before each text.
 
     No piece of its vocabulary has a space after another character, so a text's
@@ -66,13 +70,11 @@ class PieceTokens(dict):
     def __init__(self, model: bytes) -> None:
         import sentencepiece
 
-        super().__init__()
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         count, space = self.pieces.get_piece_size(), "▁"
         self.bytes = pa.array([bytes([int(p[3:5], 16)]) if self.pieces.is_byte(i) else p.replace(space, " ").encode()
                                for i, p in enumerate(map(self.pieces.id_to_piece, range(count)))], pa.large_binary())
-        self.lone = np.array([self.pieces.piece_to_id(space)], np.int32).tobytes()
-        self[" "] = self.lone
+        self.space = self.pieces.piece_to_id(space)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts that start with the space, and the number of each text's first id."""
@@ -83,14 +85,9 @@ class PieceTokens(dict):
         edges = np.flatnonzero(cut)
         words = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
         different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self) > REMEMBERED:
-            self.clear()
-            self[" "] = self.lone
-        new = [w for w in different if w not in self]
-        for word, ids in zip(new, self.pieces.encode([w[1:] for w in new], num_threads=1)):
-            self[word] = np.array(ids, np.int32).tobytes()
-        found = [self[w] for w in different]
-        ids = pa.LargeListArray.from_arrays(np.cumsum([0, *[len(x) // 4 for x in found]]), np.frombuffer(b"".join(found), np.int32))
+        found = self.pieces.encode([w[1:] for w in different], num_threads=1)
+        found = [ids or [self.space] for ids in found]  # a space at the end stands alone
+        ids = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, found)]), np.fromiter(chain.from_iterable(found), np.int32))
         taken = ids.take(words.indices)
         return taken.values.to_numpy(), taken.offsets.to_numpy()[np.searchsorted(edges, ends)]
 
