@@ -29,23 +29,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gavel.sources import records
+
 BUCKET = "bucket"
 VERSION = "version"
 DEFAULT_BUCKETS = 64
 
 
-def _folder(spark: SparkSession, path: str):
-    """A Hadoop path and its file system."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _names(spark: SparkSession, path: str) -> list[str]:
-    """Names in a folder, in order; none when it does not exist."""
-    fs, jpath = _folder(spark, path)
-    return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
-
-
 class MaintainedTable:
     def __init__(self, root: str, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame],
                  derive: Callable[[DataFrame], DataFrame] = lambda rows: rows, buckets: int = DEFAULT_BUCKETS):
@@ -64,14 +54,15 @@ class MaintainedTable:
         self.refresh(rows.sparkSession, rows.schema)
 
     def refresh(self, spark: SparkSession, schema: T.StructType,
-                publish: Callable[[DataFrame, DataFrame], None] | None = None) -> None:
+                publish: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
         """Merge the batches taken in since the last refresh; ``schema`` is theirs.
 
-        ``publish`` is called with the new result of the touched buckets and the
-        arrived rows before they become current, so a stop repeats it.
+        ``publish`` is called with the new result of the touched buckets, the
+        arrived rows and the number of their last batch before they become
+        current, so a stop repeats it.
         """
         current = self._current(spark)
-        epochs = [e for e in _names(spark, f"{self.root}/arrived") if int(e) > current["epoch"]]
+        epochs = [e for e in records.names(spark, f"{self.root}/arrived") if int(e) > current["epoch"]]
         written = [path for e in epochs if (path := self._complete(spark, f"{self.root}/arrived/{e}"))]
         if current["schemas"] and not written:
             return
@@ -87,9 +78,9 @@ class MaintainedTable:
         schemas = {"input": self._write(self.combine(rows), "input", version)}
         state = self._read(spark, "input", buckets, schemas)
         schemas["result"] = self._write(self.derive(state), "result", version)
-        if publish is not None:
-            publish(self._read(spark, "result", buckets, schemas), arrived)
         epoch = max((int(e) for e in epochs), default=current["epoch"])
+        if publish is not None:
+            publish(self._read(spark, "result", buckets, schemas), arrived, epoch)
         self._switch(spark, {"epoch": epoch, "buckets": current["buckets"] | buckets, "schemas": schemas})
 
     def result(self, spark: SparkSession) -> DataFrame:
@@ -117,23 +108,12 @@ class MaintainedTable:
 
     def _complete(self, spark: SparkSession, folder: str) -> str | None:
         """The last completely written copy of a batch."""
-        copies = [f"{folder}/{name}" for name in _names(spark, folder)]
-        return next((c for c in reversed(copies) if "_SUCCESS" in _names(spark, c)), None)
+        copies = [f"{folder}/{name}" for name in records.names(spark, folder)]
+        return next((c for c in reversed(copies) if "_SUCCESS" in records.names(spark, c)), None)
 
     def _current(self, spark: SparkSession) -> dict:
-        names = [n for n in _names(spark, f"{self.root}/current") if n.endswith(".json")]
-        if not names:
-            return {"epoch": -1, "buckets": {}, "schemas": None}
-        return json.loads(spark.read.text(f"{self.root}/current/{names[-1]}", wholetext=True).first()[0])
+        return records.latest(spark, f"{self.root}/current") or {"epoch": -1, "buckets": {}, "schemas": None}
 
     def _switch(self, spark: SparkSession, current: dict) -> None:
-        """Make a version current: written under another name first, so it is seen whole or not at all."""
-        name = f"{time.time_ns():020d}"
-        fs, hidden = _folder(spark, f"{self.root}/current/_{name}")
-        with_text = fs.create(hidden, False)
-        try:
-            with_text.write(bytearray(json.dumps(current).encode()))
-        finally:
-            with_text.close()
-        if not fs.rename(hidden, _folder(spark, f"{self.root}/current/{name}.json")[1]):
-            raise OSError(f"could not switch {self.root} to its new version")
+        """Make a version current."""
+        records.write(spark, f"{self.root}/current", current)

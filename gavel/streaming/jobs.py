@@ -6,14 +6,16 @@ arrived, brings the table up to date and stops; calling it again with the same
 ``out_dir`` resumes from the checkpoint.  ``trigger`` takes other Structured
 Streaming triggers that end (for example ``{"once": True}``).
 
-Each micro-batch is stored once as it arrives, and the table is refreshed once
-per call, in the buckets that the new rows touch (``sources/maintained.py``).
-Results depend on neither the order of arrival nor the split into batches.
+Each micro-batch is stored once as it arrives and merged at once, in the
+buckets that its rows touch (``sources/maintained.py``), so the table and the
+sinks follow the stream while it runs.  Results depend on neither the order of
+arrival nor the split into batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +27,50 @@ from gavel.operators import items as I
 from gavel.operators import links as L
 from gavel.operators import listing as S
 from gavel.operators import monitor as M
-from gavel.plans.common import output_dir, write_table
+from gavel.plans.common import output_dir
 from gavel.plans.lake import publish, rows_in_sinks
 from gavel.schemas import AUCTION_COLUMNS, BID_COLUMNS
+from gavel.sources import records
 from gavel.sources.maintained import DEFAULT_BUCKETS, MaintainedTable
 from gavel.sources.tables import read_stream
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
 
-def _maintain(stream: DataFrame, table: MaintainedTable, trigger: dict | None, publish_changes=None) -> DataFrame:
-    """Take in what has arrived, refresh the table and return its result."""
+def _maintain(stream: DataFrame, table: MaintainedTable, trigger: dict | None, publish_changes=None,
+              report: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Merge each batch into the table as it arrives, and return the table's result when the stream has ended.
+
+    A ``report`` over the whole result is written anew after each batch and returned instead.
+    """
+    spark, schema = stream.sparkSession, stream.schema
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        table(batch, epoch)
+        table.refresh(spark, schema, publish_changes)
+        if report is not None:
+            _write_report(report(table.result(spark)), table.root)
+
     (stream.writeStream.option("checkpointLocation", f"{table.root}/_checkpoint")
-     .trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(table).start().awaitTermination())
-    table.refresh(stream.sparkSession, stream.schema, publish_changes)
-    return table.result(stream.sparkSession)
+     .trigger(**(trigger or DEFAULT_TRIGGER)).foreachBatch(merge).start().awaitTermination())
+    table.refresh(spark, schema, publish_changes)  # makes an empty table where nothing has arrived yet
+    if report is None:
+        return table.result(spark)
+    if records.latest(spark, f"{table.root}/report") is None:
+        _write_report(report(table.result(spark)), table.root)
+    return current_report(spark, table.root)
+
+
+def _write_report(rows: DataFrame, root: str) -> None:
+    """Write a report beside the earlier ones, which readers may still use, and make it the current one."""
+    path = f"{root}/reports/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    records.write(rows.sparkSession, f"{root}/report", {"path": path})
+
+
+def current_report(spark: SparkSession, root: str) -> DataFrame:
+    """The report that a running or ended stream wrote last under its output folder."""
+    return spark.read.parquet(records.latest(spark, f"{root}/report")["path"])
 
 
 # ---- stored bids ----------------------------------------------------------------
@@ -121,14 +152,20 @@ def _finished(facts: DataFrame) -> DataFrame:
 
 def _send_finished(spark: SparkSession, data_dir: str, root: str, trigger: dict | None, file_glob: str | None,
                    max_files: int | None, buckets: int, sinks: Sequence[str], jdbc_url: str | None) -> DataFrame:
-    """Finished auctions, kept as a table and sent to every enabled sink as they close."""
+    """Finished auctions, kept as a table and sent to every enabled sink as they close.
+
+    Each sink records the last batch whose auctions it holds, so after a stop
+    in one sink the others are not written again.
+    """
     facts = K.parse_pages(read_stream(spark, data_dir, "auction_snapshots", file_glob, max_files))
     keyed = facts.withColumn("auction_id", link_parts(F.col("auction_link"))["auction_id"])
 
-    def send(auctions: DataFrame, arrived: DataFrame) -> None:
+    def send(auctions: DataFrame, arrived: DataFrame, epoch: int) -> None:
+        waiting = [s for s in sinks if (records.latest(spark, f"{root}/sent/{s}") or {"epoch": -1})["epoch"] < epoch]
         changed = auctions.join(arrived.select("auction_id").distinct(), "auction_id", "left_semi")
-        bids = changed.select("auction_id", F.inline("bids"))
-        publish(spark, changed, bids, root, sinks, jdbc_url)
+        if waiting and not changed.isEmpty():
+            publish(spark, changed, changed.select("auction_id", F.inline("bids")), root, waiting, jdbc_url,
+                    lambda sink: records.write(spark, f"{root}/sent/{sink}", {"epoch": epoch}))
 
     table = MaintainedTable(root, ["auction_id"], _polls_that_count, _finished, buckets)
     return _maintain(keyed.filter("auction_id IS NOT NULL"), table, trigger, send)
@@ -203,8 +240,8 @@ def stream_item_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     root = output_dir(spark, "stream_item_summary", out_dir)
     stream = _tagged(read_stream(spark, data_dir, "auction", file_glob_auctions, max_files),
                      read_stream(spark, data_dir, "bid_history", file_glob_bids, max_files))
-    summaries = _maintain(stream, MaintainedTable(root, ["auction_id"], _combine_tagged, _summaries, buckets), trigger)
-    return write_table(I.item_summary(summaries), f"{root}/item_summary")
+    return _maintain(stream, MaintainedTable(root, ["auction_id"], _combine_tagged, _summaries, buckets), trigger,
+                     report=I.item_summary)
 
 
 # ---- lake listing and fleet -------------------------------------------------------------
@@ -216,14 +253,15 @@ def stream_lake_freshness(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Freshness decisions kept current while object listings and fleet polls arrive.
 
     Distinct object times and poll times are kept; the decisions are taken over
-    them once per call, each counting only objects at or before its poll.
+    them with each batch, each counting only objects at or before its poll.
     """
     root = output_dir(spark, "stream_lake_freshness", out_dir)
     objects = read_stream(spark, data_dir, "lake_objects", file_glob_objects, max_files)
     fleet = read_stream(spark, data_dir, "fleet_status", file_glob_fleet, max_files)
     stream = (objects.select(F.lit("object").alias("kind"), F.col("last_modified").alias("t"))
               .unionByName(fleet.select(F.lit("poll").alias("kind"), F.col("as_of").alias("t"))))
-    times = _maintain(stream, MaintainedTable(root, ["kind", "t"], DataFrame.distinct, buckets=buckets), trigger)
-    decisions = M.lake_freshness(times.filter("kind = 'object'").select(F.col("t").alias("last_modified")),
-                                 times.filter("kind = 'poll'").select(F.col("t").alias("as_of")))
-    return write_table(decisions, f"{root}/freshness")
+
+    def decisions(times: DataFrame) -> DataFrame:
+        return M.lake_freshness(times.filter("kind = 'object'").select(F.col("t").alias("last_modified")),
+                                times.filter("kind = 'poll'").select(F.col("t").alias("as_of")))
+    return _maintain(stream, MaintainedTable(root, ["kind", "t"], DataFrame.distinct, buckets=buckets), trigger, report=decisions)

@@ -9,10 +9,12 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gavel.operators import cleaning as C
 from gavel.plans import analysis, capture, lake, links, monitor
 from gavel.schemas import BID_COLUMNS
+from gavel.sources import lake as L
 from gavel.sources.maintained import MaintainedTable
 from gavel.streaming import jobs
 
@@ -173,3 +175,49 @@ def test_every_sink_holds_each_closed_auction(spark, sf001, scratch):
     assert len(rows) == 2 * len(finished)
     for r in rows:
         assert r.bid_rows == captured[r.collector_id, r.auction_link]
+
+
+def test_table_and_sinks_follow_each_batch(spark, sf001, scratch, monkeypatch):
+    """Four batches in one run: finished auctions reach the table and both sinks with the batch that closes them."""
+    os.makedirs(f"{scratch}/in")
+    _publish(_split(sf001, "auction_snapshots", f"{scratch}/in", seed=9), "auction_snapshots")
+    refresh, seen = MaintainedTable.refresh, []
+
+    def watched(table, *args):
+        refresh(table, *args)
+        held = {r.auction_id for r in table.result(spark).collect()}
+        in_lake = {r.auction_id for r in L.read_lake_auctions(spark, f"{scratch}/out/lake")[0].collect()} if held else set()
+        in_csv = {int(p.split("id=")[1]) for p, folders, _ in os.walk(f"{scratch}/out/bid_csv") if "/id=" in p}
+        seen.append((held, in_lake, in_csv))
+    monkeypatch.setattr(MaintainedTable, "refresh", watched)
+    jobs.stream_publish_auctions(spark, f"{scratch}/in", f"{scratch}/out", file_glob="auction_snapshots-*.parquet", max_files=1)
+    during = seen[:PARTS]
+    sizes = [len(held) for held, _, _ in during]
+    assert sizes == sorted(sizes) and len(set(sizes)) > 2
+    assert all(held == in_lake == in_csv for held, in_lake, in_csv in during)
+
+
+@pytest.mark.parametrize("broken, other", [("write_lake", "write_bid_csv"), ("write_bid_csv", "write_lake")])
+def test_a_stop_in_one_sink_repeats_only_that_sink(spark, sf001, scratch, monkeypatch, broken, other):
+    os.makedirs(f"{scratch}/in")
+    _publish(_split(sf001, "auction_snapshots", f"{scratch}/in", seed=2)[:1], "auction_snapshots")
+    calls = collections.Counter()
+    real = {"write_lake": L.write_lake, "write_bid_csv": L.write_bid_csv}
+
+    def counted(name):
+        def write(*args):
+            if os.path.basename(args[-1 if name == "write_lake" else 1]) in ("lake", "bid_csv"):  # not the lake's own bid files
+                calls[name] += 1
+                if name == broken and calls[name] == 1:
+                    raise OSError("made to fail")
+            real[name](*args)
+        return write
+    for name in real:
+        monkeypatch.setattr(L, name, counted(name))
+    kwargs = {"out_dir": f"{scratch}/out", "file_glob": "auction_snapshots-*.parquet"}
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_publish_auctions(spark, f"{scratch}/in", **kwargs)
+    sent = jobs.stream_publish_auctions(spark, f"{scratch}/in", **kwargs).collect()
+    assert calls == {broken: 2, other: 1}
+    by_sink = {s: {(r.auction_id, r.bid_rows) for r in sent if r.sink == s} for s in ("csv", "lake")}
+    assert by_sink["csv"] == by_sink["lake"] and len(by_sink["csv"]) > 0
