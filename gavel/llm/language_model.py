@@ -11,7 +11,8 @@ That probability is then refined by the words themselves: by how often the word
 followed the one two back, the one before, and the two before.  These phrases
 are counted over all training texts in a table that grows with them.  It is dealt
 into buckets by hash; groups of texts send their phrases to the buckets, packed,
-and get the counts back, as they do for rare words.
+and get the counts back.  Rare words have buckets of their own, where they are told
+apart by their full 64-bit hash, so their counts are exact.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ PRIOR = 5.0  # pull of each weight towards 0, in tokens
 DISCOUNT = 0.5  # taken from each seen word's count for the unseen words of its class
 GROUP = 1_000_000  # tokens whose phrases are looked up together
 BUCKET = 2_000_000  # training tokens for each bucket of the table of phrases
+WORD_SHARE = 8  # buckets of phrases for each bucket of rare words
 LEAST_BUCKETS = 64
 #: How often a context must be seen until its own counts weigh as much as the rest: one word skipped, one before, two before.
 TRUST = (2000.0, 500.0, 50.0)
@@ -101,16 +103,21 @@ def earlier(values: np.ndarray, first: np.ndarray, back: int, *begin) -> np.ndar
     return out
 
 
-def phrases(hashes: np.ndarray, first: np.ndarray, rare: np.ndarray, buckets: int) -> tuple[np.ndarray, ...]:
-    """Each token's features of actual words: with the word before, the two before, and the one two back; and the rare words.
+def phrases(hashes: np.ndarray, first: np.ndarray, buckets: int) -> np.ndarray:
+    """Features of actual words, for every token with the word before, then with the two before, then with the one two back.
 
     A feature is its bucket (upper half) and 32 bits in it, so the table grows with the buckets.
     """
     before, back = earlier(hashes, first, 1, END), earlier(hashes, first, 2, ~END, END)
     one = mix(before * np.uint64(3) + hashes)
-    found = one, mix(one + back * np.uint64(5)), mix(back * np.uint64(7) + hashes), mix(hashes[rare])
     half = np.uint64(32)
-    return tuple((k >> half) % np.uint64(buckets) << half | k & np.uint64(0xFFFFFFFF) for k in found)
+    return np.concatenate([(k >> half) % np.uint64(buckets) << half | k & np.uint64(0xFFFFFFFF)
+                           for k in (one, mix(one + back * np.uint64(5)), mix(back * np.uint64(7) + hashes))])
+
+
+def word_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each rare word; it rises with the hash."""
+    return (hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,16 +127,31 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[new], np.flatnonzero(new)
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Small numbers compressed: all lowest bytes, then all second ones, and so on."""
-    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+def pack(values: np.ndarray, width: int = 4) -> bytes:
+    """Numbers of ``width`` bytes compressed: all lowest bytes, then all second ones, and so on."""
+    planes = np.ascontiguousarray(values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T)
     return len(values).to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def unpack(packed: bytes) -> np.ndarray:
+def unpack(packed: bytes, width: int = 4) -> np.ndarray:
     size = int.from_bytes(packed[:4], "little")
-    planes = np.frombuffer(pa.decompress(packed[4:], 4 * size, "zstd", asbytes=True), np.uint8)
-    return np.ascontiguousarray(planes.reshape(4, size).T).view("<u4").ravel()
+    planes = np.frombuffer(pa.decompress(packed[4:], width * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(f"<u{width}").ravel()
+
+
+def counted(values: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and how many of each are learned from."""
+    order = np.argsort(values)
+    different, starts = runs(values[order])
+    return different, np.add.reduceat(learned[order], starts, dtype=np.int64) if len(starts) else starts
+
+
+def spread(values: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """To each value what was found for it; ``found`` has an entry for each different value in order."""
+    order = np.argsort(values)
+    out = np.empty(len(values))
+    out[order] = np.repeat(found, np.diff(runs(values[order])[1], append=len(values)))
+    return out
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -250,29 +272,30 @@ def scored(docs: DataFrame, held_out_rest: int = 2, folds: int = 7) -> DataFrame
     table = (log_softmax(weights, features(np.arange(CLASSES ** 2))) / math.log(10)).astype(np.float32).ravel()
     model = docs.sparkSession.sparkContext.broadcast(Model(words, counts, classes, class_tokens, unseen, table))
     groups, buckets = int(n) // GROUP + 1, max(LEAST_BUCKETS, int(n) // BUCKET + 1)
-    texts, known = int(counts[words == END][0]), int(v)
+    texts, known, rare_buckets = int(counts[words == END][0]), int(v), buckets // WORD_SHARE
 
     def ask(group: pa.Table) -> pa.Table:
-        """The group's phrases by bucket, each with its count in the group's training texts."""
+        """The group's phrases and rare words by bucket, each with its count in the group's training texts."""
         m = model.value
         hashes, _, first = tokens(group.column("text").combine_chunks())
         rare = look_up(hashes, hashes, m.words, m.words)[0] < 0
         learned = np.repeat(~group.column("held_out").to_numpy(), np.diff(first))
-        keys = np.concatenate(phrases(hashes, first, rare, buckets))
-        order = np.argsort(keys)
-        keys, starts = runs(keys[order])
-        n = np.add.reduceat(np.concatenate([learned, learned, learned, learned[rare]])[order], starts, dtype=np.int64)
+        keys, n = counted(phrases(hashes, first, buckets), np.tile(learned, 3))
         cut = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
-        some = np.flatnonzero(np.diff(cut))
         low = keys.astype(np.uint32)
-        return pa.table({
-            "part": pa.array(np.full(len(some), group.column("part")[0].as_py(), np.int32)), "bucket": pa.array(some.astype(np.int32)),
-            "keys": pa.array([pack(np.diff(low[cut[b]:cut[b + 1]], prepend=np.uint32(0))) for b in some], pa.binary()),
-            "n": pa.array([pack(n[cut[b]:cut[b + 1]]) for b in some], pa.binary())})
+        rows = [(b, pack(np.diff(low[cut[b]:cut[b + 1]], prepend=np.uint32(0))), pack(n[cut[b]:cut[b + 1]])) for b in np.flatnonzero(np.diff(cut))]
+        keys, n = counted(hashes[rare], learned[rare])
+        cut = np.searchsorted(word_buckets(keys, rare_buckets), np.arange(rare_buckets + 1))
+        rows += [(buckets + b, pack(np.diff(keys[cut[b]:cut[b + 1]], prepend=np.uint64(0)), 8), pack(n[cut[b]:cut[b + 1]]))
+                 for b in np.flatnonzero(np.diff(cut))]
+        bucket, packed, n = zip(*rows)
+        return pa.table({"part": pa.array(np.full(len(rows), group.column("part")[0].as_py(), np.int32)),
+                         "bucket": pa.array(bucket, pa.int32()), "keys": pa.array(packed, pa.binary()), "n": pa.array(n, pa.binary())})
 
     def answer(bucket: pa.Table) -> pa.Table:
-        """For each group's phrases in the bucket their counts in all groups."""
-        keys = [np.cumsum(unpack(k), dtype=np.uint32) for k in bucket.column("keys").to_pylist()]
+        """For each group's phrases, or rare words, in the bucket their counts in all groups."""
+        width = 4 if bucket.column("bucket")[0].as_py() < buckets else 8
+        keys = [np.cumsum(unpack(k, width), dtype=f"u{width}") for k in bucket.column("keys").to_pylist()]
         ends = np.cumsum([len(k) for k in keys])[:-1]
         keys = np.concatenate(keys)
         order = np.argsort(keys)
@@ -287,13 +310,12 @@ def scored(docs: DataFrame, held_out_rest: int = 2, folds: int = 7) -> DataFrame
         m = model.value
         hashes, tail, first = tokens(group.column("text").combine_chunks())
         place, own = look_up(hashes, tail, m.words, m.classes)
-        keys = np.concatenate(phrases(hashes, first, place < 0, buckets))
-        order = np.argsort(keys)
-        _, starts = runs(keys[order])
-        found = np.concatenate([unpack(x) for x in answers.sort_by("bucket").column("n").to_pylist()])
-        n = np.empty(len(keys))
-        n[order] = np.repeat(found, np.diff(starts, append=len(keys)))
-        one, two, skip, rare = np.split(n, np.arange(1, 4) * len(hashes))
+        answers = answers.sort_by("bucket")
+        found = [unpack(x) for x in answers.column("n").to_pylist()]
+        split = int(np.searchsorted(answers.column("bucket").to_numpy(), buckets))
+        n = spread(phrases(hashes, first, buckets), np.concatenate(found[:split]))
+        rare = spread(hashes[place < 0], np.concatenate([*found[split:], np.zeros(0, np.uint32)]))
+        one, two, skip = np.split(n, 3)
         count = m.counts[place].astype(float)
         count[place < 0] = rare
         inside = np.where(count > 0, np.log10(np.maximum(count - DISCOUNT, DISCOUNT) / m.class_tokens[own]), m.unseen[own])

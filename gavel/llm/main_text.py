@@ -26,11 +26,15 @@ LABELLED = 5_000  # pages that the model is learned from, at most
 CLIP = {"tag": 1.0, "size": 1.0, "links": 2.0, "name": 3.0, "place": 8.0, "marked": 6.0}  # most that one feature says, as log-odds
 
 #: Elements whose text is never shown as text.
-HIDDEN = frozenset("head script style template noscript svg math iframe object select textarea canvas audio video".split())
+HIDDEN = frozenset("title script style template noscript svg annotation annotation-xml iframe object select textarea canvas "
+                   "audio video".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that run on within a line; all others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
-                   "span strike strong sub sup time tt u var".split()) | VOID
+                   "span strike strong sub sup time tt u var "
+                   # Formulas, whose parts run on as well.
+                   "math maction menclose merror mfenced mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle "
+                   "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()) | VOID
 #: An element that ends an open one of these kinds.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
@@ -64,39 +68,48 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.elements, self.blocks = [Element("page", frozenset(), -1, False, False)], []
-        self.open, self.hidden, self.inline_hidden = [0], [], []
+        self.open, self.unseen = [0], set()
+        self.hidden: list[str] = []  # open elements from one that is never shown on
+        self.named: list[str] = []  # open elements of the line from one whose names speak against it on
         self.text: list[str] = []
+        self.against, self.names = 0, frozenset()
         self.linked, self.links, self.in_link = 0, Counter(), 0
         self.feed(html)
         self.close()
         self.end_block()
 
     def end_block(self) -> None:
+        """End the current line; HTML ends the elements inside it here too, with or without their end tags."""
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((self.open[-1], text))
-            self.links[self.open[-1]] += self.linked
-        self.text, self.linked = [], 0
+            owner = self.open[-1]
+            if 2 * self.against > sum(map(len, self.text)):
+                owner = len(self.elements)
+                self.elements.append(Element("span", self.names, self.open[-1], False, True))
+            self.blocks.append((owner, text))
+            self.links[owner] += self.linked
+        self.text, self.linked, self.against, self.named = [], 0, 0, []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.hidden:
-            if tag == self.hidden[-1]:
+            if tag not in VOID:
                 self.hidden.append(tag)
-            elif tag == "body" and self.hidden[0] == "head":
-                self.hidden = []
+            return
+        if tag == "head":  # it may lack its end tag, and what may stand in it is never shown
             return
         given = {k: v or "" for k, v in attrs}
         names = frozenset(re.findall(r"[a-z]+", f"{given.get('class', '')} {given.get('id', '')}".lower()))
-        unseen = "hidden" in given or re.search(r"display\s*:\s*none", given.get("style", ""))
-        if tag in HIDDEN or (unseen and tag not in VOID):
+        unseen = tag not in ("html", "body") and ("hidden" in given or re.search(r"display\s*:\s*none", given.get("style", "")))
+        if tag in HIDDEN or (unseen and tag in INLINE - VOID):
             self.hidden.append(tag)
         elif tag in VOID:
             self.text.append(" ")
             if tag == "hr":
                 self.end_block()
         elif tag in INLINE:
-            if names & OUTSIDE_WORDS:
-                self.hidden.append(tag)
+            if self.named or names & OUTSIDE_WORDS:
+                self.names = self.names if self.named else names
+                self.named.append(tag)
             self.in_link += tag == "a"
         else:
             self.end_block()
@@ -105,23 +118,31 @@ class Page(HTMLParser):
                     self.open.pop()
             marked = bool(names & OUTSIDE_WORDS) and tag not in ("html", "body", *MAIN)
             self.open.append(len(self.elements))
+            if unseen:
+                self.unseen.add(len(self.elements))
             self.elements.append(Element(tag, names, self.open[-2], tag in OUTSIDE_TAGS, marked))
 
     def handle_endtag(self, tag: str) -> None:
-        if self.hidden:
-            if tag == self.hidden[-1]:
-                self.hidden.pop()
+        around = tag not in INLINE and any(self.elements[i].tag == tag for i in self.open[1:])
+        if tag in self.hidden:
+            while self.hidden.pop() != tag:
+                pass
         elif tag in INLINE:
             self.in_link = max(0, self.in_link - (tag == "a"))
-        elif any(self.elements[i].tag == tag for i in self.open[1:]):
+            if tag in self.named:
+                while self.named.pop() != tag:
+                    pass
+        elif around:
+            self.hidden = []  # the end of an element around them ends hidden ones
             self.end_block()
             while self.elements[self.open.pop()].tag != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.hidden and self.unseen.isdisjoint(self.open):
             self.text.append(data)
             self.linked += len(data) * bool(self.in_link)
+            self.against += len(data) * bool(self.named)
 
 
 def marked_elements(page: Page, size: Counter, holds: list[bool]) -> list[bool]:
@@ -213,7 +234,8 @@ def main_text(html: str | None, model: Model) -> str:
     features, outside, _ = describe(page)
     evidence = [-1000.0 if out else sum(model.odds.get(f, 0.0) for f in own) for own, out in zip(features, outside)]
     odds = marginals([e.parent for e in page.elements], evidence, model.follow)
-    return "\n".join(text for owner, text in page.blocks if odds[owner] > 0 and not outside[owner])
+    # Text that nothing speaks for or against stays (its odds are 0, up to rounding).
+    return "\n".join(text for owner, text in page.blocks if odds[owner] > -1e-9 and not outside[owner])
 
 
 def feature_counts(pages: DataFrame, most: int = LABELLED) -> dict[tuple[str, int], int]:
@@ -243,7 +265,7 @@ def extracted(pages: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
 
     Blocks are in page order, joined by a line break; white space inside a block is
     one space.  ``labelled`` (default: the pages themselves) are pages to learn from.
-    A null or empty page, or one without an article, has an empty text.
+    A null or empty page has an empty text.  Rows that repeat a page each get its text.
     """
     ship_package(pages.sparkSession)
     model = pages.sparkSession.sparkContext.broadcast(learn(feature_counts(labelled if labelled is not None else pages)))

@@ -63,7 +63,7 @@ def ngram_buckets(text: Column, buckets: int) -> Column:
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most: int = TRUSTED) -> DataFrame:
-    """One row: for each bucket, the log ratio of its share in trusted documents to its share in all.
+    """One row: for each bucket, the log ratio of its share in trusted documents to its share in all; null without trusted ones.
 
     ``trusted`` lists doc_ids; at most ``most`` of them, chosen by hash, are used,
     so that the list always fits into memory.  The corpus counts cover all documents.
@@ -78,8 +78,8 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most
     found = F.map_from_entries(F.transform("rows", lambda r: F.struct(r["bucket"], F.log(
         (r["target"] + SMOOTHING) / (F.col("target") + SMOOTHING * buckets)
         / ((r["corpus"] + SMOOTHING) / (F.col("corpus") + SMOOTHING * buckets))))))
-    return total.select(let(found, lambda m: F.transform(
-        F.sequence(F.lit(0), F.lit(buckets - 1)), lambda b: F.coalesce(F.element_at(m, b), F.lit(0.0)))).alias("ratios"))
+    return total.select(F.when(F.col("target") > 0, let(found, lambda m: F.transform(
+        F.sequence(F.lit(0), F.lit(buckets - 1)), lambda b: F.coalesce(F.element_at(m, b), F.lit(0.0))))).alias("ratios"))
 
 
 def mean_ratio(text: Column, ratios: Column, buckets: int) -> Column:
@@ -88,6 +88,11 @@ def mean_ratio(text: Column, ratios: Column, buckets: int) -> Column:
         own, F.lit(0.0), lambda total, b: total + F.get(ratios, b)) / F.greatest(F.size(own), F.lit(1)))
 
 
+def good_enough(quality: Column, threshold: float) -> Column:
+    """Whether a score reaches the threshold; without trusted documents there is none, and every text passes."""
+    return F.coalesce(quality >= threshold, F.lit(True))
+
+
 def words_of(text: Column) -> Column:
     """Words between white space."""
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
@@ -124,7 +129,7 @@ def judged(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, bu
 
     A null text has no words; texts under MIN_WORDS words, or with over
     MAX_REPEATED percent of their words in repeated passages, fail whatever
-    their score.  Without trusted documents every score is near 0 and only
+    their score.  Without trusted documents there is no score and only
     these rules decide.  Equal texts get equal verdicts.
     """
     words = F.col("measures.words")
@@ -132,7 +137,7 @@ def judged(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, bu
         "doc_id", words["n_words"].alias("n_words"), words["word_chars"].alias("word_chars"),
         F.col("measures.n_symbols").alias("n_symbols"), F.col("measures.n_dup_lines").alias("n_dup_lines"),
         words["n_repeat_words"].alias("n_repeat_words"), fails_rules().alias("base_failed"),
-        (~fails_rules() & (F.col("quality") >= threshold)).alias("kept"), "quality")
+        (~fails_rules() & good_enough(F.col("quality"), threshold)).alias("kept"), "quality")
 
 
 def good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD, buckets: int = BUCKETS) -> DataFrame:
@@ -142,5 +147,5 @@ def good_documents(docs: DataFrame, trusted: DataFrame, threshold: float = THRES
     text = F.coalesce("text", F.lit(""))
     # One expression, so that a filter pushed below the projection computes each part once.
     good = let(words_of(text), lambda w: (F.size(w) >= MIN_WORDS) & (
-        100 * repeated_words(w) <= MAX_REPEATED * F.size(w))) & (mean_ratio(text, F.col("ratios"), buckets) >= threshold)
+        100 * repeated_words(w) <= MAX_REPEATED * F.size(w))) & good_enough(mean_ratio(text, F.col("ratios"), buckets), threshold)
     return whole.withColumn("ratios", ratios).where(good).select("row.*")

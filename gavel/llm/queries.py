@@ -45,7 +45,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents in shards of bounded size, and read the shards back."""
     path = f"{new_run_dir(spark, 'corpus_shards')}/shards"
-    docs = table(spark, data_dir, "documents")
+    docs = table(spark, data_dir, "documents").drop("shard", "shard_bytes")
     sharding.write_shards(docs, path)
     return spark.read.schema(docs.schema.add("shard_bytes", "long").add("shard", "string")).parquet(path)
 

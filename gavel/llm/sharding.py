@@ -66,18 +66,28 @@ def directory(sized: DataFrame, limit: int) -> DataFrame:
     return materialize(fits.union(split_buckets(inside, limit, HASH_BITS).select("depth", "bucket", "shard_bytes").distinct()))
 
 
-def sharded(docs: DataFrame, limit: int = LIMIT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def shard_directory(docs: DataFrame, limit: int = LIMIT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(depth, bucket, shard_bytes) of the shards that ``docs`` need."""
+    size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long")
+    return directory(materialize(docs.select(document_hash(id_column, text_column).alias("hashed"), size.alias("n_bytes"))), limit)
+
+
+def document_hash(id_column: str, text_column: str) -> Column:
+    return F.xxhash64(F.lit("shard"), id_column, text_column)
+
+
+def sharded(docs: DataFrame, limit: int = LIMIT, id_column: str = "doc_id", text_column: str = "text",
+            shards: DataFrame | None = None) -> DataFrame:
     """``docs`` with ``shard`` (its hash prefix as bits after an ``s``) and ``shard_bytes``.
 
     The bytes of a shard's texts add up to ``limit`` at most, unless one
     document alone, or equal rows (same id and text), exceed it; these get a shard of
     their own.  Null and empty texts take no bytes.  Existing columns named
-    shard and shard_bytes are replaced.
+    shard and shard_bytes are replaced.  ``shards`` is the directory of ``docs``, where it is known already.
     """
     docs = docs.drop("shard", "shard_bytes")
-    hashed = F.xxhash64(F.lit("shard"), id_column, text_column)
-    size = F.coalesce(F.octet_length(text_column), F.lit(0)).cast("long")
-    shards = directory(materialize(docs.select(hashed.alias("hashed"), size.alias("n_bytes"))), limit)
+    hashed = document_hash(id_column, text_column)
+    shards = shard_directory(docs, limit, id_column, text_column) if shards is None else shards
     depths = sorted(r[0] for r in shards.select("depth").distinct().collect())  # 65 at most
     small = shards.count() <= MOST_SENT
     names = ["_hashed"]
@@ -98,5 +108,7 @@ def sharded(docs: DataFrame, limit: int = LIMIT, id_column: str = "doc_id", text
 
 def write_shards(docs: DataFrame, path: str, limit: int = LIMIT) -> None:
     """Write each shard as one Parquet folder ``shard=<bits>`` below ``path``."""
-    placed = sharded(docs, limit)
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    shards = shard_directory(docs, limit)
+    # As many tasks as shards: each writes a few at most, however large the corpus.
+    tasks = max(shards.count(), 1)
+    sharded(docs, limit, shards=shards).repartition(tasks, "shard").write.partitionBy("shard").parquet(path)
