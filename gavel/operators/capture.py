@@ -23,6 +23,7 @@ instead (off by default; such a page then gives no bids).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import DataFrame
@@ -53,7 +54,8 @@ PAGE_FIELDS = (
     .add("cancelled", "boolean"))
 
 
-RESULT_PRICE = H.Selector(classes="won_price")
+RESULT_CLASS = "won_price"
+RESULT_PRICE = H.Selector(classes=RESULT_CLASS)
 RESULT_WINNER = H.Selector(classes="won_username")
 BREAKDOWN = H.Selector(classes="price-breakdown")
 BREAKDOWN_VALUE = H.Selector(classes="float-right")
@@ -90,6 +92,11 @@ def read_page(page: str) -> dict:
     }
 
 
+def result_pages(snapshots: DataFrame) -> DataFrame:
+    """Snapshots whose page names a result element; only these can be closed."""
+    return snapshots.where(F.contains("html", F.lit(RESULT_CLASS)))
+
+
 def page_facts(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFrame:
     """One row per distinct poll with everything later steps read from its page.
 
@@ -162,61 +169,65 @@ def until_close(facts: DataFrame) -> DataFrame:
             .drop("closed_poll_seq"))
 
 
-def previous_timer(kept: DataFrame) -> DataFrame:
+def previous_timer(kept: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Each live poll with its own countdown and the previous live poll's (``seconds_remaining``).
 
     No reaching further back: an unreadable previous countdown gives NULL.
+    Columns named in ``carried`` stay with their poll.
     """
-    live = kept.filter(F.col("phase") == "live").select(*POLL, "timer_seconds")
+    live = kept.filter(F.col("phase") == "live").select(*POLL, "timer_seconds", *carried)
     ranked = rank_within(live, WATCH, "poll_seq", "__r", POLL_BLOCK)
     prev = with_previous(ranked, WATCH, "__r", ["timer_seconds"], n=1)
-    return prev.select(*POLL, "timer_seconds", F.col("prev1_timer_seconds").alias("seconds_remaining"))
+    return prev.select(*POLL, "timer_seconds", F.col("prev1_timer_seconds").alias("seconds_remaining"), *carried)
 
 
 def visible_bids(facts: DataFrame) -> DataFrame:
     """Bid rows shown on live pages: the first 8 table rows whose price cell holds a digit."""
-    live = facts.filter((F.col("phase") == "live") & F.col("rows").isNotNull())
-    rows = live.select(*POLL, F.posexplode("rows").alias("row_pos", "cells"))
+    return shown_bids(facts.filter(F.col("phase") == "live"))
+
+
+def shown_bids(live: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """``visible_bids`` of live polls; each row keeps the poll's ``carried`` columns."""
+    rows = live.filter(F.col("rows").isNotNull()).select(*POLL, *carried, F.posexplode("rows").alias("row_pos", "cells"))
     price_cell = F.get(F.col("cells"), 2)
     return rows.filter(has_digit(price_cell)).select(
         *POLL, F.col("row_pos").cast("int"),
         F.get(F.col("cells"), 1).alias("bidder"),
         money(price_cell).alias("price"),
-        F.get(F.col("cells"), 3).alias("bid_method"),
+        F.get(F.col("cells"), 3).alias("bid_method"), *carried,
     )
 
 
-def first_seen_bids(sightings: DataFrame) -> DataFrame:
+def first_seen_bids(sightings: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per (watch, price): the sighting with the lowest poll_seq, then the highest row_pos.
 
     A grouped ``min`` over (poll_seq, -row_pos): partial aggregation removes
     repeated sightings before the shuffle.
     """
     best = (sightings.filter(F.col("price").isNotNull()).groupBy(*WATCH, "price")
-            .agg(F.min(F.struct("poll_seq", (-F.col("row_pos")).alias("neg_pos"), "bidder", "bid_method"))
+            .agg(F.min(F.struct("poll_seq", (-F.col("row_pos")).alias("neg_pos"), "bidder", "bid_method", *carried))
                  .alias("s")))
     return best.select(*WATCH, "price", F.col("s.bidder").alias("bidder"),
                        F.col("s.bid_method").alias("bid_method"), F.col("s.poll_seq").alias("poll_seq"),
-                       (-F.col("s.neg_pos")).cast("int").alias("row_pos"))
+                       (-F.col("s.neg_pos")).cast("int").alias("row_pos"), *[F.col(f"s.{c}").alias(c) for c in carried])
+
 
+def number_bids(kept: DataFrame) -> DataFrame:
+    """The first-seen bids of each watch numbered from 0 in capture order, with the sighting
+    poll's retrieval_time, lock_state and previous countdown.
 
-def number_bids(first_seen: DataFrame, kept: DataFrame, timers: DataFrame) -> DataFrame:
-    """Number first-seen bids from 0 per watch in capture order and attach the sighting
-    poll's retrieval_time, lock_state and previous countdown."""
-    ranked = rank_within(first_seen, WATCH, "poll_seq", "bid_number", POLL_BLOCK,
-                         tiebreak=[F.col("row_pos").desc()])
-    polls = kept.select(*POLL, "retrieval_time", "lock_state").join(
-        timers.select(*POLL, "seconds_remaining"), POLL, "left")
-    return ranked.join(polls, POLL, "left").select(
-        *WATCH, "price", "bid_number", "bidder", "bid_method", "seconds_remaining",
-        "retrieval_time", "lock_state")
+    These are put on the poll before its bid rows are taken apart, so no join is needed to find them again.
+    """
+    polls = previous_timer(kept, ["retrieval_time", "lock_state", "rows"])
+    from_poll = ["seconds_remaining", "retrieval_time", "lock_state"]
+    ranked = rank_within(first_seen_bids(shown_bids(polls, from_poll), from_poll), WATCH, "poll_seq", "bid_number",
+                         POLL_BLOCK, tiebreak=[F.col("row_pos").desc()])
+    return ranked.select(*WATCH, "price", "bid_number", "bidder", "bid_method", *from_poll)
 
 
 def captured_bids(facts: DataFrame) -> DataFrame:
     """The numbered bid history of every watch (skips bad pages and polls after the close)."""
-    kept = until_close(facts)
-    timers = previous_timer(kept)
-    numbered = number_bids(first_seen_bids(visible_bids(kept)), kept, timers)
+    numbered = number_bids(until_close(facts))
     parts = link_parts(F.col("auction_link"))
     return numbered.select(*WATCH, parts["auction_id"].alias("auction_id"), "bid_number", "bidder",
                            "price", "bid_method", "seconds_remaining", "retrieval_time", "lock_state")

@@ -10,7 +10,7 @@ depend on input order or partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.operators.ordering import rank_within
@@ -83,15 +83,15 @@ def won_auctions(auctions: DataFrame) -> DataFrame:
     return auctions.filter(F.col("winner").isNotNull() & (F.col("winner") != F.lit("No Winner")))
 
 
-def latest_bids(bids: DataFrame, k: int = 10, price_block: float = PRICE_BLOCK) -> DataFrame:
-    """The last ``k`` captured bids of each auction (highest prices), bid_rank 1 = highest."""
-    survivors = first_bid_copies(bids)
-    # Rank from the top: negate the price so the highest comes first.
-    desc = survivors.withColumn("__neg", -F.col("price"))
-    ranked = rank_within(desc, ["auction_id"], "__neg", "__r", price_block)
-    return (ranked.filter(F.col("__r") < k)
-            .select("auction_id", (F.col("__r") + 1).cast("int").alias("bid_rank"),
-                    "price", "bidder", "bid_method"))
+def latest_bids(bids: DataFrame, k: int = 10) -> DataFrame:
+    """The last ``k`` captured bids of each auction (highest prices), bid_rank 1 = highest.
+
+    Each task keeps its ``k`` best rows of an auction before the shuffle, so even an auction
+    with very many bids sends few.
+    """
+    highest = Window.partitionBy("auction_id").orderBy(F.desc("price"))
+    return (first_bid_copies(bids).withColumn("bid_rank", F.row_number().over(highest)).filter(F.col("bid_rank") <= k)
+            .select("auction_id", "bid_rank", "price", "bidder", "bid_method"))
 
 
 def duplicate_bid_report(bids: DataFrame) -> DataFrame:
@@ -133,14 +133,10 @@ def flag_bid_rules(bids: DataFrame, auctions: DataFrame) -> DataFrame:
     so even a huge group of copies never lands whole in one task.
     """
     groups = bids.groupBy(*BID_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    others = [c for c in BID_COLUMNS if c not in ("auction_id", "price")]
-    kept = (groups.groupBy("auction_id", "price")
-            .agg(F.min(F.struct(_bid_survivor_key().alias("key"), *[F.col(c) for c in others])).alias("k")))
+    kept = groups.groupBy("auction_id", "price").agg(F.min(_bid_survivor_key()).alias("k"))
     limits = auctions.groupBy("auction_id").agg(F.max("win_price").alias("__max_win"))
     joined = groups.join(kept, ["auction_id", "price"], "left").join(limits, "auction_id", "left")
-    is_kept = F.lit(True)
-    for c in others:
-        is_kept = is_kept & F.col(c).eqNullSafe(F.col(f"k.{c}"))
+    is_kept = F.col("k").eqNullSafe(_bid_survivor_key())  # the key holds every other column
     orphan = F.col("__max_win").isNull()
     above = F.coalesce(F.col("price") > F.col("__max_win"), F.lit(False))
     return joined.select(

@@ -198,7 +198,7 @@ def item_distinct_bidders(auctions: DataFrame, bids: DataFrame, rsd: float = 0.0
     items = auctions.groupBy("auction_id").agg(F.min("item_id").alias("item_id"))
     per_auction = (bids.groupBy("auction_id", "price").agg(F.min("bidder").alias("__b"))
                    .groupBy("auction_id").agg(F.count(F.lit(1)).alias("__bids")))
-    bidders = bids.select("auction_id", "bidder").join(items, "auction_id")
+    bidders = bids.select("auction_id", "bidder").distinct().join(items, "auction_id")
     sketch = bidders.groupBy("item_id").agg(F.approx_count_distinct("bidder", rsd).alias("approx_bidders"))
     counts = per_auction.join(items, "auction_id").groupBy("item_id").agg(F.sum("__bids").alias("bids"))
     return counts.join(sketch, "item_id").select("item_id", F.col("bids").cast("long"),

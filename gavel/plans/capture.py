@@ -59,7 +59,7 @@ def first_seen_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = K.until_close(facts(spark, data_dir))
-    return K.number_bids(K.first_seen_bids(K.visible_bids(kept)), kept, K.previous_timer(kept))
+    return K.number_bids(kept)
 
 
 def capture_bid_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -75,7 +75,7 @@ def capture_bid_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def capture_auction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.auction_outcomes(lazy_facts(spark, data_dir))
+    return K.auction_outcomes(K.page_facts(K.result_pages(snapshots(spark, data_dir))))
 
 
 def auction_records(spark: SparkSession, data_dir: str) -> DataFrame:
