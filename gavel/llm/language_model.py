@@ -39,9 +39,9 @@ PARTS = 8  # tasks that share the histories; each returns one sum of gradients
 PRIOR = 5.0  # pull of each weight towards 0, in tokens
 DISCOUNT = 0.5  # taken from each seen word's count for the unseen words of its class
 GROUP = 1_000_000  # tokens whose phrases are looked up together
-BUCKET = 2_000_000  # training tokens for each bucket of the table of phrases
-WORD_SHARE = 8  # buckets of phrases for each bucket of rare words
-LEAST_BUCKETS = 64
+BUCKET = 4_000_000  # training tokens for each bucket of one kind of phrase
+WORD_SHARE = 2  # buckets of one kind of phrase for each bucket of rare words
+LEAST_BUCKETS = 32
 #: How often a context must be seen until its own counts weigh as much as the rest: one word skipped, one before, two before.
 TRUST = (2000.0, 500.0, 50.0)
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end of a text
@@ -103,16 +103,17 @@ def earlier(values: np.ndarray, first: np.ndarray, back: int, *begin) -> np.ndar
     return out
 
 
-def phrases(hashes: np.ndarray, first: np.ndarray, buckets: int) -> np.ndarray:
-    """Features of actual words, for every token with the word before, then with the two before, then with the one two back.
+def phrases(hashes: np.ndarray, first: np.ndarray, buckets: int) -> Iterator[np.ndarray]:
+    """Three kinds of features of actual words: every token with the word before, with the two before, and with the one two back.
 
     A feature is its bucket (upper half) and 32 bits in it, so the table grows with the buckets.
     """
     before, back = earlier(hashes, first, 1, END), earlier(hashes, first, 2, ~END, END)
     one = mix(before * np.uint64(3) + hashes)
     half = np.uint64(32)
-    return np.concatenate([(k >> half) % np.uint64(buckets) << half | k & np.uint64(0xFFFFFFFF)
-                           for k in (one, mix(one + back * np.uint64(5)), mix(back * np.uint64(7) + hashes))])
+    for kind in range(3):
+        k = one if not kind else mix(one + back * np.uint64(5)) if kind == 1 else mix(back * np.uint64(7) + hashes)
+        yield (k >> half) % np.uint64(buckets) << half | k & np.uint64(0xFFFFFFFF)
 
 
 def word_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -280,13 +281,16 @@ def scored(docs: DataFrame, held_out_rest: int = 2, folds: int = 7) -> DataFrame
         hashes, _, first = tokens(group.column("text").combine_chunks())
         rare = look_up(hashes, hashes, m.words, m.words)[0] < 0
         learned = np.repeat(~group.column("held_out").to_numpy(), np.diff(first))
-        keys, n = counted(phrases(hashes, first, buckets), np.tile(learned, 3))
-        cut = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
-        low = keys.astype(np.uint32)
-        rows = [(b, pack(np.diff(low[cut[b]:cut[b + 1]], prepend=np.uint32(0))), pack(n[cut[b]:cut[b + 1]])) for b in np.flatnonzero(np.diff(cut))]
+        rows = []
+        for kind, values in enumerate(phrases(hashes, first, buckets)):
+            keys, n = counted(values, learned)
+            cut = np.searchsorted(keys, np.arange(buckets + 1, dtype=np.uint64) << np.uint64(32))
+            low = keys.astype(np.uint32)
+            rows += [(kind * buckets + b, pack(np.diff(low[cut[b]:cut[b + 1]], prepend=np.uint32(0))), pack(n[cut[b]:cut[b + 1]]))
+                     for b in np.flatnonzero(np.diff(cut))]
         keys, n = counted(hashes[rare], learned[rare])
         cut = np.searchsorted(word_buckets(keys, rare_buckets), np.arange(rare_buckets + 1))
-        rows += [(buckets + b, pack(np.diff(keys[cut[b]:cut[b + 1]], prepend=np.uint64(0)), 8), pack(n[cut[b]:cut[b + 1]]))
+        rows += [(3 * buckets + b, pack(np.diff(keys[cut[b]:cut[b + 1]], prepend=np.uint64(0)), 8), pack(n[cut[b]:cut[b + 1]]))
                  for b in np.flatnonzero(np.diff(cut))]
         bucket, packed, n = zip(*rows)
         return pa.table({"part": pa.array(np.full(len(rows), group.column("part")[0].as_py(), np.int32)),
@@ -294,7 +298,7 @@ def scored(docs: DataFrame, held_out_rest: int = 2, folds: int = 7) -> DataFrame
 
     def answer(bucket: pa.Table) -> pa.Table:
         """For each group's phrases, or rare words, in the bucket their counts in all groups."""
-        width = 4 if bucket.column("bucket")[0].as_py() < buckets else 8
+        width = 4 if bucket.column("bucket")[0].as_py() < 3 * buckets else 8
         keys = [np.cumsum(unpack(k, width), dtype=f"u{width}") for k in bucket.column("keys").to_pylist()]
         ends = np.cumsum([len(k) for k in keys])[:-1]
         keys = np.concatenate(keys)
@@ -311,11 +315,12 @@ def scored(docs: DataFrame, held_out_rest: int = 2, folds: int = 7) -> DataFrame
         hashes, tail, first = tokens(group.column("text").combine_chunks())
         place, own = look_up(hashes, tail, m.words, m.classes)
         answers = answers.sort_by("bucket")
-        found = [unpack(x) for x in answers.column("n").to_pylist()]
-        split = int(np.searchsorted(answers.column("bucket").to_numpy(), buckets))
-        n = spread(phrases(hashes, first, buckets), np.concatenate(found[:split]))
-        rare = spread(hashes[place < 0], np.concatenate([*found[split:], np.zeros(0, np.uint32)]))
-        one, two, skip = np.split(n, 3)
+        packed, kinds = answers.column("n").to_pylist(), np.searchsorted(answers.column("bucket").to_numpy(), np.arange(5) * buckets)
+
+        def found(kind: int) -> np.ndarray:
+            return np.concatenate([np.zeros(0, np.uint32), *map(unpack, packed[kinds[kind]:kinds[kind + 1]])])
+        one, two, skip = (spread(values, found(kind)) for kind, values in enumerate(phrases(hashes, first, buckets)))
+        rare = spread(hashes[place < 0], found(3))
         count = m.counts[place].astype(float)
         count[place < 0] = rare
         inside = np.where(count > 0, np.log10(np.maximum(count - DISCOUNT, DISCOUNT) / m.class_tokens[own]), m.unseen[own])
