@@ -109,7 +109,7 @@ def page_facts(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFram
     return parse_pages(snapshots, detect_cancelled).dropDuplicates(POLL)
 
 
-def parse_pages(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFrame:
+def parse_pages(snapshots: DataFrame, detect_cancelled: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """One row per snapshot row with everything later steps read from its page.
 
     Columns: the poll key, retrieval_time, ``bad_reason`` ('truncated',
@@ -118,10 +118,10 @@ def parse_pages(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFra
     live pages only) and the result fields of closed pages.
     """
     complete = H.has_closing_html(F.col("html"))
-    pages = snapshots.select(*POLL, "retrieval_time", complete.alias("complete"),
+    pages = snapshots.select(*POLL, "retrieval_time", *carried, complete.alias("complete"),
                              F.when(complete, H.without_scripts(F.col("html"))).alias("html"))
     read = H.read_pages(pages, read_page, "page", PAGE_FIELDS).select(
-        *POLL, "retrieval_time", "complete", "page.*")
+        *POLL, "retrieval_time", *carried, "complete", "page.*")
     bad_reason = (F.when(~F.col("complete"), F.lit("truncated"))
                   .when(~F.col("has_result") & ~(F.col("has_timer") & F.col("has_table")), F.lit("foreign")))
     phase = (F.when(bad_reason.isNotNull(), F.lit("bad"))
@@ -143,6 +143,7 @@ def parse_pages(snapshots: DataFrame, detect_cancelled: bool = False) -> DataFra
                .otherwise(money(F.col("retail_value")))).alias("actual_price"),
         F.when(closed, F.col("voucher")).alias("voucher"),
         F.when(closed, F.col("auto_bid")).alias("bidomatic_on"),
+        *carried,
     )
 
 

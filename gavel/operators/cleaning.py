@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gavel.operators.ordering import rank_within
-from gavel.schemas import AUCTION_COLUMNS, BID_COLUMNS
+from gavel.operators.ordering import rank_within, with_previous
+from gavel.schemas import AUCTION_COLUMNS, BID_COLUMNS, MONEY
 
 # Prices handled per block when numbering the bids of one auction
 # (1,000 bids at the site's 0.01 price step).
@@ -190,3 +190,32 @@ def audit_missing_bids(auctions: DataFrame, bids: DataFrame, increment: str = "0
             .select("auction_id", expected.alias("expected"),
                     F.coalesce(F.col("captured"), F.lit(0)).cast("long").alias("captured"))
             .withColumn("missing", (F.col("expected") - F.col("captured")).cast("long")))
+
+
+def missed_bid_gaps(auctions: DataFrame, cleaned: DataFrame, increment: str = "0.01") -> DataFrame:
+    """Where bids are missing: each run of neighbouring prices that were never captured.
+
+    An auction had one bid at every ``increment`` up to its largest stored
+    win_price.  ``cleaned`` is ``clean_bids``, whose dense numbering lets each bid
+    find the one before it without gathering an auction in one task.  The times
+    are those of the captured bids around the run, NULL beyond the first and last.
+    ``place`` is 'start', 'middle', 'end' or, when nothing was captured, 'all'.
+    """
+    step = F.lit(increment).cast(MONEY)
+    finals = auctions.groupBy("auction_id").agg(F.max("win_price").alias("final")).filter(F.col("final") >= step)
+    captured = (cleaned.select("auction_id", "bid_number", "price", "retrieval_time").join(finals, "auction_id")
+                .filter(F.col("price").between(step, F.col("final"))))
+    below = with_previous(captured, ["auction_id"], "bid_number", ["price", "retrieval_time"], n=1)
+    first = F.col("prev1_price").isNull()
+    between = below.select(
+        "auction_id", (F.coalesce("prev1_price", F.lit(0).cast(MONEY)) + step).cast(MONEY).alias("from_price"),
+        (F.col("price") - step).cast(MONEY).alias("to_price"), F.col("prev1_retrieval_time").alias("after_time"),
+        F.col("retrieval_time").alias("before_time"), F.when(first, "start").otherwise("middle").alias("place"))
+    last = captured.groupBy("auction_id").agg(F.max(F.struct("price", "retrieval_time")).alias("last"))
+    beyond = finals.join(last, "auction_id", "left").select(
+        "auction_id", (F.coalesce("last.price", F.lit(0).cast(MONEY)) + step).cast(MONEY).alias("from_price"),
+        F.col("final").alias("to_price"), F.col("last.retrieval_time").alias("after_time"),
+        F.lit(None).cast("timestamp").alias("before_time"), F.when(F.col("last").isNull(), "all").otherwise("end").alias("place"))
+    missed = F.round((F.col("to_price") - F.col("from_price")) / step).cast("long") + 1
+    return (between.unionByName(beyond).filter(F.col("from_price") <= F.col("to_price"))
+            .select("auction_id", "from_price", "to_price", missed.alias("missed"), "after_time", "before_time", "place"))

@@ -12,6 +12,8 @@ link is not confined to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,13 +30,13 @@ def unique_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def admissions(events: DataFrame) -> DataFrame:
-    """One row per admitting ``seen`` event: event_id, poll_seq, auction_link."""
+def admissions(events: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """One row per admitting ``seen`` event: event_id, poll_seq, auction_link and the ``carried`` columns."""
     toggles = unique_events(events).filter(F.col("kind").isin("seen", "completed"))
     ranked = rank_within(toggles, ["auction_link"], "event_id", "__r", EVENT_BLOCK)
     prev = with_previous(ranked, ["auction_link"], "__r", ["kind"], n=1)
     admit = (F.col("kind") == "seen") & (F.col("prev1_kind").isNull() | (F.col("prev1_kind") != "seen"))
-    return prev.filter(admit).select("event_id", "poll_seq", "auction_link")
+    return prev.filter(admit).select("event_id", "poll_seq", "auction_link", *carried)
 
 
 def update_in_flight(in_flight: DataFrame, admitted: DataFrame, completed: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gavel.operators import bidders as B
 from gavel.operators import cleaning as C
 from gavel.operators import items as I
-from gavel.operators import activity, calendar, segments
+from gavel.operators import activity, calendar, segments, strength
 from gavel.plans.common import (materialize, output_dir, stored_auctions, stored_bids,
                                 unique_auctions, unique_bids, write_table)
 from gavel.sources.maintained import MaintainedTable
@@ -68,6 +68,16 @@ def audit_missing_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.audit_missing_bids(stored_auctions(spark, data_dir), stored_bids(spark, data_dir))
 
 
+def missed_bid_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When and at which prices the collectors missed bids."""
+    return C.missed_bid_gaps(stored_auctions(spark, data_dir), materialize(clean_bids(spark, data_dir)))
+
+
+def bidder_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bidders scored by whom they beat, to know which opponents to avoid."""
+    return strength.bidder_strength(unique_auctions(spark, data_dir), unique_bids(spark, data_dir))
+
+
 # ---- items ----------------------------------------------------------------------
 
 def auction_summary(spark: SparkSession, data_dir: str) -> DataFrame:

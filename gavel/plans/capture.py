@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.operators import activity
+from gavel.operators import activity, archive
 from gavel.operators import capture as K
 from gavel.plans.common import materialize, output_dir, write_table
 from gavel.sources.tables import read_table
@@ -96,3 +96,23 @@ def collector_capture_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per collector and hour: polls, bad pages and bids captured."""
     f = facts(spark, data_dir)
     return activity.collector_capture_rate(f, K.captured_bids(f))
+
+
+def thin_page_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the pages that captured bids and results rest on, and list them with the reason.
+
+    Bids and results are then read from the written pages (table ``pages``) and
+    compared with those of all pages; the job fails if they differ, so the rest
+    of the archive is only given up after a run that succeeded.
+    """
+    out = output_dir(spark, "thin_page_archive", out_dir)
+    every = facts(spark, data_dir)
+    kept = write_table(archive.needed_pages(every), f"{out}/kept")
+    pages = write_table(snapshots(spark, data_dir).join(kept.select(*K.POLL), K.POLL, "left_semi").dropDuplicates(K.POLL),
+                        f"{out}/pages")
+    thinned = materialize(K.page_facts(pages))
+    for name, rows in (("bids", K.captured_bids), ("results", K.auction_outcomes)):
+        differing = archive.differing_rows(rows(every), rows(thinned))
+        if differing:
+            raise RuntimeError(f"{differing} rows of the {name} differ between the kept pages and the whole archive")
+    return kept
