@@ -28,6 +28,7 @@ WINDOW = 10  # words that a shared passage has at least
 BLOCK_CHARS = 8_000_000
 # Candidate places that are compared at once in a task.
 CANDIDATES = 1_000_000
+SHARE = 0.9  # of a passage's words that a near match has
 
 MATCHES = T.StructType([
     T.StructField("n_words", T.LongType()),
@@ -69,60 +70,95 @@ def phrases(item_ids: list, texts: list, window: int) -> Phrases:
     return Phrases(vocabulary, rows[:, 2:], rows[:, 1], rows[:, 0], item_ids)
 
 
-def find_phrases(term: np.ndarray, text_of: np.ndarray, wanted: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Places of the wanted windows: (window number, start, words that differ: 0 or 1).
+def find_phrases(term: np.ndarray, text_of: np.ndarray, wanted: Phrases, share: float = SHARE) -> np.ndarray:
+    """Places of the wanted windows, one row each: window number, first word, words, exact (1) or near (0).
 
-    ``term`` has each word's number in the vocabulary or -1, ``text_of`` the
-    text it belongs to.  A window is found from its two rarest words: a place
-    where at most one word differs has at least one of them.  Items shorter than a
-    window only match exactly.
+    ``term`` has each word's number in the vocabulary or -1, ``text_of`` the text
+    it belongs to.  A window is found from its two rarest words: a near match
+    lacks one word at most, so it has at least one of them.  The postings of the
+    others, adjusted by their offsets, must then lie where they belong or beside it.
     """
     known = np.flatnonzero(term >= 0)
     postings = known[np.argsort(term[known], kind="stable")]
     count = np.bincount(term[known], minlength=len(wanted.vocabulary) + 1)
     begin = np.concatenate([[0], np.cumsum(count)])
-    filler = wanted.windows < 0
-    rarity = np.where(filler, np.iinfo(np.int64).max, count[wanted.windows])
+    width = wanted.windows.shape[1]
+    rarity = np.where(wanted.windows < 0, np.iinfo(np.int64).max, count[wanted.windows])
     order = np.argsort(rarity, axis=1, kind="stable")
     numbers = np.arange(len(wanted.windows))
+    spare = (wanted.length - 1 >= share * wanted.length).astype(int)  # words that a match may lack
     absent = (rarity == 0).sum(axis=1)
     window, offset = [], []
-    for rank in (0, 1):
-        place = order[:, rank] if order.shape[1] > rank else order[:, 0]
-        use = (absent <= 1) & (wanted.length > rank) & (rarity[numbers, place] > 0)
+    for rank in range(min(2, width)):
+        place = order[:, rank]
+        use = (absent <= spare) & (rank <= spare) & (wanted.length > rank) & (rarity[numbers, place] > 0)
         window.append(numbers[use])
         offset.append(place[use])
     window, offset = np.concatenate(window), np.concatenate(offset)
     lists = wanted.windows[window, offset]
     sizes = count[lists]
-    found = []
+    margin = width + 2
+    around = np.pad(term, margin, constant_values=-2)
+    texts = np.pad(text_of, margin, constant_values=-1)
+    found = [np.zeros((0, 4), np.int64)]
     at, total = 0, np.concatenate([[0], np.cumsum(sizes)])
     while at < len(window):
         stop = max(at + 1, int(np.searchsorted(total, total[at] + CANDIDATES, side="right")) - 1)
         own = np.repeat(np.arange(at, stop), sizes[at:stop])
         steps = np.arange(len(own)) - np.repeat(total[at:stop] - total[at], sizes[at:stop])
         number = window[own]
-        start = postings[begin[lists[own]] + steps] - offset[own]
-        last = start + wanted.length[number] - 1
-        fits = (start >= 0) & (last < len(term))
-        number, start, last = number[fits], start[fits], last[fits]
-        fits = text_of[start] == text_of[last]
-        number, start = number[fits], start[fits]
-        differ = np.zeros(len(number), np.int64)
-        for rank in range(wanted.windows.shape[1]):  # rarest first, so that few places are left for common words
+        start = postings[begin[lists[own]] + steps] - offset[own] + margin
+        lacking = np.zeros(len(number), np.int64)
+        for rank in range(width):  # rarest first, so that few places are left for common words
             place = order[number, rank]
             word = wanted.windows[number, place]
-            differ += (word >= 0) & (term[np.minimum(start + place, len(term) - 1)] != word)
-            if rank >= 1:
-                keep = differ <= 1
-                number, start, differ = number[keep], start[keep], differ[keep]
-        found.append(np.column_stack([number, start, differ]))
+            here = start + place
+            lacking += (word >= 0) & (around[here] != word) & (around[here - 1] != word) & (around[here + 1] != word)
+            keep = lacking <= spare[number]
+            number, start, lacking = number[keep], start[keep], lacking[keep]
+        for i in range(0, len(number), CANDIDATES // 8):
+            part = slice(i, i + CANDIDATES // 8)
+            found.append(_verified(around, texts, wanted, number[part], start[part], spare))
         at = stop
-    if not found:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0, int)
     places = np.unique(np.concatenate(found), axis=0)
-    places = places[(places[:, 2] == 0) | (wanted.length[places[:, 0]] == wanted.windows.shape[1])]
-    return places[:, 0], places[:, 1], places[:, 2]
+    places[:, 1] -= margin
+    return places
+
+
+def _verified(around: np.ndarray, texts: np.ndarray, wanted: Phrases, number: np.ndarray, start: np.ndarray,
+              spare: np.ndarray) -> np.ndarray:
+    """The matches that begin at or beside the given places.
+
+    A near match is the window's first words and, moved by at most one place, its last ones.
+    """
+    pairs = np.unique(np.column_stack([np.tile(number, 3), np.concatenate([start - 1, start, start + 1])]), axis=0)
+    pairs = pairs[pairs[:, 1] >= 1]
+    number, start = pairs[:, 0], pairs[:, 1]
+    words, n = wanted.windows[number], wanted.length[number]
+    places = start[:, None] + np.arange(words.shape[1])
+    filler = words < 0
+
+    def same(moved: int) -> np.ndarray:
+        at = np.minimum(places + moved, len(around) - 1)
+        return (around[at] == words) & (texts[at] == texts[start][:, None])
+
+    def last_words(moved: int) -> np.ndarray:
+        return np.cumprod((same(moved) | filler)[:, ::-1], axis=1).sum(axis=1) - filler.sum(axis=1)
+
+    first = np.cumprod(same(0) & ~filler, axis=1).sum(axis=1)
+    replaced, missing, inserted = last_words(0), last_words(-1), last_words(1)
+    part, may_lack = first < n, spare[number] > 0
+    kinds = (
+        (n, first == n, 1),
+        (n, part & may_lack & (first > 0) & (replaced > 0) & (first + replaced == n - 1), 0),
+        (n - 1, part & may_lack & (n > 1) & (missing < n) & (first + missing >= n - 1), 0),
+        (n + 1, part & (first > 0) & (inserted > 0) & (inserted < n) & (first + inserted >= n), 0))
+    found = []
+    for size, fits, exact in kinds:
+        last = np.minimum(start + size - 1, len(texts) - 1)
+        fits = fits & (texts[start] >= 0) & (texts[start] == texts[last])
+        found.append(np.column_stack([number[fits], start[fits], size[fits], np.full(fits.sum(), exact)]))
+    return np.concatenate(found)
 
 
 def _runs(text: np.ndarray, item: np.ndarray, start: np.ndarray, length: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -152,11 +188,11 @@ def searcher(wanted: Phrases, text_column: str, column: str) -> Callable[[Iterat
             text_of = np.repeat(np.arange(len(texts)), texts)
             out = [{"n_words": int(n), "exact": [], "near": []} for n in texts]
             if len(term) and len(wanted.windows):
-                number, start, differ = find_phrases(term, text_of, wanted)
-                for name, chosen in (("exact", differ == 0), ("near", differ > 0)):
-                    own, at = number[chosen], start[chosen]
+                places = find_phrases(term, text_of, wanted)
+                for name, kind_of in (("exact", 1), ("near", 0)):
+                    own, at, length, _ = places[places[:, 3] == kind_of].T
                     text = text_of[at]
-                    for t, i, s, n in _runs(text, wanted.item[own], at - words.first[text], wanted.length[own]):
+                    for t, i, s, n in _runs(text, wanted.item[own], at - words.first[text], length):
                         out[t][name].append({"item_id": wanted.item_ids[i], "start": s, "length": n})
             if column in batch.schema.names:
                 earlier = batch.column(column).to_pylist()
@@ -175,8 +211,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     Texts have A-Z lower-cased and are split into words of digits, letters and
     non-ASCII characters.  A passage is ``window`` consecutive words of a
     benchmark item (the whole item if it is shorter).  ``exact`` lists the runs
-    of words covered by such passages per item; ``near`` those where one word
-    of a passage differs.
+    of words covered by such passages per item; ``near`` those that have a
+    passage's words in order but for one change: a word more in between or, where
+    ``SHARE`` of the words are left, a word missing or replaced.  So a passage of
+    fewer than 10 words must have all its words.
 
     A null or empty text has no words and no matches; items without words
     match nothing; repeated documents and items are each searched; an existing

@@ -3,8 +3,7 @@
 Word shingles of the notice templates are winnowed (the smallest hash of every
 few neighbours is kept) into an inverted index, which is small and fixed.  Each
 document's shingles are looked up in it; only where enough are found are the
-template and the text around it aligned: short notices within a band of a few
-inserted or missing words, whole licence texts by their common runs of words.
+template and the text around it aligned, within a band of inserted or missing words.
 """
 
 from __future__ import annotations
@@ -12,7 +11,6 @@ from __future__ import annotations
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 from pathlib import Path
 
 import numpy as np
@@ -24,10 +22,10 @@ from gavel.session import ship_package
 
 SHINGLE = 5  # words
 WINNOW = 4  # neighbouring shingles of which one is indexed
-BAND = 8  # words that may be inserted or missing
-LONG = 80  # words from which a template is aligned by its runs
-RUN = 3  # words that such a run has at least
-SEEDS = 0.1  # share of a long template's indexed shingles that must be found before it is aligned
+BAND = 8  # words that may be inserted or missing, or
+BAND_SHARE = 0.1  # this share of the template's, if that is more
+MATCH = 16  # skipped words that one matched word makes up for
+SEEDS = 0.1  # share of a template's indexed shingles that must be found before it is aligned, one at least
 COVERAGE = 0.8  # share of a template's words that a notice has
 
 #: The GNU licences' own header: the work, the licence and its version.
@@ -76,26 +74,29 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
-def align(text: list[int], template: list[int], shift: int) -> tuple[int, int, int]:
-    """(matched words, start, end) of the best common subsequence near the diagonal ``text = template + shift``."""
-    best = {}  # place in the text -> (matched, -start, end)
-    for i, word in enumerate(template):
-        now, last = {}, (0, 0, 0)
-        for j in range(max(0, i + shift - BAND), min(len(text), i + shift + BAND + 1)):
-            last = max(last, best.get(j, (0, 0, 0)))
-            before = best.get(j - 1, (0, 0, 0))
-            if text[j] == word:
-                last = max(last, (before[0] + 1, before[1] if before[0] else -j, j + 1))
-            now[j] = last
-        best = now
-    found = max(best.values(), default=(0, 0, 0))
-    return found[0], -found[1], found[2]
-
+def align(text: np.ndarray, template: np.ndarray, start: int, band: int) -> tuple[int, int, int]:
+    """(matched words, start, end) of the best local alignment of a template that may begin at ``start``.
 
-def align_runs(text: list[int], template: list[int]) -> tuple[int, int, int]:
-    """(matched words, start, end) of the runs of words that a long template and the text share in order."""
-    runs = [r for r in SequenceMatcher(None, template, text, autojunk=False).get_matching_blocks() if r.size >= RUN]
-    return (sum(r.size for r in runs), runs[0].b, runs[-1].b + runs[-1].size) if runs else (0, 0, 0)
+    Matched words count ``MATCH``, words that are skipped or replaced cost one
+    each; at most ``band`` words more or fewer are skipped on one side than on the
+    other.  Each row of the band is one step; a cell holds score, first word and matched words in one number.
+    """
+    first, size = start - band, 2 * band + 1
+    window = np.zeros(len(template) + size - 1, np.uint64)
+    low, high = max(0, first), min(len(text), first + len(window))
+    window[low - first:high - first] = text[low:high]
+    point = 1 << 40
+    slope = np.arange(size) * point
+    hit, fresh = MATCH * point + 1, np.arange(len(window)) << 20
+    cells, best = np.full(size, -point), (0, 0, 0)
+    for i, word in enumerate(template):
+        now = np.maximum(cells, fresh[i:i + size]) + np.where(window[i:i + size] == word, hit, -point)
+        np.maximum(now[:-1], cells[1:] - point, out=now[:-1])
+        cells = np.maximum.accumulate(now + slope) - slope
+        top = int(cells.argmax())
+        if cells[top] >> 40 > best[0]:
+            best = int(cells[top] >> 40), int(cells[top]), i + top + 1
+    return best[1] & 0xFFFFF, (best[1] >> 20 & 0xFFFFF) + first, best[2] + first
 
 
 def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | None = None,
@@ -119,7 +120,7 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | Non
         for at in range(max(len(found) - WINNOW + 1, min(len(found), 1))):
             place = at + int(np.argmin(found[at:at + WINNOW]))
             index[int(found[place])].add((number, place))
-    keys, lists = np.array(sorted(index), np.uint64), [w.tolist() for w in known]
+    keys = np.array(sorted(index), np.uint64)
     seeds = Counter(number for places in index.values() for number, _ in places)
     notice = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("end", pa.int32())]))
 
@@ -130,18 +131,17 @@ def license_notices(docs: DataFrame, templates: dict[str, tuple[str, ...]] | Non
                 starts[number].append(place - at)
         found = []
         for number, shifts in starts.items():
-            template, shifts = lists[number], sorted(shifts)
-            margin, tried = max(BAND, len(template) // 10), None
+            template, shifts = known[number], sorted(shifts)
+            margin, tried = max(BAND, int(BAND_SHARE * len(template))), None
             for i, start in enumerate(shifts):
                 if tried is not None and start - tried <= margin // 2:  # the same notice, a few words on
                     continue
-                if len(template) >= LONG and bisect_right(shifts, start + margin // 2) - i < SEEDS * seeds[number]:
+                if bisect_right(shifts, start + margin // 2) - i < int(SEEDS * seeds[number]):
                     continue
-                tried, low = start, max(0, start - margin)
-                text = own[low:start + len(template) + margin].tolist()
-                matched, a, b = align_runs(text, template) if len(template) >= LONG else align(text, template, start - low)
+                tried = start
+                matched, a, b = align(own, template, start, margin)
                 if matched >= coverage * len(template):
-                    found.append((-matched, -matched / len(template), a + low, b + low, names[number][0]))
+                    found.append((-matched, -matched / len(template), a, b, names[number][0]))
         out: list[dict] = []
         for _, share, a, b, name in sorted(found):
             if all(b <= x["start"] or a >= x["end"] for x in out):
