@@ -197,6 +197,8 @@ def stream_publish_auctions(spark: SparkSession, data_dir: str, out_dir: str | N
     root = output_dir(spark, "stream_publish_auctions", out_dir)
     finished = _send_finished(spark, data_dir, root, trigger, file_glob, max_files, buckets, sinks, None)
     sent = finished.select(F.explode(F.array(*map(F.lit, sinks))).alias("sink"), "auction_id", "collector_id", "auction_link")
+    if not any(records.latest(spark, f"{root}/sent/{sink}") for sink in sinks):  # no auction has closed yet
+        return sent.withColumn("bid_rows", F.lit(0).cast("long"))
     return (sent.join(rows_in_sinks(spark, root, sinks), ["sink", "auction_id"], "left")
             .withColumn("bid_rows", F.coalesce("bid_rows", F.lit(0)).cast("long")))
 

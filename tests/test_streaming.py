@@ -221,3 +221,18 @@ def test_a_stop_in_one_sink_repeats_only_that_sink(spark, sf001, scratch, monkey
     assert calls == {broken: 2, other: 1}
     by_sink = {s: {(r.auction_id, r.bid_rows) for r in sent if r.sink == s} for s in ("csv", "lake")}
     assert by_sink["csv"] == by_sink["lake"] and len(by_sink["csv"]) > 0
+
+
+def test_a_table_stored_as_a_folder_is_streamed_whole(spark, sf001, scratch):
+    os.makedirs(f"{scratch}/in/auction_snapshots.parquet")
+    staged = _split(sf001, "auction_snapshots", f"{scratch}/in/auction_snapshots.parquet", seed=6)
+    _publish(staged, "auction_snapshots")
+    columns = ["sink", "auction_id", "bid_rows"]
+    sent = _bag(jobs.stream_publish_auctions(spark, f"{scratch}/in"), columns)
+    assert sent and sent == _bag(jobs.stream_publish_auctions(spark, sf001), columns)
+
+
+def test_sinks_of_a_stream_without_closed_auctions_are_empty(spark, sf001, scratch):
+    pages = pq.read_table(f"{sf001}/auction_snapshots.parquet").slice(0, 0)
+    pq.write_table(pages, f"{scratch}/auction_snapshots.parquet")
+    assert jobs.stream_publish_auctions(spark, scratch).collect() == []
