@@ -33,7 +33,8 @@ from pyspark.sql import types as T
 from gavel.functions import html as H
 from gavel.functions.parse import clock_seconds, link_parts, money
 from gavel.functions.text import has_digit
-from gavel.operators.ordering import rank_within, with_previous
+from gavel.operators.ordering import rank_within, with_row_before
+from gavel.session import materialize
 
 WATCH = ["collector_id", "auction_link"]
 POLL = WATCH + ["poll_seq"]
@@ -47,7 +48,7 @@ CANCELLED = "Auction Cancelled"
 # What is read from a page, as the page shows it.
 PAGE_FIELDS = (
     T.StructType()
-    .add("has_result", "boolean").add("result_price", "string").add("winner", "string")
+    .add("complete", "boolean").add("has_result", "boolean").add("result_price", "string").add("winner", "string")
     .add("retail_value", "string").add("voucher", "string").add("auto_bid", "boolean")
     .add("has_timer", "boolean").add("timer", "string").add("locked", "boolean")
     .add("has_table", "boolean").add("rows", T.ArrayType(T.ArrayType(T.StringType())))
@@ -68,10 +69,14 @@ TITLE, ROW, CELL = H.Selector("h3"), H.Selector("tr"), H.Selector("td")
 
 
 def read_page(page: str) -> dict:
-    """The fields of one auction page (``PAGE_FIELDS``)."""
+    """The fields of one auction page (``PAGE_FIELDS``); of a page that was cut off, only that it was."""
+    if not H.has_closing_html(page):
+        return {"complete": False}
+    page = H.without_scripts(page)
     result = RESULT_PRICE.first(page)
     if result is not None:
         return {
+            "complete": True,
             "has_result": True,
             "result_price": H.text_of(result),
             "winner": H.text_of(RESULT_WINNER.first(page)),
@@ -81,6 +86,7 @@ def read_page(page: str) -> dict:
         }
     timer, table = TIMER.first(page), BID_TABLE.first(page)
     return {
+        "complete": True,
         "has_result": False,
         "has_timer": timer is not None,
         "timer": H.text_of(timer),
@@ -117,11 +123,8 @@ def parse_pages(snapshots: DataFrame, detect_cancelled: bool = False, carried: S
     pages only), ``rows`` (the first 8 bid-table rows as cell-text arrays,
     live pages only) and the result fields of closed pages.
     """
-    complete = H.has_closing_html(F.col("html"))
-    pages = snapshots.select(*POLL, "retrieval_time", *carried, complete.alias("complete"),
-                             F.when(complete, H.without_scripts(F.col("html"))).alias("html"))
-    read = H.read_pages(pages, read_page, "page", PAGE_FIELDS).select(
-        *POLL, "retrieval_time", *carried, "complete", "page.*")
+    pages = snapshots.select(*POLL, "retrieval_time", *carried, "html")
+    read = H.read_pages(pages, read_page, "page", PAGE_FIELDS).select(*POLL, "retrieval_time", *carried, "page.*")
     bad_reason = (F.when(~F.col("complete"), F.lit("truncated"))
                   .when(~F.col("has_result") & ~(F.col("has_timer") & F.col("has_table")), F.lit("foreign")))
     phase = (F.when(bad_reason.isNotNull(), F.lit("bad"))
@@ -170,16 +173,19 @@ def until_close(facts: DataFrame) -> DataFrame:
             .drop("closed_poll_seq"))
 
 
-def previous_timer(kept: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+def previous_timer(kept: DataFrame) -> DataFrame:
     """Each live poll with its own countdown and the previous live poll's (``seconds_remaining``).
 
     No reaching further back: an unreadable previous countdown gives NULL.
-    Columns named in ``carried`` stay with their poll.
     """
+    return _after_previous(kept).select(*POLL, "timer_seconds", "seconds_remaining")
+
+
+def _after_previous(kept: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Each live poll with the previous live poll of its watch (``previous_poll_seq``) and its countdown."""
     live = kept.filter(F.col("phase") == "live").select(*POLL, "timer_seconds", *carried)
-    ranked = rank_within(live, WATCH, "poll_seq", "__r", POLL_BLOCK)
-    prev = with_previous(ranked, WATCH, "__r", ["timer_seconds"], n=1)
-    return prev.select(*POLL, "timer_seconds", F.col("prev1_timer_seconds").alias("seconds_remaining"), *carried)
+    return (with_row_before(live, WATCH, "poll_seq", ["poll_seq", "timer_seconds"], POLL_BLOCK)
+            .withColumnsRenamed({"before_poll_seq": "previous_poll_seq", "before_timer_seconds": "seconds_remaining"}))
 
 
 def visible_bids(facts: DataFrame) -> DataFrame:
@@ -213,24 +219,35 @@ def first_seen_bids(sightings: DataFrame, carried: Sequence[str] = ()) -> DataFr
                        (-F.col("s.neg_pos")).cast("int").alias("row_pos"), *[F.col(f"s.{c}").alias(c) for c in carried])
 
 
+FROM_POLL = ["seconds_remaining", "retrieval_time", "lock_state"]
+
+
 def number_bids(kept: DataFrame) -> DataFrame:
     """The first-seen bids of each watch numbered from 0 in capture order, with the sighting
-    poll's retrieval_time, lock_state and previous countdown.
+    poll's retrieval_time, lock_state and previous countdown."""
+    return sighted_bids(kept).select(*WATCH, "price", "bid_number", "bidder", "bid_method", *FROM_POLL)
+
+
+def sighted_bids(kept: DataFrame) -> DataFrame:
+    """``number_bids`` with the poll that each bid was first seen on, and the live poll before it.
 
     These are put on the poll before its bid rows are taken apart, so no join is needed to find them again.
     """
-    polls = previous_timer(kept, ["retrieval_time", "lock_state", "rows"])
-    from_poll = ["seconds_remaining", "retrieval_time", "lock_state"]
-    ranked = rank_within(first_seen_bids(shown_bids(polls, from_poll), from_poll), WATCH, "poll_seq", "bid_number",
-                         POLL_BLOCK, tiebreak=[F.col("row_pos").desc()])
-    return ranked.select(*WATCH, "price", "bid_number", "bidder", "bid_method", *from_poll)
+    from_poll = [*FROM_POLL, "previous_poll_seq"]
+    polls = _after_previous(kept, ["retrieval_time", "lock_state", "rows"])
+    # Numbering reads the bids twice, for the counts of each block and for the ranks inside.
+    first = materialize(first_seen_bids(shown_bids(polls, from_poll), from_poll))
+    return rank_within(first, WATCH, "poll_seq", "bid_number", POLL_BLOCK, tiebreak=[F.col("row_pos").desc()])
 
 
 def captured_bids(facts: DataFrame) -> DataFrame:
     """The numbered bid history of every watch (skips bad pages and polls after the close)."""
-    numbered = number_bids(until_close(facts))
-    parts = link_parts(F.col("auction_link"))
-    return numbered.select(*WATCH, parts["auction_id"].alias("auction_id"), "bid_number", "bidder",
+    return with_auction_id(number_bids(until_close(facts)))
+
+
+def with_auction_id(numbered: DataFrame) -> DataFrame:
+    """Numbered bids as a bid history: with the auction id that their link names."""
+    return numbered.select(*WATCH, link_parts(F.col("auction_link"))["auction_id"].alias("auction_id"), "bid_number", "bidder",
                            "price", "bid_method", "seconds_remaining", "retrieval_time", "lock_state")
 
 

@@ -24,6 +24,7 @@ TIMER = H.Selector("h2", contained={"class": "time bold"})
 
 def read_cards(page: str) -> list[dict]:
     """Link, price and countdown of each auction card of a listing page, as shown."""
+    page = H.without_scripts(page)
     return [{"href": next((H.attribute(link, "href") for link in LINK.tags(card)), None),
              "price": H.text_of(PRICE.first(card)),
              "timer": H.text_of(TIMER.first(card))}
@@ -43,7 +44,7 @@ def listing_cards(pages: DataFrame) -> DataFrame:
 
 def card_rows(pages: DataFrame) -> DataFrame:
     """``listing_cards`` plus the scan's retrieval_time."""
-    scans = pages.select("poll_seq", "retrieval_time", "base_url", H.without_scripts(F.col("html")).alias("html"))
+    scans = pages.select("poll_seq", "retrieval_time", "base_url", "html")
     cards = H.read_pages(scans, read_cards, "cards", CARDS).select(
         "poll_seq", "retrieval_time", "base_url", F.posexplode("cards").alias("card_pos", "card"))
     return cards.select(

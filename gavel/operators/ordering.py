@@ -14,6 +14,10 @@ the blocks together through small per-block summaries:
   rank order.  Blocks are ranges of the dense rank, so every block but the
   last holds exactly ``block`` rows; the last n rows of each block are copied
   into the next block, then a plain ``lag`` inside the block is exact.
+* ``with_row_before`` gives each row the values of the one row before it, by an
+  ordering column without ties.  It needs no ranks, so wide rows are shuffled
+  once: the first row of a block takes the last row of the block before it from
+  a table that holds one row for each further block of a key.
 """
 
 from __future__ import annotations
@@ -63,6 +67,29 @@ def with_previous(df: DataFrame, keys: Sequence[str], rank_col: str,
     return out.filter(~F.col(carry)).drop(blk, carry)
 
 
+def with_row_before(df: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str],
+                    bucket_width: float) -> DataFrame:
+    """Add ``before_<col>``: the value in the row before by ``order``, NULL in a key's first row.
+
+    No two rows of a key may have the same ``order``; ``bucket_width`` is the
+    range of ``order`` values handled by one block.
+    """
+    keys = list(keys)
+    blk = "__before_block"
+    blocked = df.withColumn(blk, F.floor(F.col(order) / F.lit(bucket_width)).cast("long"))
+    last = blocked.groupBy(*keys, blk).agg(*[F.max_by(c, order).alias(c) for c in columns])
+    blocks = Window.partitionBy(*keys).orderBy(blk)
+    edges = (last.select(*keys, blk, F.row_number().over(blocks).alias("__block_number"),
+                         *[F.lag(c).over(blocks).alias(f"__edge_{c}") for c in columns])
+             .filter("__block_number > 1").drop("__block_number"))
+    inner = Window.partitionBy(*keys, blk).orderBy(order)
+    out = blocked.select("*", (F.row_number().over(inner) == 1).alias("__first"),
+                         *[F.lag(c).over(inner).alias(f"__in_{c}") for c in columns])
+    return out.join(edges, [*keys, blk], "left").select(
+        *df.columns, *[F.when(F.col("__first"), F.col(f"__edge_{c}")).otherwise(F.col(f"__in_{c}")).alias(f"before_{c}")
+                       for c in columns])
+
+
 def running_sum(df: DataFrame, order: str, values: Sequence[str], block_width: float,
                 keys: Sequence[str] = ()) -> DataFrame:
     """Add ``cum_<v>``: the sum of ``v`` over rows with ``order`` at or before this row's.

@@ -323,7 +323,7 @@ def test_clean_bids_job_replaces_table_and_is_stable(spark, sf001, scratch):
 def test_ranks_match_a_plain_window(spark):
     from pyspark.sql import Window
 
-    from gavel.operators.ordering import rank_within, with_previous
+    from gavel.operators.ordering import rank_within, with_previous, with_row_before
 
     # Made-up skewed rows: one hot key holds most rows, all within one second range.
     rows = [("hot", 1000 + i % 7, i) for i in range(3000)] + [(f"k{i}", i, i) for i in range(50)]
@@ -336,6 +336,12 @@ def test_ranks_match_a_plain_window(spark):
     prev = with_previous(ranked, ["k"], "r", ["t"], n=2).filter(F.col("k") == "hot")
     assert {row.r: (row.prev1_t, row.prev2_t) for row in prev.collect()} == \
         {r: (order.get(r - 1), order.get(r - 2)) for r in range(3000)}
+    # Every third value is missing, and most blocks of 1,000 positions are empty.
+    gaps = spark.range(200).selectExpr("id % 2 AS k", "id * id AS s", "nullif(id % 3, 0) AS v")
+    before = with_row_before(gaps, ["k"], "s", ["s", "v"], 1000.0)
+    assert {(r.k, r.s): (r.v, r.before_s, r.before_v) for r in before.collect()} == {
+        (i % 2, i * i): (i % 3 or None, (i - 2) ** 2 if i > 1 else None, (i - 2) % 3 or None if i > 1 else None)
+        for i in range(200)}
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])
