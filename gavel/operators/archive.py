@@ -11,23 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gavel.operators import capture as K
-from gavel.operators.ordering import rank_within, with_previous
 
 #: Why a page is kept; of several reasons the first counts.
 REASONS = ("bid", "timer", "outcome")
 
 
-def needed_pages(facts: DataFrame) -> DataFrame:
+def needed_pages(facts: DataFrame, sighted: DataFrame) -> DataFrame:
     """One row per page to keep, with the first reason that applies.
 
-    ``facts`` is ``capture.page_facts``.  Polls are ordered in blocks, so a very
-    long watch is spread over many tasks.
+    ``facts`` is ``capture.page_facts``; ``sighted`` is ``capture.sighted_bids`` of
+    its polls up to the close, which names the polls that each bid rests on.
     """
-    live = K.until_close(facts).filter("phase = 'live'").select(*K.POLL, "rows")
-    bids = K.first_seen_bids(K.shown_bids(live)).select(*K.POLL).distinct()
-    order = rank_within(live.select(*K.POLL), K.WATCH, "poll_seq", "__r", K.POLL_BLOCK)
-    before = with_previous(order, K.WATCH, "__r", ["poll_seq"], n=1).filter("prev1_poll_seq IS NOT NULL")
-    timers = before.join(bids, K.POLL, "left_semi").select(*K.WATCH, F.col("prev1_poll_seq").alias("poll_seq"))
+    bids = sighted.select(*K.POLL)
+    timers = sighted.filter("previous_poll_seq IS NOT NULL").select(*K.WATCH, F.col("previous_poll_seq").alias("poll_seq"))
     outcomes = K.first_closed(facts).select(*K.WATCH, F.col("closed_poll_seq").alias("poll_seq"))
     found = [pages.select(*K.POLL, F.lit(i).alias("i")) for i, pages in enumerate((bids, timers, outcomes))]
     reason = F.get(F.array(*map(F.lit, REASONS)), F.min("i"))

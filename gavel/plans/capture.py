@@ -107,12 +107,14 @@ def thin_page_archive(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = output_dir(spark, "thin_page_archive", out_dir)
     every = facts(spark, data_dir)
-    kept = write_table(archive.needed_pages(every), f"{out}/kept")
+    sighted = materialize(K.sighted_bids(K.until_close(every)))
+    kept = write_table(archive.needed_pages(every, sighted), f"{out}/kept")
     pages = write_table(snapshots(spark, data_dir).join(kept.select(*K.POLL), K.POLL, "left_semi").dropDuplicates(K.POLL),
                         f"{out}/pages")
     thinned = materialize(K.page_facts(pages))
-    for name, rows in (("bids", K.captured_bids), ("results", K.auction_outcomes)):
-        differing = archive.differing_rows(rows(every), rows(thinned))
+    for name, whole, rows in (("bids", K.with_auction_id(sighted), K.captured_bids(thinned)),
+                              ("results", K.auction_outcomes(every), K.auction_outcomes(thinned))):
+        differing = archive.differing_rows(whole, rows)
         if differing:
             raise RuntimeError(f"{differing} rows of the {name} differ between the kept pages and the whole archive")
     return kept
