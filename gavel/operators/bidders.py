@@ -53,8 +53,13 @@ def bid_features_full(bids: DataFrame, price_block: float = PRICE_BLOCK) -> Data
     Keeps bid_method for the bidder summary.
     """
     survivors = first_bid_copies(bids).select("auction_id", "price", "bidder", "bid_method", "retrieval_time")
-    ranked = rank_within(survivors, ["auction_id"], "price", "__rank", price_block)
-    prev = with_previous(ranked, ["auction_id"], "__rank", ["bidder", "retrieval_time"], n=2)
+    return features_by_number(rank_within(survivors, ["auction_id"], "price", "bid_number", price_block))
+
+
+def features_by_number(cleaned: DataFrame) -> DataFrame:
+    """``bid_features_full`` of bids that ``clean_bids`` has numbered by price already."""
+    numbered = cleaned.select("auction_id", "price", "bidder", "bid_method", "retrieval_time", "bid_number")
+    prev = with_previous(numbered, ["auction_id"], "bid_number", ["bidder", "retrieval_time"], n=2)
     bid_back = (F.col("prev2_bidder").isNotNull() & (F.col("prev2_bidder") == F.col("bidder"))
                 & (F.col("prev1_bidder") != F.col("bidder")))
     return prev.select(
@@ -69,13 +74,15 @@ def bid_features(bids: DataFrame) -> DataFrame:
     return bid_features_full(bids).drop("bid_method")
 
 
-def daily_activity(bids: DataFrame, auto_label: str = BIDOMATIC) -> DataFrame:
+def daily_activity(bids: DataFrame, auto_label: str = BIDOMATIC, cleaned: bool = False) -> DataFrame:
     """What each bidder did in each auction on each UTC date: all that the summary needs.
 
     A hot bidder's rows are combined before they are shuffled.  The summary
     reads this in several branches, so store it; it is far smaller than the bids.
+    With ``cleaned``, ``bids`` come from ``clean_bids`` and aren't cleaned again.
     """
-    return bid_features_full(bids).groupBy("bidder", "auction_id", utc_date(F.col("retrieval_time")).alias("d")).agg(
+    features = features_by_number(bids) if cleaned else bid_features_full(bids)
+    return features.groupBy("bidder", "auction_id", utc_date(F.col("retrieval_time")).alias("d")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("bid_method") == auto_label).alias("n_auto"),
         F.min("retrieval_time").alias("first_t"),

@@ -33,7 +33,7 @@ def update_auction_history(spark: SparkSession, data_dir: str, out_dir: str | No
     bids = write_table(C.clean_bids(
         stored_bids(spark, data_dir).select(*BID_COLUMNS).unionByName(captured_bids.select(*BID_COLUMNS))), f"{out}/bid_history")
     I.item_summary(I.auction_summary(auctions, bids)).write.mode("overwrite").parquet(f"{out}/item_summary")
-    B.user_summary(auctions, materialize(B.daily_activity(bids))).write.mode("overwrite").parquet(f"{out}/user_summary")
+    B.user_summary(auctions, materialize(B.daily_activity(bids, cleaned=True))).write.mode("overwrite").parquet(f"{out}/user_summary")
     sources = (stored.select("auction_id", F.lit(True).alias("stored"))
                .unionByName(records.select("auction_id", F.lit(False).alias("stored")))
                .groupBy("auction_id").agg(F.bool_or("stored").alias("in_stored"), F.bool_or(~F.col("stored")).alias("in_pages")))

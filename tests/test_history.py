@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from gavel.operators import segments
+from gavel.operators import bidders, cleaning, segments
 from gavel.plans import analysis, capture, history, links, monitor
 from tests.frames import duck
 
@@ -39,6 +39,12 @@ def test_update_adds_captured_auctions_once(spark, sf001, scratch):
     assert not spark.read.parquet(f"{scratch}/item_summary").isEmpty()
 
 
+def test_activity_of_clean_bids_needs_no_second_cleaning(spark, odd):
+    stored = spark.read.parquet(f"{odd}/bid_history.parquet")
+    whole, again = bidders.daily_activity(stored), bidders.daily_activity(cleaning.clean_bids(stored), cleaned=True)
+    assert again.count() == whole.count() and again.exceptAll(whole).isEmpty()
+
+
 def test_written_lake_is_in_order(spark, sf001, scratch):
     rows = monitor.monitor_written_lake(spark, sf001, out_dir=scratch).collect()
     con = duck(sf001)
