@@ -39,9 +39,16 @@ def test_update_adds_captured_auctions_once(spark, sf001, scratch):
     assert not spark.read.parquet(f"{scratch}/item_summary").isEmpty()
 
 
-def test_activity_of_clean_bids_needs_no_second_cleaning(spark, odd):
-    stored = spark.read.parquet(f"{odd}/bid_history.parquet")
-    whole, again = bidders.daily_activity(stored), bidders.daily_activity(cleaning.clean_bids(stored), cleaned=True)
+def test_activity_of_clean_bids_needs_no_second_cleaning(spark):
+    # Made-up bids of 3 bidders in 2 auctions: missed prices, and every fifth bid stored once more, later.
+    stored = spark.range(240).selectExpr(
+        "id % 2 AS auction_id", "int(id) AS bid_number", "concat('b', id * id % 3) AS bidder",
+        "CAST((id - if(id % 5 = 0, 2, 0)) * 0.01 + 1 AS decimal(12,2)) AS price",
+        "if(id % 4 = 0, 'BidOMatic', 'Single Bid') AS bid_method", "int(NULL) AS seconds_remaining",
+        "timestamp_seconds(1772445600 + id * 1000) AS retrieval_time", "false AS lock_state")
+    cleaned = cleaning.clean_bids(stored)
+    assert cleaned.count() < stored.count()
+    whole, again = bidders.daily_activity(stored), bidders.daily_activity(cleaned, cleaned=True)
     assert again.count() == whole.count() and again.exceptAll(whole).isEmpty()
 
 
